@@ -9,7 +9,10 @@ write it first and return what they wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.plans import analytics as AN
+from tripflow.plans import audits as AU
 from tripflow.plans import dimensions as D
+from tripflow.plans import files as FI
 from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
 from tripflow.plans.cleaning import clean_trips as _clean
@@ -154,3 +157,139 @@ def run_elt_pairs(spark, source_dir, database="taxi_trips_pairs", location=None)
         location=location or scratch_path(spark, "warehouse"),
         grain="pair",
     )
+
+
+# ---- audits --------------------------------------------------------------------
+
+def raw_column_profile(spark, source_dir):
+    return AU.raw_column_profile(tables.trip_records(spark, source_dir))
+
+
+def exact_duplicate_trips(spark, source_dir):
+    return AU.exact_duplicate_trips(tables.trip_records(spark, source_dir))
+
+
+def dedupe_reloaded_batches(spark, source_dir):
+    return AU.dedupe_reloaded_batches(tables.trip_records(spark, source_dir))
+
+
+def time_pair_fanout_report(spark, source_dir):
+    return AU.time_pair_fanout_report(cleaned_trips(spark, source_dir))
+
+
+def unknown_pickup_locations(spark, source_dir):
+    return AU.unknown_pickup_locations(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def duplicate_zone_ids(spark, source_dir):
+    return AU.duplicate_zone_ids(location_rows(spark, source_dir))
+
+
+def late_rows_by_batch(spark, source_dir):
+    return AU.late_rows_by_batch(tables.trip_records(spark, source_dir))
+
+
+def refunds_by_day(spark, source_dir):
+    return AU.refunds_by_day(tables.trip_records(spark, source_dir))
+
+
+def speed_outliers(spark, source_dir):
+    return AU.speed_outliers(cleaned_trips(spark, source_dir))
+
+
+def fare_outliers_by_zone(spark, source_dir):
+    return AU.fare_outliers_by_zone(cleaned_trips(spark, source_dir))
+
+
+def check_dimension_keys(spark, source_dir):
+    return AU.check_dimension_keys(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+# ---- reports ----------------------------------------------------------------------
+
+def revenue_by_dropoff_zone(spark, source_dir):
+    return AN.revenue_by_dropoff_zone(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def revenue_by_borough_day(spark, source_dir):
+    return AN.revenue_by_borough_day(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def trips_by_vendor(spark, source_dir):
+    return AN.trips_by_vendor(cleaned_trips(spark, source_dir))
+
+
+def zone_to_zone_flows(spark, source_dir):
+    return AN.zone_to_zone_flows(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def trips_by_weekday_hour(spark, source_dir):
+    return AN.trips_by_weekday_hour(cleaned_trips(spark, source_dir))
+
+
+def revenue_by_service_zone_month(spark, source_dir):
+    return AN.revenue_by_service_zone_month(
+        cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
+    )
+
+
+def top_zones_per_hour(spark, source_dir):
+    return AN.top_zones_per_hour(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def tip_rate_by_zone(spark, source_dir):
+    return AN.tip_rate_by_zone(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
+
+
+def duration_histogram(spark, source_dir):
+    return AN.duration_histogram(cleaned_trips(spark, source_dir))
+
+
+def rolling_7day_revenue_by_zone(spark, source_dir):
+    return AN.rolling_7day_revenue_by_zone(
+        cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
+    )
+
+
+def daily_revenue_change_by_borough(spark, source_dir):
+    return AN.daily_revenue_change_by_borough(
+        cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
+    )
+
+
+def cumulative_daily_revenue(spark, source_dir):
+    return AN.cumulative_daily_revenue(cleaned_trips(spark, source_dir))
+
+
+def hourly_demand_by_zone(spark, source_dir):
+    return AN.hourly_demand_by_zone(cleaned_trips(spark, source_dir))
+
+
+def vendor_share_by_day(spark, source_dir):
+    return AN.vendor_share_by_day(cleaned_trips(spark, source_dir))
+
+
+def approx_duration_quantiles_by_zone(spark, source_dir):
+    return AN.approx_duration_quantiles_by_zone(cleaned_trips(spark, source_dir))
+
+
+def approx_distinct_routes_per_day(spark, source_dir):
+    return AN.approx_distinct_routes_per_day(cleaned_trips(spark, source_dir))
+
+
+def approx_top_pickup_zones(spark, source_dir):
+    return AN.approx_top_pickup_zones(cleaned_trips(spark, source_dir))
+
+
+def stratified_trip_sample(spark, source_dir):
+    return AN.stratified_trip_sample(cleaned_trips(spark, source_dir))
+
+
+# ---- landing area ---------------------------------------------------------------
+
+def latest_file_versions(spark, source_dir):
+    return FI.latest_file_versions(tables.file_arrivals(spark, source_dir))
+
+
+def file_arrival_lag(spark, source_dir):
+    return FI.file_arrival_lag(tables.file_arrivals(spark, source_dir))

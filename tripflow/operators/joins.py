@@ -25,3 +25,21 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     """
     side = bounded_broadcast(dim, max_rows)
     return fact.join(side, fact[fact_key] == side[dim_key], how)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
+                   broadcast_right: bool = False) -> DataFrame:
+    """Equi-join on ``keys`` where NULL equals NULL; keys appear once in the output.
+
+    ``broadcast_right`` is for a right side whose size the caller has bounded.
+    """
+    keys = list(keys)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    if broadcast_right:
+        r = F.broadcast(r)
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

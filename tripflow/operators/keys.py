@@ -47,7 +47,7 @@ def with_dense_id(
     tagged = base.select(
         "*",
         F.shiftright(mid, _POSITION_BITS).alias("_part"),
-        F.bitwise_and(mid, F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
+        mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
     group_cols = list(order_by or [])
     cell = group_cols + ["_part"]

@@ -121,3 +121,61 @@ def loadable_rows(lines: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNull())
         .select(*LINE_KEY, *RAW_TRIP_COLUMNS)
     )
+
+
+# ---- reference SQL (DuckDB dialect) ------------------------------------------
+
+_FIELDS = ",\n    ".join(
+    f"NULLIF(f[{i + 1}], '') AS \"{name}\"" for i, name in enumerate(RAW_TRIP_COLUMNS)
+)
+
+LOAD_TRIP_FILES_SQL = f"""
+SELECT file_key, etag, line_no,
+    {_FIELDS}
+FROM (SELECT file_key, etag, line_no, string_split(line, ',') AS f
+      FROM landed_lines WHERE line_no <> 1)
+WHERE len(f) = 19
+"""
+
+LOAD_REJECT_REPORT_SQL = """
+SELECT file_key, etag,
+    COUNT(*) FILTER (WHERE line_no <> 1) AS data_lines,
+    COUNT(*) FILTER (WHERE line_no <> 1 AND len(string_split(line, ',')) = 19) AS loaded_lines,
+    COUNT(*) FILTER (WHERE line_no <> 1 AND len(string_split(line, ',')) <> 19) AS rejected_lines
+FROM landed_lines GROUP BY 1, 2
+"""
+
+
+# Date, optionally followed by a time of day with optional fraction.
+_ISO_TIME = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{0,9})?)?)?$"
+
+
+def _bad_sql(i, name):
+    v = f"NULLIF(f[{i + 1}], '')"
+    if name in ("VendorID", "passenger_count", "PULocationID", "DOLocationID", "trip_distance",
+                "congestion_surcharge"):
+        return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({v} AS DOUBLE)), FALSE)"
+    if name in SIGN_STRIPPED_MONEY:
+        s = f"REPLACE({v}, '-', '')"
+        return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({s} AS DOUBLE)), FALSE)"
+    if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time"):
+        iso = f"regexp_matches({v}, '{_ISO_TIME}')"
+        return f"{v} IS NOT NULL AND (TRY_CAST({v} AS TIMESTAMP) IS NULL OR NOT {iso})"
+    return None
+
+
+_REASONS = "\n        ".join(
+    f"WHEN {cond} THEN '{name}'"
+    for name, cond in ((n, _bad_sql(i, n)) for i, n in enumerate(RAW_TRIP_COLUMNS))
+    if cond
+)
+
+QUARANTINE_BAD_LINES_SQL = f"""
+SELECT file_key, etag, line_no, reason, line FROM (
+    SELECT file_key, etag, line_no, line,
+        CASE WHEN len(f) <> 19 THEN 'field_count'
+        {_REASONS}
+        END AS reason
+    FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE line_no <> 1)
+) WHERE reason IS NOT NULL
+"""
