@@ -22,6 +22,8 @@ from tripflow.session import scratch_path
 from tripflow.sources import landed as L
 from tripflow.sources import tables
 from tripflow.sources.lookup import load_lookup_lines
+from tripflow.streaming import aggregates as SA
+from tripflow.streaming import arrivals as SR
 
 
 def cleaned_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,3 +295,55 @@ def latest_file_versions(spark, source_dir):
 
 def file_arrival_lag(spark, source_dir):
     return FI.file_arrival_lag(tables.file_arrivals(spark, source_dir))
+
+
+# ---- streams driven by arrival notices -----------------------------------------
+
+def _notices(spark, source_dir):
+    """The notice table of ``source_dir`` read as a stream of notice files."""
+    return SR.notice_stream(spark, source_dir, file_glob=f"{tables.FILE_ARRIVALS}.parquet")
+
+
+def _run_loader(spark, source_dir):
+    base = scratch_path(spark, "arrivals")
+    query = SR.start_arrival_loader(
+        spark, _notices(spark, source_dir), tables.landed_lines(spark, source_dir), base
+    )
+    SR.run_until_idle(query)
+    return base
+
+
+def load_on_arrival(spark, source_dir):
+    """Raw table after streaming every announced file version in once."""
+    return SR.loaded_raw(spark, _run_loader(spark, source_dir))
+
+
+def stream_clean_trips(spark, source_dir):
+    """Cleaned table after streaming every announced version through quarantine."""
+    return SR.loaded_cleaned(spark, _run_loader(spark, source_dir))
+
+
+def stream_load_monitor(spark, source_dir):
+    """Per streamed version: loaded, rejected, quarantined and cleaned lines."""
+    return SR.load_report(spark, _run_loader(spark, source_dir))
+
+
+def stream_zone_revenue(spark, source_dir):
+    """Pickup-zone trips and revenue maintained by a streaming aggregation."""
+    base = scratch_path(spark, "zone-revenue")
+    aggregate = SA.zone_revenue_stream(
+        _notices(spark, source_dir), tables.landed_lines(spark, source_dir),
+        location_rows(spark, source_dir),
+    )
+    SR.run_until_idle(SA.start_zone_revenue(aggregate, base))
+    return spark.read.parquet(f"{base}/zone_revenue")
+
+
+def stream_hourly_zone_windows(spark, source_dir):
+    """Hourly pickup windows per location id with late trips dropped."""
+    base = scratch_path(spark, "hourly-windows")
+    query = SA.start_hourly_windows(
+        spark, _notices(spark, source_dir), tables.landed_lines(spark, source_dir), base
+    )
+    SR.run_until_idle(query)
+    return SA.hourly_windows(spark, base)

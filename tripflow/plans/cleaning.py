@@ -133,10 +133,12 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(checks)}, {stacked}) as (check, rows)")
 
 
-# Reference SQL (DuckDB dialect) for the cleaned trips over ``trip_records``,
-# used by the tests as an independent statement of the cleaning rules.
-CLEANED_TRIPS_SQL = """
-SELECT
+# Reference SQL (DuckDB dialect) for cleaned trips, used by the tests as an
+# independent statement of the cleaning rules.  ``source`` names a relation
+# with the raw columns; ``keep`` lists extra columns to carry through.
+def cleaned_trips_sql(source: str = "trip_records", keep: str = "") -> str:
+    return f"""
+SELECT {keep}
     CAST(ROUND(CAST(VendorID AS DOUBLE)) AS BIGINT) AS vendor_id,
     CAST(tpep_pickup_datetime AS TIMESTAMP) AS pick_up_datetime,
     CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_datetime,
@@ -154,13 +156,16 @@ SELECT
     CAST(REPLACE(total_amount, '-', '') AS DOUBLE) AS total_amount,
     COALESCE(CAST(congestion_surcharge AS DOUBLE), 0.0) AS congestion_surcharge,
     CAST(ingestion_time AS TIMESTAMP) AS ingestion_time
-FROM trip_records
+FROM {source}
 WHERE tpep_pickup_datetime IS NOT NULL
   AND tpep_dropoff_datetime IS NOT NULL
   AND CAST(CAST(tpep_dropoff_datetime AS TIMESTAMP) AS DATE)
       <= CAST(CAST(tpep_pickup_datetime AS TIMESTAMP) AS DATE)
 """
 
+
+CLEANED_TRIPS_SQL = cleaned_trips_sql()
+
 # Reference SQL for the cleaning audit.
 CLEANING_AUDIT_SQL = """
 WITH r AS (

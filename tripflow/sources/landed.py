@@ -91,12 +91,16 @@ def first_bad_field(field_count_ok: Column) -> Column:
     return reasons
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its raw columns and the reason it is bad, if any."""
+def classify_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """Every data line with its raw columns and the reason it is bad, if any.
+
+    ``keep`` names extra columns of ``lines`` to carry through.
+    """
     data = lines.filter(is_data_line(F.col("line_no")))
     ok = field_count(F.col("line")) == F.lit(len(RAW_TRIP_COLUMNS))
     parts = fields_as_columns(F.col("line"), RAW_TRIP_COLUMNS)
     typed = data.select(
+        *keep,
         *LINE_KEY,
         "line",
         ok.alias("_fields_ok"),
@@ -170,12 +174,17 @@ _REASONS = "\n        ".join(
     if cond
 )
 
+# Every data line with its 19 fields and the reason it is bad (NULL if good).
+CLASSIFIED_LINES_SQL = f"""
+SELECT file_key, etag, line_no, line,
+    {_FIELDS},
+    CASE WHEN len(f) <> 19 THEN 'field_count'
+    {_REASONS}
+    END AS reason
+FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE line_no <> 1)
+"""
+
 QUARANTINE_BAD_LINES_SQL = f"""
-SELECT file_key, etag, line_no, reason, line FROM (
-    SELECT file_key, etag, line_no, line,
-        CASE WHEN len(f) <> 19 THEN 'field_count'
-        {_REASONS}
-        END AS reason
-    FROM (SELECT *, string_split(line, ',') AS f FROM landed_lines WHERE line_no <> 1)
-) WHERE reason IS NOT NULL
+SELECT file_key, etag, line_no, reason, line FROM ({CLASSIFIED_LINES_SQL})
+WHERE reason IS NOT NULL
 """
