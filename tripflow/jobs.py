@@ -13,6 +13,7 @@ from tripflow.plans import analytics as AN
 from tripflow.plans import audits as AU
 from tripflow.plans import dimensions as D
 from tripflow.plans import files as FI
+from tripflow.plans import incremental as INC
 from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
 from tripflow.plans.cleaning import clean_trips as _clean
@@ -347,3 +348,53 @@ def stream_hourly_zone_windows(spark, source_dir):
     )
     SR.run_until_idle(query)
     return SA.hourly_windows(spark, base)
+
+
+# ---- incremental maintenance -----------------------------------------------------------
+
+def partition_cleaned_by_month(spark, source_dir, path=None):
+    """Cleaned trips written to a month-partitioned folder; rows per month written."""
+    target = path or scratch_path(spark, "cleaned-by-month")
+    return INC.write_cleaned_by_month(spark, cleaned_trips(spark, source_dir), target)
+
+
+def incremental_clean_by_stamp(spark, source_dir, base=None):
+    """Clean batches newer than the stored mark; a second run adds nothing."""
+    base = base or scratch_path(spark, "incremental-clean")
+    raw = tables.trip_records(spark, source_dir)
+    INC.clean_new_batches(spark, raw, base)
+    return INC.clean_new_batches(spark, raw, base)
+
+
+def upsert_dim_vendor(spark, source_dir, base=None):
+    """Vendor dimension grown by inserting ids first seen in new batches."""
+    base = base or scratch_path(spark, "vendor-upsert")
+    raw = tables.trip_records(spark, source_dir)
+    INC.upsert_vendors(spark, raw, base)
+    return INC.upsert_vendors(spark, raw, base)
+
+
+def upsert_zone_revenue(spark, source_dir, base=None):
+    """Pickup-zone revenue mart merged batch by batch; re-applying changes nothing."""
+    base = base or scratch_path(spark, "zone-revenue-upsert")
+    raw = tables.trip_records(spark, source_dir)
+    locations = location_rows(spark, source_dir)
+    INC.upsert_zone_revenue(spark, raw, locations, base)
+    return INC.upsert_zone_revenue(spark, raw, locations, base)
+
+
+def append_fact_with_continuing_ids(spark, source_dir, base=None):
+    """Fact rows of new batches appended with ids continuing after issued ones."""
+    base = base or scratch_path(spark, "fact-append")
+    raw = tables.trip_records(spark, source_dir)
+    INC.append_fact_batches(spark, raw, base)
+    return INC.append_fact_batches(spark, raw, base)
+
+
+def replace_rewritten_files(spark, source_dir, base=None):
+    """Raw table holding, per file key, the lines of its last announced version."""
+    base = base or scratch_path(spark, "rewrites")
+    notices = tables.file_arrivals(spark, source_dir)
+    lines = tables.landed_lines(spark, source_dir)
+    INC.replace_rewritten(spark, notices, lines, base)
+    return INC.replace_rewritten(spark, notices, lines, base)

@@ -26,15 +26,8 @@ from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.marts import pickup_matches
 from tripflow.session import materialize
 from tripflow.sources.landed import LINE_KEY, VERSION, classify_lines
-from tripflow.streaming.arrivals import (
-    BATCH,
-    CHECKPOINT,
-    LEDGER,
-    latest_batch,
-    new_versions,
-    read_batches,
-    write_batch_partition,
-)
+from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
+from tripflow.streaming.arrivals import CHECKPOINT, LEDGER, new_versions
 
 
 def zone_revenue_stream(notices: DataFrame, lines: DataFrame, locations: DataFrame) -> DataFrame:

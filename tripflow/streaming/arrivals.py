@@ -25,15 +25,14 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
 from tripflow.session import materialize
+from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
 from tripflow.schemas import ARRIVALS_SCHEMA, CLEANED_COLUMNS, RAW_TRIP_COLUMNS
 from tripflow.sources.landed import LINE_KEY, VERSION, classify_lines, field_count, is_data_line
 
-BATCH = "load_batch"
 
 # Output folders under the job's base path.
 RAW = "raw_trips"
@@ -64,35 +63,6 @@ def first_notices(notices: DataFrame) -> DataFrame:
     ).select(*VERSION, "arrival_id", F.col("_first.arrived_at").alias("first_arrived_at"))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace exactly this micro-batch's partition of the table at ``path``."""
-    (
-        df.withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
-
-
-def read_batches(spark: SparkSession, path: str, schema_ddl: str, before: int = None) -> DataFrame:
-    """Rows written by earlier micro-batches (all of them when ``before`` is None).
-
-    A table no micro-batch has written yet reads as empty.
-    """
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], f"{schema_ddl}, {BATCH} long")
-    return df if before is None else df.filter(F.col(BATCH) < before)
-
-
-def latest_batch(df: DataFrame) -> DataFrame:
-    """The rows of the most recent micro-batch present in ``df``."""
-    last = df.agg(F.max(BATCH).alias("_last"))
-    return df.join(F.broadcast(last), df[BATCH] == last["_last"]).drop("_last")
-
-
 LEDGER_DDL = "file_key string, etag string, arrival_id long, first_arrived_at timestamp_ntz"
 
 
