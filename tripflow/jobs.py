@@ -8,18 +8,24 @@ write it first and return what they wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.plans import analytics as AN
+from tripflow.plans import anomalies as ANOM
 from tripflow.plans import audits as AU
+from tripflow.plans import clustering as CL
 from tripflow.plans import dimensions as D
 from tripflow.plans import files as FI
+from tripflow.plans import graph as GR
 from tripflow.plans import incremental as INC
 from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
+from tripflow.plans import models as ML
 from tripflow.plans.cleaning import clean_trips as _clean
 from tripflow.plans.cleaning import cleaning_audit as _cleaning_audit
 from tripflow.plans.elt import run_elt as _run_elt
 from tripflow.session import scratch_path
+from tripflow.sources import csv_files as CSV
 from tripflow.sources import landed as L
 from tripflow.sources import tables
 from tripflow.sources.lookup import load_lookup_lines
@@ -398,3 +404,57 @@ def replace_rewritten_files(spark, source_dir, base=None):
     lines = tables.landed_lines(spark, source_dir)
     INC.replace_rewritten(spark, notices, lines, base)
     return INC.replace_rewritten(spark, notices, lines, base)
+
+
+# ---- landing -------------------------------------------------------------------------
+
+def stamp_and_land(spark, source_dir, landing_uri=None):
+    """Stamp the raw trip rows as one batch, land them as CSV, return the landed copy."""
+    uri = landing_uri or scratch_path(spark, "landing")
+    batch = tables.trip_records(spark, source_dir)
+    CSV.land_csv(CSV.stamp_batch(batch), uri)
+    return CSV.scan_trip_csv(spark, uri)
+
+
+# ---- graphs, clusters, models and anomalies ----------------------------------------------
+
+def zone_flow_pagerank(spark, source_dir):
+    """PageRank of location ids over the trip-flow graph."""
+    return GR.pagerank(cleaned_trips(spark, source_dir))
+
+
+def zone_flow_components(spark, source_dir):
+    """Location ids grouped into areas linked by at least 50 trips."""
+    return GR.heavy_flow_components(cleaned_trips(spark, source_dir))
+
+
+def zone_demand_clusters(spark, source_dir):
+    """Pickup ids clustered by their hourly demand shape (k-means, k=8)."""
+    return CL.demand_clusters(cleaned_trips(spark, source_dir))
+
+
+def fare_amount_model(spark, source_dir):
+    """Total amount predicted for March trips by a model trained on earlier ones."""
+    return ML.fare_amount_model(cleaned_trips(spark, source_dir))
+
+
+def trip_duration_model(spark, source_dir):
+    """Trip minutes predicted for March trips by a model trained on earlier ones."""
+    return ML.trip_duration_model(cleaned_trips(spark, source_dir))
+
+
+def tip_given_model(spark, source_dir):
+    """Probability of a tip for March trips, from a model trained on earlier ones."""
+    raw = tables.trip_records(spark, source_dir).withColumn("_payment", F.col("payment_type"))
+    cleaned = _clean(raw, keep_columns=["_payment"]).withColumnRenamed("_payment", "payment_type")
+    return ML.tip_given_model(cleaned)
+
+
+def zone_hour_demand_forecast(spark, source_dir):
+    """Hourly pickups per id forecast for the week from 2019-03-25."""
+    return ML.zone_hour_demand_forecast(cleaned_trips(spark, source_dir))
+
+
+def daily_revenue_anomalies(spark, source_dir):
+    """Pickup-location days whose revenue departs from the trailing four weeks."""
+    return ANOM.daily_revenue_anomalies(cleaned_trips(spark, source_dir))
