@@ -210,9 +210,9 @@ def approx_top_pickup_zones(cleaned: DataFrame, min_share: float = 0.01) -> Data
     """
     per = cleaned.groupBy("pu_location_id").agg(_count().alias("approx_trips"))
     total = F.sum("approx_trips").over(Window.partitionBy())
-    return per.filter(F.col("approx_trips") >= F.lit(min_share) * total).select(
-        "pu_location_id", "approx_trips"
-    )
+    return per.withColumn("_total", total).filter(
+        F.col("approx_trips") >= F.lit(min_share) * F.col("_total")
+    ).select("pu_location_id", "approx_trips")
 
 
 def stratified_trip_sample(cleaned: DataFrame, target: int = 200, seed: int = 7) -> DataFrame:
