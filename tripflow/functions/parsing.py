@@ -23,15 +23,14 @@ def empty_to_null(c) -> Column:
 
 
 def try_number(c) -> Column:
-    """Text to double, NULL when the text is not a finite number."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """Text to double, NULL when the text is not a number."""
+    return _col(c).try_cast("double")
 
 
 def try_integer(c) -> Column:
     """Text to a 64-bit integer, rounding half away from zero ('1.5' gives 2).
 
-    NULL when the text is not a finite number.
+    NULL when the text is not a number that fits.
     """
     return F.round(try_number(c)).try_cast("long")
 

@@ -61,52 +61,60 @@ def reject_report(lines: DataFrame) -> DataFrame:
 
 # How each raw field must parse for the cleaning step to accept it.  Rate
 # code, payment type and the flag are never parsed, so they never fail.
-def _field_checks():
-    checks = []
-    for name in RAW_TRIP_COLUMNS:
-        value = F.col(name)
-        if name in ("VendorID", "passenger_count", "PULocationID", "DOLocationID"):
-            parsed = P.try_integer(value)
-        elif name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time"):
-            parsed = P.try_datetime(value)
-        elif name in SIGN_STRIPPED_MONEY:
-            parsed = P.try_number(P.strip_minus(value))
-        elif name in ("trip_distance", "congestion_surcharge"):
-            parsed = P.try_number(value)
-        else:
-            continue
-        checks.append((name, value.isNotNull() & parsed.isNull()))
-    return checks
-
-
-def first_bad_field(field_count_ok: Column) -> Column:
-    """'field_count' for a malformed line, else the first field that won't parse.
-
-    NULL for a good line.  Must be evaluated over rows that carry the 19 raw
-    columns (NULL for malformed lines).
+def _parse_rule(name):
+    if name in ("VendorID", "passenger_count", "PULocationID", "DOLocationID"):
+        return P.try_integer
+    if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time"):
+        return P.try_datetime
+    if name in SIGN_STRIPPED_MONEY:
+        return lambda v: P.try_number(P.strip_minus(v))
+    if name in ("trip_distance", "congestion_surcharge"):
+        return P.try_number
+    return None
+
+
+def bad_line_reason(line: Column) -> Column:
+    """Why a data line cannot be loaded and cleaned, or NULL for a good line.
+
+    'field_count' when the line does not have 19 fields, else the name of
+    the first present field that does not parse.  The fields are checked by
+    one higher-order expression over the split line, so the line is split
+    once for the checks however the expression is placed in a plan.
     """
-    reasons = F.when(~field_count_ok, F.lit("field_count"))
-    for name, failed in _field_checks():
-        reasons = reasons.when(failed, F.lit(name))
-    return reasons
+    parts = split_fields(line)
+
+    def failed(x, i):
+        value = P.empty_to_null(x)
+        verdict = F.lit(False)
+        for idx, name in enumerate(RAW_TRIP_COLUMNS):
+            rule = _parse_rule(name)
+            if rule is not None:
+                verdict = F.when(i == F.lit(idx), value.isNotNull() & rule(value).isNull()).otherwise(verdict)
+        return verdict
+
+    first = F.array_position(F.transform(parts, failed), F.lit(True))
+    names = F.array(*[F.lit(n) for n in RAW_TRIP_COLUMNS])
+    return F.when(F.size(parts) != F.lit(len(RAW_TRIP_COLUMNS)), F.lit("field_count")).when(
+        first > 0, F.element_at(names, first.cast("int"))
+    )
 
 
 def classify_lines(lines: DataFrame, keep=()) -> DataFrame:
     """Every data line with its raw columns and the reason it is bad, if any.
 
-    ``keep`` names extra columns of ``lines`` to carry through.
+    ``keep`` names extra columns of ``lines`` to carry through.  Fields of
+    lines with the wrong field count are NULL.
     """
     data = lines.filter(is_data_line(F.col("line_no")))
     ok = field_count(F.col("line")) == F.lit(len(RAW_TRIP_COLUMNS))
-    parts = fields_as_columns(F.col("line"), RAW_TRIP_COLUMNS)
-    typed = data.select(
+    fields = fields_as_columns(F.col("line"), RAW_TRIP_COLUMNS)
+    return data.select(
         *keep,
         *LINE_KEY,
         "line",
-        ok.alias("_fields_ok"),
-        *[F.when(ok, p).alias(n) for p, n in zip(parts, RAW_TRIP_COLUMNS)],
+        *[F.when(ok, f).alias(n) for f, n in zip(fields, RAW_TRIP_COLUMNS)],
+        bad_line_reason(F.col("line")).alias("reason"),
     )
-    return typed.withColumn("reason", first_bad_field(F.col("_fields_ok"))).drop("_fields_ok")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
