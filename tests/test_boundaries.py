@@ -1,7 +1,6 @@
 """Edge cases of loading, cleaning and the dimensions, on rows built here."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import ts
 from tripflow.functions.timeparts import minute_diff

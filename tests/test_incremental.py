@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, rows_of
 from tripflow.plans import incremental as INC
-from tripflow.plans.dimensions import DIM_LOCATIONS_SQL, DIM_VENDOR_SQL, dim_locations
+from tripflow.plans.dimensions import DIM_VENDOR_SQL, dim_locations
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
 from tripflow.sources import tables
 

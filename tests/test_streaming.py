@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, rows_of
 from tripflow.plans.dimensions import dim_locations

@@ -80,7 +80,8 @@ def build_dim_vendor(spark, source_dir):
 
 
 def build_dim_trip_time(spark, source_dir):
-    return D.dim_trip_time(D.trips_with_time_id(cleaned_trips(spark, source_dir)))
+    times = cleaned_trips(spark, source_dir).select("pick_up_datetime", "dropoff_datetime")
+    return D.dim_trip_time(D.trips_with_time_id(times))
 
 
 def build_dim_trip_time_pairs(spark, source_dir):

@@ -25,7 +25,7 @@ from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.marts import pickup_matches
 from tripflow.session import materialize
-from tripflow.sources.landed import LINE_KEY, VERSION, classify_lines
+from tripflow.sources.landed import VERSION, classify_lines
 from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
 from tripflow.streaming.arrivals import CHECKPOINT, LEDGER, new_versions
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
 from tripflow.session import materialize
-from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
+from tripflow.sources.batches import BATCH, read_batches, write_batch_partition
 from tripflow.schemas import ARRIVALS_SCHEMA, CLEANED_COLUMNS, RAW_TRIP_COLUMNS
 from tripflow.sources.landed import LINE_KEY, VERSION, classify_lines, field_count, is_data_line
 
