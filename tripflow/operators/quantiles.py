@@ -32,7 +32,10 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs: dict, partitions: in
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    n_parts = partitions or vals.sparkSession.sparkContext.defaultParallelism
+    spark = vals.sparkSession
+    n_parts = partitions or max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     ordered = vals.repartitionByRange(
         n_parts, *[F.col(k).asc_nulls_first() for k in keys], F.col("_v")
     ).sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys], "_v")

@@ -32,7 +32,13 @@ from tripflow.sources.batches import (
     read_batches,
     write_batch_partition,
 )
-from tripflow.sources.landed import LINE_KEY, LOAD_TRIP_FILES_SQL, VERSION, load_trip_lines
+from tripflow.sources.landed import (
+    LINE_KEY,
+    LOAD_TRIP_FILES_SQL,
+    VERSION,
+    lines_of_versions,
+    load_trip_lines,
+)
 
 STAMPS_DDL = "ingestion_time timestamp_ntz"
 
@@ -206,7 +212,7 @@ def replace_rewritten(spark: SparkSession, notices: DataFrame, lines: DataFrame,
             "file_month", _month_bucket(F.col("file_key"))
         )
     )
-    new_rows = load_trip_lines(lines.join(bounded_broadcast(changed.select(*VERSION)), VERSION))
+    new_rows = load_trip_lines(lines_of_versions(lines, changed.select(*VERSION)))
     new_rows = new_rows.withColumn("file_month", _month_bucket(F.col("file_key")))
     existing = _read_raw(spark, table)
     months = bounded_broadcast(changed.select("file_month").distinct())

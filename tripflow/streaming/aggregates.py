@@ -25,7 +25,7 @@ from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.marts import pickup_matches
 from tripflow.session import materialize
-from tripflow.sources.landed import VERSION, classify_lines
+from tripflow.sources.landed import VERSION, classify_lines, lines_of_versions
 from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
 from tripflow.streaming.arrivals import CHECKPOINT, LEDGER, new_versions
 
@@ -75,7 +75,7 @@ def process_window_batch(spark: SparkSession, notices: DataFrame, lines: DataFra
         "step", F.row_number().over(Window.orderBy("first_arrived_at", "arrival_id"))
     )
     steps = bounded_broadcast(steps.select(*VERSION, "step")).persist()
-    vlines = lines.join(steps, on=VERSION)
+    vlines = lines_of_versions(lines, steps)
     good = classify_lines(vlines.drop("step")).filter(F.col("reason").isNull())
     cleaned = clean_trips(good, keep_columns=VERSION).join(steps, on=VERSION)
     timely = cleaned.filter(F.col("pick_up_datetime") <= F.col("ingestion_time"))

@@ -31,7 +31,14 @@ from tripflow.plans.cleaning import clean_trips
 from tripflow.session import materialize
 from tripflow.sources.batches import BATCH, read_batches, write_batch_partition
 from tripflow.schemas import ARRIVALS_SCHEMA, CLEANED_COLUMNS, RAW_TRIP_COLUMNS
-from tripflow.sources.landed import LINE_KEY, VERSION, classify_lines, field_count, is_data_line
+from tripflow.sources.landed import (
+    LINE_KEY,
+    VERSION,
+    classify_lines,
+    field_count,
+    is_data_line,
+    lines_of_versions,
+)
 
 
 # Output folders under the job's base path.
@@ -78,7 +85,7 @@ def process_notices(spark: SparkSession, notices: DataFrame, lines: DataFrame, b
     """Load, quarantine, clean and report the versions a micro-batch announces."""
     # Checkpointed: the ledger is read here and written below.
     versions = materialize(new_versions(spark, notices, base, batch_id))
-    vlines = lines.join(bounded_broadcast(versions.select(*VERSION, "arrival_id")), on=VERSION)
+    vlines = lines_of_versions(lines, versions.select(*VERSION, "arrival_id"))
     classified = classify_lines(vlines, keep=["arrival_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         loaded = classified.filter(F.col("reason").isNull() | (F.col("reason") != "field_count"))
