@@ -139,3 +139,19 @@ def test_minute_difference_ignores_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [20, 1, 0]
+
+
+def test_rename_filter_and_decode(spark):
+    from tripflow.functions.parsing import decode_labels
+    from tripflow.plans.cleaning import filter_day_span, rename_raw_columns
+
+    renamed = rename_raw_columns(raw_rows(spark, {}))
+    assert "pu_location_id" in renamed.columns and "rate_code_id" in renamed.columns
+    spans = spark.createDataFrame(
+        [(ts("2019-01-07 23:55:00"), ts("2019-01-08 00:05:00")), (ts("2019-01-08 00:05:00"), ts("2019-01-07 23:55:00"))],
+        "a timestamp_ntz, b timestamp_ntz",
+    )
+    assert filter_day_span(spans, "a", "b").count() == 1
+    codes = spark.createDataFrame([(1,), (3,), (None,)], "c long")
+    got = [r[0] for r in codes.select(decode_labels("c", {1: "one"}, "other")).collect()]
+    assert got == ["one", "other", "other"]

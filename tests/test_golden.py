@@ -124,3 +124,20 @@ def test_header_only_file_gives_empty_tables(spark, scratch):
     )
     assert all(v == 0 for k, v in counts.items() if k != "dim_locations")
     assert spark.table(qualified("golden_empty", "fct_taxi_trips_final")).columns[-1] == "trip_id"
+
+
+def test_hour_mart_from_published_star(spark, scratch, golden_inputs):
+    from tripflow.plans.marts import hour_zone_revenue_from_star
+
+    raw, lookup = golden_inputs
+    run_elt(spark, raw, lookup, "golden_star", os.path.join(scratch, "wh"), "trip")
+    got = hour_zone_revenue_from_star(
+        spark.table(qualified("golden_star", "fct_taxi_trips_final")),
+        spark.table(qualified("golden_star", "dim_locations")),
+        spark.table(qualified("golden_star", "dim_trip_time")),
+    )
+    assert sorted(_table_rows(got)) == sorted(_table(spark, "golden_star", "most_profitable_hour_per_zone"))
+
+
+def _table_rows(df):
+    return [tuple(r) for r in df.collect()]

@@ -70,3 +70,8 @@ def test_key_counts(spark):
     df = spark.createDataFrame([(None,), (None,), (1,), (1,), (2,)], "k long")
     r = null_and_repeated_keys(df, "k").first()
     assert (r.null_keys, r.repeated_keys) == (2, 1)
+
+
+def test_sequence_step(spark):
+    got = sorted(r.k for r in with_dense_id(spark.range(4).repartition(3), "k", start=10, step=5).collect())
+    assert got == [10, 15, 20, 25]

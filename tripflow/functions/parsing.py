@@ -86,13 +86,18 @@ def flag_to_boolean(c, false_value="N") -> Column:
     return ~_col(c).eqNullSafe(F.lit(false_value))
 
 
-def vendor_name(c) -> Column:
-    """Vendor code to vendor name; unknown codes and NULL are 'unknown'."""
+def decode_labels(c, mapping: dict, default) -> Column:
+    """Code to label by ``mapping``; any other code, NULL included, is ``default``."""
     c = _col(c)
     expr = F
-    for code, name in VENDOR_NAMES.items():
-        expr = expr.when(c == F.lit(code), F.lit(name))
-    return expr.otherwise(F.lit(UNKNOWN_VENDOR))
+    for code, label in mapping.items():
+        expr = expr.when(c == F.lit(code), F.lit(label))
+    return expr.otherwise(F.lit(default))
+
+
+def vendor_name(c) -> Column:
+    """Vendor code to vendor name; unknown codes and NULL are 'unknown'."""
+    return decode_labels(c, VENDOR_NAMES, UNKNOWN_VENDOR)
 
 
 def money_sum(c, scale: int = 6) -> Column:

@@ -32,6 +32,7 @@ def with_dense_id(
     order_by=None,
     first: bool = False,
     stable: bool = False,
+    step: int = 1,
 ) -> DataFrame:
     """Append ``name``: distinct longs ``start .. start + n - 1``.
 
@@ -39,7 +40,8 @@ def with_dense_id(
     must be ordered (all ids of a smaller group value come first); order inside
     a group is unspecified.  ``first`` moves the id to the first column.
     ``stable=True`` says ``df`` is a plain scan of a written table, whose
-    partitions are already fixed, so no checkpoint is taken.
+    partitions are already fixed, so no checkpoint is taken.  ``step``
+    spaces the ids like a sequence: ``start, start + step, ...``.
     """
     cols = df.columns
     base = df if stable else materialize(df)
@@ -66,7 +68,7 @@ def with_dense_id(
     else:
         numbered = tagged
     joined = numbered.join(F.broadcast(offsets), on=cell, how="inner")
-    ident = (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(name)
+    ident = ((F.col("_offset") + F.col("_pos")) * F.lit(step) + F.lit(start)).cast("long").alias(name)
     ordered = [ident, *cols] if first else [*cols, ident]
     return joined.select(*ordered)
 

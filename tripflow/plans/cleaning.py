@@ -48,6 +48,19 @@ SIGNED_MONEY_RAW = {
 }
 
 
+def rename_raw_columns(raw: DataFrame) -> DataFrame:
+    """The raw trip columns under their cleaned, snake-case names."""
+    return raw.withColumnsRenamed({k: v for k, v in RENAMES.items() if k in raw.columns})
+
+
+def filter_day_span(df: DataFrame, start: str, end: str, below: int = 1) -> DataFrame:
+    """Rows whose ``end`` lies fewer than ``below`` midnights after ``start``.
+
+    NULL times drop out; an ``end`` before ``start`` is kept.
+    """
+    return df.filter(day_diff(F.col(start), F.col(end)) < F.lit(below))
+
+
 def pickup_time() -> Column:
     return P.to_datetime("tpep_pickup_datetime", "pickup time")
 

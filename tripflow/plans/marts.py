@@ -37,6 +37,25 @@ def dropoff_matches(trips: DataFrame, locations: DataFrame, extra=("zone",)) ->
     return trips.join(dims, trips["do_location_id"] == dims["_loc"], "inner").drop("_loc")
 
 
+def star_join(fact: DataFrame, locations: DataFrame, times: DataFrame) -> DataFrame:
+    """Fact rows with their pickup zone and their trip-time row.
+
+    Locations are broadcast behind a size check; the time dimension grows
+    with the trips, so it joins by shuffle on ``trip_time_id``.
+    """
+    with_zone = pickup_matches(fact, locations)
+    return with_zone.join(times.drop("pick_up_datetime", "dropoff_datetime"), "trip_time_id", "inner")
+
+
+def hour_zone_revenue_from_star(fact: DataFrame, locations: DataFrame, times: DataFrame) -> DataFrame:
+    """Revenue per pickup hour and zone read from published star-schema tables."""
+    joined = star_join(fact, locations, times)
+    out = joined.groupBy("pick_up_hour", F.col("zone").alias("pick_up_zone")).agg(
+        money_sum("total_amount").alias("total_profit")
+    )
+    return out.orderBy(F.asc_nulls_last("pick_up_hour"), F.desc_nulls_first("total_profit"))
+
+
 def _by_profit(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc_nulls_first("total_profit"))
 
