@@ -31,7 +31,6 @@ def with_dense_id(
     start: int = 1,
     order_by=None,
     first: bool = False,
-    stable: bool = False,
     step: int = 1,
 ) -> DataFrame:
     """Append ``name``: distinct longs ``start .. start + n - 1``.
@@ -39,12 +38,12 @@ def with_dense_id(
     ``order_by``, when given, is a list of columns defining groups whose ids
     must be ordered (all ids of a smaller group value come first); order inside
     a group is unspecified.  ``first`` moves the id to the first column.
-    ``stable=True`` says ``df`` is a plain scan of a written table, whose
-    partitions are already fixed, so no checkpoint is taken.  ``step``
-    spaces the ids like a sequence: ``start, start + step, ...``.
+    ``step`` spaces the ids like a sequence: ``start, start + step, ...``.
+    The input is always checkpointed: even a scan of written files may be
+    split differently when the cluster's parallelism changes between jobs.
     """
     cols = df.columns
-    base = df if stable else materialize(df)
+    base = materialize(df)
     mid = F.monotonically_increasing_id()
     tagged = base.select(
         "*",

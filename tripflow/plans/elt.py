@@ -63,6 +63,8 @@ def run_elt(
     cleaned = publish(clean_trips(raw), "taxi_trips_cleaned")
     publish(D.dim_vendor(cleaned), "dim_vendor")
     if grain == "trip":
+        # Numbered once from a checkpoint: the time dimension and the fact
+        # table read the same ids.
         with_id = D.trips_with_time_id(cleaned)
         publish(D.dim_trip_time(with_id), "dim_trip_time")
         locations = publish(D.dim_locations_from_raw(load_lookup_lines(lookup_lines)), "dim_locations")
