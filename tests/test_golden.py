@@ -12,6 +12,7 @@ import pytest
 from tripflow.plans.elt import run_elt
 from tripflow.schemas import SOURCE_SCHEMA
 from tripflow.sources import csv_files as CSV
+from tripflow.sources.lookup import load_lookup_lines
 from tripflow.sources.tablestore import qualified
 
 TRIPS_CSV = """VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,tolls_amount,improvement_surcharge,total_amount,congestion_surcharge
@@ -47,8 +48,8 @@ def golden_inputs(spark, scratch):
     landing = os.path.join(scratch, "landing")
     CSV.land_csv(CSV.stamp_batch(source, at=datetime(2019, 2, 1, 0, 0, 0, 123456)), landing)
     raw = CSV.scan_trip_csv(spark, landing)
-    lookup = spark.createDataFrame([(i + 1, line) for i, line in enumerate(ZONES)], "line_no long, line string")
-    return raw, lookup
+    lines = spark.createDataFrame([(i + 1, line) for i, line in enumerate(ZONES)], "line_no long, line string")
+    return raw, load_lookup_lines(lines)
 
 
 def _table(spark, db, name):
@@ -117,7 +118,9 @@ def test_header_only_file_gives_empty_tables(spark, scratch):
         f.write(TRIPS_CSV.splitlines()[0] + "\n")
     source = spark.read.schema(SOURCE_SCHEMA).options(**CSV.READ_OPTIONS).csv(path)
     raw = CSV.stamp_batch(source, at=datetime(2019, 2, 1))
-    lookup = spark.createDataFrame([(i + 1, line) for i, line in enumerate(ZONES)], "line_no long, line string")
+    lookup = load_lookup_lines(
+        spark.createDataFrame([(i + 1, line) for i, line in enumerate(ZONES)], "line_no long, line string")
+    )
     counts = dict(
         (r.table_name, r.row_count)
         for r in run_elt(spark, raw, lookup, "golden_empty", os.path.join(scratch, "wh")).collect()
@@ -141,3 +144,23 @@ def test_hour_mart_from_published_star(spark, scratch, golden_inputs):
 
 def _table_rows(df):
     return [tuple(r) for r in df.collect()]
+
+
+def test_pipeline_from_landed_files(spark, scratch):
+    from tripflow.plans.elt import run_elt_from_files
+
+    trips = os.path.join(scratch, "trips.csv")
+    with open(trips, "w") as f:
+        f.write(TRIPS_CSV)
+    source = spark.read.schema(SOURCE_SCHEMA).options(**CSV.READ_OPTIONS).csv(trips)
+    landing = os.path.join(scratch, "landing")
+    CSV.land_csv(CSV.stamp_batch(source, at=datetime(2019, 2, 1)), landing)
+    zones = os.path.join(scratch, "zones.csv")
+    with open(zones, "w") as f:
+        f.write("\n".join(ZONES) + "\n")
+    counts = dict(
+        (r.table_name, r.row_count)
+        for r in run_elt_from_files(spark, landing, zones, "golden_files", os.path.join(scratch, "wh")).collect()
+    )
+    assert counts["raw_taxi_trips"] == 7 and counts["dim_locations"] == 4
+    assert sorted(_table(spark, "golden_files", "most_profitable_zones")) == [(25.0, "Harbor"), (47.0, "Market")]

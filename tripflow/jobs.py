@@ -150,7 +150,7 @@ def run_elt(spark, source_dir, database="taxi_trips", location=None):
     return _run_elt(
         spark,
         tables.trip_records(spark, source_dir),
-        tables.zone_lookup(spark, source_dir),
+        load_lookup_lines(tables.zone_lookup(spark, source_dir)),
         database=database,
         location=location or scratch_path(spark, "warehouse"),
         grain="trip",
@@ -162,7 +162,7 @@ def run_elt_pairs(spark, source_dir, database="taxi_trips_pairs", location=None)
     return _run_elt(
         spark,
         tables.trip_records(spark, source_dir),
-        tables.zone_lookup(spark, source_dir),
+        load_lookup_lines(tables.zone_lookup(spark, source_dir)),
         database=database,
         location=location or scratch_path(spark, "warehouse"),
         grain="pair",

@@ -16,7 +16,7 @@ from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
 from tripflow.plans.cleaning import clean_trips
 from tripflow.schemas import RAW_TRIP_COLUMNS
-from tripflow.sources.lookup import load_lookup_lines
+from tripflow.sources.csv_files import scan_lookup_csv, scan_trip_csv
 from tripflow.sources.tablestore import ensure_database, qualified, replace_table
 
 PUBLISHED_TABLES = [
@@ -36,7 +36,7 @@ PUBLISHED_TABLES = [
 def run_elt(
     spark: SparkSession,
     raw_trips: DataFrame,
-    lookup_lines: DataFrame,
+    raw_lookup: DataFrame,
     database: str = "taxi_trips",
     location: str = None,
     grain: str = "trip",
@@ -46,7 +46,9 @@ def run_elt(
     ``raw_trips`` is one batch of raw string rows (19 columns); it replaces the
     raw table rather than appending to it.  ``grain='trip'`` reproduces the
     star schema's fan-out (one time row per trip); ``grain='pair'`` keeps one
-    time row per distinct time pair and one fact row per trip.
+    time row per distinct time pair and one fact row per trip.  ``raw_lookup``
+    holds the tolerantly loaded lookup rows (``LocationID``, ``Borough``,
+    ``Zone``, ``service_zone`` as text, quotes kept).
     """
     if grain not in ("trip", "pair"):
         raise ValueError("grain must be 'trip' or 'pair'")
@@ -67,7 +69,7 @@ def run_elt(
         # table read the same ids.
         with_id = D.trips_with_time_id(cleaned)
         publish(D.dim_trip_time(with_id), "dim_trip_time")
-        locations = publish(D.dim_locations_from_raw(load_lookup_lines(lookup_lines)), "dim_locations")
+        locations = publish(D.dim_locations_from_raw(raw_lookup), "dim_locations")
         fact = publish(FT.fct_taxi_trips(with_id), "fct_taxi_trips")
         publish(FT.fct_taxi_trips_final(fact), "fct_taxi_trips_final")
         publish(M.most_profitable_zones(cleaned, locations), "most_profitable_zones")
@@ -75,7 +77,7 @@ def run_elt(
         publish(M.most_profitable_hour_per_zone(cleaned, locations), "most_profitable_hour_per_zone")
     else:
         times = publish(D.dim_trip_time_pairs(cleaned), "dim_trip_time")
-        locations = publish(D.dim_locations_from_raw(load_lookup_lines(lookup_lines)), "dim_locations")
+        locations = publish(D.dim_locations_from_raw(raw_lookup), "dim_locations")
         final = publish(
             FT.fct_taxi_trips_final(FT.fct_taxi_trips_pairs(cleaned, times)),
             "fct_taxi_trips_final",
@@ -99,3 +101,14 @@ def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
         for t in PUBLISHED_TABLES
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def run_elt_from_files(spark: SparkSession, trips_uri, zones_uri, database: str = "taxi_trips",
+                       location: str = None, grain: str = "trip") -> DataFrame:
+    """The pipeline from landed files: stamped trip CSV and the zone lookup CSV.
+
+    Both are read tolerantly with fixed all-string schemas; the raw table is
+    written with all 19 columns, so malformed lines are judged on whole rows.
+    """
+    return run_elt(spark, scan_trip_csv(spark, trips_uri), scan_lookup_csv(spark, zones_uri),
+                   database, location, grain)
