@@ -67,6 +67,8 @@ CASES = {
     "upsert_dim_vendor": (jobs.upsert_dim_vendor, dimensions.DIM_VENDOR_SQL),
     "upsert_zone_revenue": (jobs.upsert_zone_revenue, incremental.UPSERT_ZONE_REVENUE_SQL),
     "replace_rewritten_files": (jobs.replace_rewritten_files, incremental.REPLACE_REWRITTEN_FILES_SQL),
+    "tip_rate_by_payment_type": (jobs.tip_rate_by_payment_type, analytics.TIP_RATE_BY_PAYMENT_TYPE_SQL),
+    "airport_trips_by_hour": (jobs.airport_trips_by_hour, analytics.AIRPORT_TRIPS_BY_HOUR_SQL),
 }
 
 

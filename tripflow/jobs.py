@@ -444,11 +444,25 @@ def trip_duration_model(spark, source_dir):
     return ML.trip_duration_model(cleaned_trips(spark, source_dir))
 
 
+def cleaned_with_payment(spark, source_dir):
+    """Cleaned trips plus the raw payment type text."""
+    raw = tables.trip_records(spark, source_dir).withColumn("_payment", F.col("payment_type"))
+    return _clean(raw, keep_columns=["_payment"]).withColumnRenamed("_payment", "payment_type")
+
+
 def tip_given_model(spark, source_dir):
     """Probability of a tip for March trips, from a model trained on earlier ones."""
-    raw = tables.trip_records(spark, source_dir).withColumn("_payment", F.col("payment_type"))
-    cleaned = _clean(raw, keep_columns=["_payment"]).withColumnRenamed("_payment", "payment_type")
-    return ML.tip_given_model(cleaned)
+    return ML.tip_given_model(cleaned_with_payment(spark, source_dir))
+
+
+def tip_rate_by_payment_type(spark, source_dir):
+    """Tips as a share of fares per raw payment type and pickup month."""
+    return AN.tip_rate_by_payment_type(cleaned_with_payment(spark, source_dir))
+
+
+def airport_trips_by_hour(spark, source_dir):
+    """Trips and revenue per pickup hour to, from or between airport zones."""
+    return AN.airport_trips_by_hour(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def zone_hour_demand_forecast(spark, source_dir):

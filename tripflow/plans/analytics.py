@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import parsing as P
 from tripflow.functions import timeparts as TP
 from tripflow.operators.joins import bounded_broadcast
-from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
+from tripflow.plans.cleaning import CLEANED_TRIPS_SQL, cleaned_trips_sql
 from tripflow.plans.dimensions import DIM_LOCATIONS_SQL
 from tripflow.plans.marts import dropoff_matches, most_profitable_hour_per_zone_pairs, pickup_matches
 
@@ -368,3 +368,83 @@ SELECT pickup_date, vendor_id, trips,
        trips / SUM(trips) OVER (PARTITION BY pickup_date) AS share
 FROM d
 """
+
+
+# ---- further reports ------------------------------------------------------------------
+
+AIRPORT_SERVICE_ZONE = "Airports"
+
+
+def tip_rate_by_payment_type(cleaned_with_payment: DataFrame) -> DataFrame:
+    """Per raw payment type and pickup month: trips, tips, fares and tip rate.
+
+    ``cleaned_with_payment`` is cleaned trips with the raw ``payment_type``
+    text; NULL is a payment type of its own.  The rate is NULL when fares sum to 0.
+    """
+    out = cleaned_with_payment.groupBy(
+        "payment_type", TP.year_month("pick_up_datetime").alias("pickup_month")
+    ).agg(
+        _count().alias("trips"),
+        F.sum(P.exact_decimal(F.col("tip_amount"))).alias("_tips"),
+        F.sum(P.exact_decimal(F.col("fare_amount"))).alias("_fares"),
+    )
+    rate = F.when(F.col("_fares") != 0, F.col("_tips").cast("double") / F.col("_fares").cast("double"))
+    return out.select(
+        "payment_type", "pickup_month", "trips",
+        F.col("_tips").cast("double").alias("total_tips"),
+        F.col("_fares").cast("double").alias("total_fares"),
+        rate.alias("tip_rate"),
+    )
+
+
+def airport_trips_by_hour(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup hour touching an airport service zone.
+
+    A trip counts once if its pickup id or its dropoff id has a location row
+    whose service zone is 'Airports'.  ``direction`` says which end:
+    'pickup', 'dropoff' or 'both'.
+    """
+    airports = bounded_broadcast(
+        locations.filter(F.col("service_zone") == AIRPORT_SERVICE_ZONE)
+        .select(F.col("location_id").alias("_airport")).distinct()
+    )
+    flagged = (
+        cleaned.join(airports.withColumnRenamed("_airport", "_pu"),
+                     cleaned["pu_location_id"] == F.col("_pu"), "left")
+        .join(airports.withColumnRenamed("_airport", "_do"), F.col("do_location_id") == F.col("_do"), "left")
+    )
+    direction = (
+        F.when(F.col("_pu").isNotNull() & F.col("_do").isNotNull(), F.lit("both"))
+        .when(F.col("_pu").isNotNull(), F.lit("pickup"))
+        .when(F.col("_do").isNotNull(), F.lit("dropoff"))
+    )
+    touching = flagged.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+    return touching.groupBy(TP.hour_of_day("pick_up_datetime").alias("pick_up_hour"), "direction").agg(
+        _count().alias("trips"), P.money_sum("total_amount").alias("total_revenue")
+    )
+
+
+TIP_RATE_BY_PAYMENT_TYPE_SQL = f"""
+WITH c AS ({cleaned_trips_sql(keep="payment_type,")})
+SELECT payment_type, strftime(pick_up_datetime, '%Y-%m') AS pickup_month, COUNT(*) AS trips,
+       {_DEC.format('tip_amount')} AS total_tips, {_DEC.format('fare_amount')} AS total_fares,
+       CASE WHEN SUM(CAST(fare_amount AS DECIMAL(24,6))) <> 0
+            THEN CAST(SUM(CAST(tip_amount AS DECIMAL(24,6))) AS DOUBLE)
+                 / CAST(SUM(CAST(fare_amount AS DECIMAL(24,6))) AS DOUBLE) END AS tip_rate
+FROM c GROUP BY 1, 2
+"""
+
+AIRPORT_TRIPS_BY_HOUR_SQL = f"""
+WITH {_INPUTS}, a AS (SELECT DISTINCT location_id FROM dl WHERE service_zone = 'Airports'),
+t AS (
+    SELECT c.*,
+        CASE WHEN c.pu_location_id IN (SELECT location_id FROM a)
+              AND c.do_location_id IN (SELECT location_id FROM a) THEN 'both'
+             WHEN c.pu_location_id IN (SELECT location_id FROM a) THEN 'pickup'
+             WHEN c.do_location_id IN (SELECT location_id FROM a) THEN 'dropoff' END AS direction
+    FROM cleaned c
+)
+SELECT CAST(hour(pick_up_datetime) AS BIGINT) AS pick_up_hour, direction, COUNT(*) AS trips,
+       {_DEC.format('total_amount')} AS total_revenue
+FROM t WHERE direction IS NOT NULL GROUP BY 1, 2
+"""
