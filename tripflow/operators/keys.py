@@ -8,8 +8,8 @@
    (partition index in the upper bits, position in the lower 33 bits);
 3. rows are counted per partition, a table with one row per partition, and a
    running sum over it gives each partition's offset;
-4. that offset table, bounded by the partition count, is broadcast and added
-   to each row's position.
+4. that offset table, one row per partition, is broadcast (behind a size
+   check) and added to each row's position.
 
 No shuffle touches the rows themselves.  With ``order_by`` groups (such as a
 batch stamp), ids of earlier groups all come before ids of later ones; the
@@ -20,6 +20,7 @@ are bounded by a single input partition, so a hot group cannot land in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.joins import bounded_broadcast
 from tripflow.session import materialize
 
 _POSITION_BITS = 33
@@ -66,7 +67,9 @@ def with_dense_id(
         numbered = tagged.withColumn("_pos", within.cast("long"))
     else:
         numbered = tagged
-    joined = numbered.join(F.broadcast(offsets), on=cell, how="inner")
+    # One row per (group, partition): broadcast when small, which it is
+    # unless very many groups each span very many partitions.
+    joined = numbered.join(bounded_broadcast(offsets), on=cell, how="inner")
     ident = ((F.col("_offset") + F.col("_pos")) * F.lit(step) + F.lit(start)).cast("long").alias(name)
     ordered = [ident, *cols] if first else [*cols, ident]
     return joined.select(*ordered)

@@ -17,7 +17,7 @@ group over many sorted partitions:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import join_null_safe
+from tripflow.operators.joins import DEFAULT_BROADCAST_ROWS, join_null_safe
 from tripflow.session import materialize
 
 _POSITION_BITS = 33
@@ -78,7 +78,8 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs: dict, partitions: in
         ((F.col("lo") >= F.col("_start")) & (F.col("lo") < F.col("_start") + F.col("_cnt")))
         | ((F.col("hi") >= F.col("_start")) & (F.col("hi") < F.col("_start") + F.col("_cnt")))
     )
-    ranked = join_null_safe(tagged, wanted, [*keys, "_part"], broadcast_right=True).withColumn(
+    small = wanted.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    ranked = join_null_safe(tagged, wanted, [*keys, "_part"], broadcast_right=small).withColumn(
         "_rank", F.col("_start") + F.col("_pos") - F.col("_first")
     )
     picked = ranked.filter((F.col("_rank") == F.col("lo")) | (F.col("_rank") == F.col("hi")))
