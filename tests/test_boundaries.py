@@ -1,6 +1,7 @@
 """Edge cases of loading, cleaning and the dimensions, on rows built here."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import ts
 from tripflow.functions.timeparts import minute_diff
@@ -155,3 +156,21 @@ def test_rename_filter_and_decode(spark):
     codes = spark.createDataFrame([(1,), (3,), (None,)], "c long")
     got = [r[0] for r in codes.select(decode_labels("c", {1: "one"}, "other")).collect()]
     assert got == ["one", "other", "other"]
+
+
+def test_dedupe_keeps_latest_copies_of_a_hot_group(spark):
+    from tripflow.plans.audits import dedupe_reloaded_batches
+
+    # A copy group of 3000 identical rows under one stamp, reloaded 1000 times
+    # under a later stamp, plus an unrelated row; all made up for the test.
+    early = raw_rows(spark, {"ingestion_time": "2019-02-01 00:00:00"})
+    late = raw_rows(spark, {"ingestion_time": "2019-03-01 00:00:00"})
+    other = raw_rows(spark, {"VendorID": "2", "ingestion_time": "2019-02-01 00:00:00"})
+    def copies(df, n):
+        return df.withColumn("_c", F.explode(F.array_repeat(F.lit(1), n))).drop("_c")
+
+    rows = copies(early, 3000).unionByName(copies(late, 1000)).unionByName(other).repartition(13)
+    got = dedupe_reloaded_batches(rows, salts=4)
+    counts = {(r.VendorID, r.ingestion_time): r.c for r in got.groupBy("VendorID", "ingestion_time").count()
+              .withColumnRenamed("count", "c").collect()}
+    assert counts == {("1", "2019-03-01 00:00:00"): 1000, ("2", "2019-02-01 00:00:00"): 1}
