@@ -34,10 +34,12 @@ from tripflow.streaming import arrivals as SR
 
 
 def cleaned_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned trips of the source folder's raw trip table."""
     return _clean(tables.trip_records(spark, source_dir))
 
 
 def location_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The location dimension built from the source folder's zone lookup lines."""
     return D.dim_locations(tables.zone_lookup(spark, source_dir))
 
 
@@ -76,31 +78,38 @@ def cleaning_audit(spark, source_dir):
 
 
 def build_dim_vendor(spark, source_dir):
+    """Each vendor id seen among cleaned trips with its name; fails on a NULL id."""
     return D.dim_vendor(cleaned_trips(spark, source_dir))
 
 
 def build_dim_trip_time(spark, source_dir):
+    """One time row per cleaned trip: day, month and hour of both ends, duration and an id."""
     times = cleaned_trips(spark, source_dir).select("pick_up_datetime", "dropoff_datetime")
     return D.dim_trip_time(D.trips_with_time_id(times))
 
 
 def build_dim_trip_time_pairs(spark, source_dir):
+    """One time row per distinct (pickup, dropoff) pair of cleaned trips."""
     return D.dim_trip_time_pairs(cleaned_trips(spark, source_dir))
 
 
 def build_dim_locations(spark, source_dir):
+    """Typed zone lookup rows with their quotes removed; repeats kept."""
     return location_rows(spark, source_dir)
 
 
 def build_fct_taxi_trips(spark, source_dir):
+    """Cleaned trips joined to every time row with their two times (k trips give k*k rows)."""
     return FT.fct_taxi_trips(D.trips_with_time_id(cleaned_trips(spark, source_dir)))
 
 
 def build_fct_taxi_trips_final(spark, source_dir):
+    """The trip-grain fact rows with a dense trip id appended."""
     return FT.fct_taxi_trips_final(build_fct_taxi_trips(spark, source_dir))
 
 
 def build_fct_taxi_trips_pairs(spark, source_dir):
+    """One fact row per cleaned trip with its time pair's id and a trip id."""
     cleaned = cleaned_trips(spark, source_dir)
     return FT.fct_taxi_trips_final(
         FT.fct_taxi_trips_pairs(cleaned, D.dim_trip_time_pairs(cleaned))
@@ -110,34 +119,40 @@ def build_fct_taxi_trips_pairs(spark, source_dir):
 # ---- marts -------------------------------------------------------------------
 
 def most_profitable_zones(spark, source_dir):
+    """Gross revenue per pickup zone, weighted by the time-pair fan-out, largest first."""
     return M.most_profitable_zones(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def passenger_counts_per_zone(spark, source_dir):
+    """Fact rows per pickup zone and party size (fan-out weighted), largest first."""
     return M.passenger_counts_per_zone(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def most_profitable_hour_per_zone(spark, source_dir):
+    """Gross revenue per pickup hour and zone (fan-out weighted), every hour listed."""
     return M.most_profitable_hour_per_zone(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def most_profitable_zones_pairs(spark, source_dir):
+    """Gross revenue per pickup zone, each trip once per matching lookup row."""
     return M.most_profitable_zones_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def passenger_counts_per_zone_pairs(spark, source_dir):
+    """Trips per pickup zone and party size, each trip once per matching lookup row."""
     return M.passenger_counts_per_zone_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def most_profitable_hour_per_zone_pairs(spark, source_dir):
+    """Gross revenue per pickup hour and zone, each trip once per lookup row."""
     return M.most_profitable_hour_per_zone_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
@@ -172,136 +187,167 @@ def run_elt_pairs(spark, source_dir, database="taxi_trips_pairs", location=None)
 # ---- audits --------------------------------------------------------------------
 
 def raw_column_profile(spark, source_dir):
+    """NULLs, exact distinct values, text lengths and padded values per raw column."""
     return AU.raw_column_profile(tables.trip_records(spark, source_dir))
 
 
 def exact_duplicate_trips(spark, source_dir):
+    """Raw rows identical in all 19 columns that occur more than once, with their copies."""
     return AU.exact_duplicate_trips(tables.trip_records(spark, source_dir))
 
 
 def dedupe_reloaded_batches(spark, source_dir):
+    """Raw rows without those whose source fields recur under a later load stamp."""
     return AU.dedupe_reloaded_batches(tables.trip_records(spark, source_dir))
 
 
 def time_pair_fanout_report(spark, source_dir):
+    """Time pairs shared by several trips and the extra fact rows they cause."""
     return AU.time_pair_fanout_report(cleaned_trips(spark, source_dir))
 
 
 def unknown_pickup_locations(spark, source_dir):
+    """Pickup ids of cleaned trips that no location row names, with trips and amount."""
     return AU.unknown_pickup_locations(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def duplicate_zone_ids(spark, source_dir):
+    """Location ids listed more than once in the lookup, with their distinct zone names."""
     return AU.duplicate_zone_ids(location_rows(spark, source_dir))
 
 
 def late_rows_by_batch(spark, source_dir):
+    """Per load stamp: rows, rows older than the extracted month and rows from the future."""
     return AU.late_rows_by_batch(tables.trip_records(spark, source_dir))
 
 
 def refunds_by_day(spark, source_dir):
+    """Per pickup date: kept trips, refunds and the amount the cleaning made positive."""
     return AU.refunds_by_day(tables.trip_records(spark, source_dir))
 
 
 def speed_outliers(spark, source_dir):
+    """Cleaned trips with a distance but no positive duration, or faster than 100 mph."""
     return AU.speed_outliers(cleaned_trips(spark, source_dir))
 
 
 def fare_outliers_by_zone(spark, source_dir):
+    """Per pickup id: exact quartiles of fare per mile and trips far above them."""
     return AU.fare_outliers_by_zone(cleaned_trips(spark, source_dir))
 
 
 def check_dimension_keys(spark, source_dir):
+    """NULL and repeated keys of each dimension; fails on a NULL vendor id."""
     return AU.check_dimension_keys(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 # ---- reports ----------------------------------------------------------------------
 
 def revenue_by_dropoff_zone(spark, source_dir):
+    """Trips and gross revenue per dropoff zone name."""
     return AN.revenue_by_dropoff_zone(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def revenue_by_borough_day(spark, source_dir):
+    """Daily trips, revenue and tips per pickup borough."""
     return AN.revenue_by_borough_day(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def trips_by_vendor(spark, source_dir):
+    """Trips, gross revenue and mean distance per vendor, with vendor names."""
     return AN.trips_by_vendor(cleaned_trips(spark, source_dir))
 
 
 def zone_to_zone_flows(spark, source_dir):
+    """Trips, revenue and miles per pickup zone and dropoff zone."""
     return AN.zone_to_zone_flows(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def trips_by_weekday_hour(spark, source_dir):
+    """Trips, mean total and mean duration per pickup weekday and hour."""
     return AN.trips_by_weekday_hour(cleaned_trips(spark, source_dir))
 
 
 def revenue_by_service_zone_month(spark, source_dir):
+    """Monthly trips, revenue and congestion charges per pickup service zone."""
     return AN.revenue_by_service_zone_month(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def top_zones_per_hour(spark, source_dir):
+    """The three pickup zones with the most revenue in each hour, ties kept."""
     return AN.top_zones_per_hour(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def tip_rate_by_zone(spark, source_dir):
+    """Tips as a share of fares per pickup zone."""
     return AN.tip_rate_by_zone(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
 def duration_histogram(spark, source_dir):
+    """Cleaned trips per five-minute duration bucket (negative and 120+ apart)."""
     return AN.duration_histogram(cleaned_trips(spark, source_dir))
 
 
 def rolling_7day_revenue_by_zone(spark, source_dir):
+    """Daily pickup revenue per zone with its trailing seven-day total."""
     return AN.rolling_7day_revenue_by_zone(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def daily_revenue_change_by_borough(spark, source_dir):
+    """Day-over-day change of pickup revenue per borough."""
     return AN.daily_revenue_change_by_borough(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
 def cumulative_daily_revenue(spark, source_dir):
+    """Revenue per pickup date with its running total."""
     return AN.cumulative_daily_revenue(cleaned_trips(spark, source_dir))
 
 
 def hourly_demand_by_zone(spark, source_dir):
+    """Trips, revenue and passengers per pickup id and clock hour."""
     return AN.hourly_demand_by_zone(cleaned_trips(spark, source_dir))
 
 
 def vendor_share_by_day(spark, source_dir):
+    """Each vendor's share of the day's cleaned trips."""
     return AN.vendor_share_by_day(cleaned_trips(spark, source_dir))
 
 
 def approx_duration_quantiles_by_zone(spark, source_dir):
+    """Approximate median, p90 and p99 trip minutes per pickup id."""
     return AN.approx_duration_quantiles_by_zone(cleaned_trips(spark, source_dir))
 
 
 def approx_distinct_routes_per_day(spark, source_dir):
+    """Trips and an estimate of distinct pickup-dropoff id pairs per day."""
     return AN.approx_distinct_routes_per_day(cleaned_trips(spark, source_dir))
 
 
 def approx_top_pickup_zones(spark, source_dir):
+    """Pickup ids holding at least one percent of cleaned trips."""
     return AN.approx_top_pickup_zones(cleaned_trips(spark, source_dir))
 
 
 def stratified_trip_sample(spark, source_dir):
+    """About 200 cleaned trips per pickup id, drawn with a fixed seed."""
     return AN.stratified_trip_sample(cleaned_trips(spark, source_dir))
 
 
 # ---- landing area ---------------------------------------------------------------
 
 def latest_file_versions(spark, source_dir):
+    """Per landed file key: the version announced last and notice counts."""
     return FI.latest_file_versions(tables.file_arrivals(spark, source_dir))
 
 
 def file_arrival_lag(spark, source_dir):
+    """Per file month: how many hours after the month ends its files first arrive."""
     return FI.file_arrival_lag(tables.file_arrivals(spark, source_dir))
 
 
@@ -313,6 +359,7 @@ def _notices(spark, source_dir):
 
 
 def _run_loader(spark, source_dir):
+    """Run the arrival loader over every notice present; returns its output folder."""
     base = scratch_path(spark, "arrivals")
     query = SR.start_arrival_loader(
         spark, _notices(spark, source_dir), tables.landed_lines(spark, source_dir), base
