@@ -69,10 +69,10 @@ def test_zone_revenue_stream_restarts_without_double_counting(spark, small_dir,
     lines = tables.landed_lines(spark, small_dir)
     locations = dim_locations(tables.zone_lookup(spark, small_dir))
     total = _drip_notices(spark, small_dir, notices_dir, 2)
-    agg = SA.zone_revenue_stream(_stream(spark, notices_dir), lines, locations)
-    SR.run_until_idle(SA.start_zone_revenue(agg, base))
+    SR.run_until_idle(SA.start_zone_revenue(spark, _stream(spark, notices_dir), lines, locations, base))
     _drip_notices(spark, small_dir, notices_dir, total)
-    agg = SA.zone_revenue_stream(_stream(spark, notices_dir), lines, locations)
-    SR.run_until_idle(SA.start_zone_revenue(agg, base))
-    got = spark.read.parquet(os.path.join(base, "zone_revenue"))
+    SR.run_until_idle(SA.start_zone_revenue(spark, _stream(spark, notices_dir), lines, locations, base))
+    # A replayed micro-batch replaces its own snapshot.
+    SA.process_zone_revenue_batch(spark, tables.file_arrivals(spark, small_dir), lines, locations, base, 1)
+    got = SA.zone_revenue(spark, base)
     assert_same_rows(rows_of(got), duck(small_dir).sql(R.STREAM_ZONE_REVENUE_SQL).fetchall())

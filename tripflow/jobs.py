@@ -384,14 +384,14 @@ def stream_load_monitor(spark, source_dir):
 
 
 def stream_zone_revenue(spark, source_dir):
-    """Pickup-zone trips and revenue maintained by a streaming aggregation."""
+    """Pickup-zone trips and revenue maintained as arrival notices stream in."""
     base = scratch_path(spark, "zone-revenue")
-    aggregate = SA.zone_revenue_stream(
-        _notices(spark, source_dir), tables.landed_lines(spark, source_dir),
-        location_rows(spark, source_dir),
+    query = SA.start_zone_revenue(
+        spark, _notices(spark, source_dir), tables.landed_lines(spark, source_dir),
+        location_rows(spark, source_dir), base,
     )
-    SR.run_until_idle(SA.start_zone_revenue(aggregate, base))
-    return spark.read.parquet(f"{base}/zone_revenue")
+    SR.run_until_idle(query)
+    return SA.zone_revenue(spark, base)
 
 
 def stream_hourly_zone_windows(spark, source_dir):

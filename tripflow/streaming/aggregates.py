@@ -1,10 +1,11 @@
 """Continuously maintained aggregates over the arrival stream.
 
-``zone_revenue_stream`` is a plain Structured Streaming aggregation: notices
-are de-duplicated by version (state holds one key per file version), joined to
-the static landed lines, quarantined, cleaned, matched to pickup zones and
-summed per zone.  Spark's state store and checkpoint make restarts exact; the
-complete result replaces the output table on every trigger.
+``start_zone_revenue`` keeps pickup-zone trips and revenue: each
+micro-batch reads only the lines of the file versions it announces (the
+batch's keys are pushed to the landed-lines scan), cleans them, sums them per
+zone and merges the sums into a snapshot written under the micro-batch's own
+partition.  A replayed micro-batch rewrites that snapshot from the previous
+one, so restarts never double count.
 
 ``start_hourly_windows`` keeps hourly pickup windows per location id with an
 explicit per-step watermark: each file version is one step, and a row is
@@ -30,32 +31,51 @@ from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_ba
 from tripflow.streaming.arrivals import CHECKPOINT, LEDGER, new_versions
 
 
-def zone_revenue_stream(notices: DataFrame, lines: DataFrame, locations: DataFrame) -> DataFrame:
-    """Streaming trips and revenue per pickup zone from a notice stream."""
-    versions = notices.select(*VERSION).dropDuplicates(VERSION)
-    vlines = versions.join(lines, on=VERSION, how="inner")
-    good = classify_lines(vlines).filter(F.col("reason").isNull())
-    cleaned = clean_trips(good)
-    matched = pickup_matches(cleaned, locations)
-    return matched.groupBy(F.col("zone").alias("pick_up_zone")).agg(
+ZONE_DDL = "pick_up_zone string, trips long, amount decimal(38,6)"
+ZONES = "zone_revenue"
+
+
+def process_zone_revenue_batch(spark: SparkSession, notices: DataFrame, lines: DataFrame,
+                               locations: DataFrame, base: str, batch_id: int) -> None:
+    """Add the trips of the versions a micro-batch announces to the zone totals.
+
+    Only the new versions' lines are read; the merged totals are written as
+    this micro-batch's snapshot, so a replayed micro-batch rewrites the same
+    snapshot from the same previous one and nothing is counted twice.
+    """
+    versions = materialize(new_versions(spark, notices, base, batch_id))
+    good = classify_lines(lines_of_versions(lines, versions.select(*VERSION))).filter(
+        F.col("reason").isNull()
+    )
+    matched = pickup_matches(clean_trips(good), locations)
+    batch_totals = matched.groupBy(F.col("zone").alias("pick_up_zone")).agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
-        F.sum(exact_decimal(F.col("total_amount"))).alias("_amount"),
-    ).select("pick_up_zone", "trips", F.col("_amount").cast("double").alias("total_profit"))
-
-
-def start_zone_revenue(aggregate: DataFrame, base: str, available_now: bool = True,
-                       interval: str = "30 seconds"):
-    """Keep the table at ``base``/zone_revenue equal to the stream's current totals."""
-    out = os.path.join(base, "zone_revenue")
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _: df.write.mode("overwrite").parquet(out))
-        .option("checkpointLocation", os.path.join(base, CHECKPOINT))
+        F.sum(exact_decimal(F.col("total_amount"))).cast("decimal(38,6)").alias("amount"),
+    )
+    before = latest_batch(read_batches(spark, os.path.join(base, ZONES), ZONE_DDL, before=batch_id)).drop(BATCH)
+    merged = before.unionByName(batch_totals).groupBy("pick_up_zone").agg(
+        F.sum("trips").cast("long").alias("trips"), F.sum("amount").cast("decimal(38,6)").alias("amount")
     )
+    write_batch_partition(merged, os.path.join(base, ZONES), batch_id)
+    write_batch_partition(versions, os.path.join(base, LEDGER), batch_id)
+
+
+def start_zone_revenue(spark: SparkSession, notices: DataFrame, lines: DataFrame, locations: DataFrame,
+                       base: str, available_now: bool = True, interval: str = "30 seconds"):
+    """Keep pickup-zone trips and revenue current as notices stream in."""
+    writer = notices.writeStream.foreachBatch(
+        lambda batch, batch_id: process_zone_revenue_batch(spark, batch, lines, locations, base, batch_id)
+    ).option("checkpointLocation", os.path.join(base, CHECKPOINT))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
+def zone_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The current totals: the snapshot of the last micro-batch."""
+    latest = latest_batch(read_batches(spark, os.path.join(base, ZONES), ZONE_DDL))
+    return latest.select("pick_up_zone", "trips", F.col("amount").cast("double").alias("total_profit"))
+
+
 # ---- hourly windows with a per-step watermark ---------------------------------------
 
 OPEN = "open_windows"
