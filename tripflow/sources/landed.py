@@ -179,12 +179,13 @@ _ISO_TIME = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{0,9})?)?)
 
 def _bad_sql(i, name):
     v = f"NULLIF(f[{i + 1}], '')"
-    if name in ("VendorID", "passenger_count", "PULocationID", "DOLocationID", "trip_distance",
-                "congestion_surcharge"):
+    if name in ("VendorID", "passenger_count", "PULocationID", "DOLocationID"):
+        # Integers: the text must be a finite number that rounds into range.
         return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({v} AS DOUBLE)), FALSE)"
+    if name in ("trip_distance", "congestion_surcharge"):
+        return f"{v} IS NOT NULL AND TRY_CAST({v} AS DOUBLE) IS NULL"
     if name in SIGN_STRIPPED_MONEY:
-        s = f"REPLACE({v}, '-', '')"
-        return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({s} AS DOUBLE)), FALSE)"
+        return f"{v} IS NOT NULL AND TRY_CAST(REPLACE({v}, '-', '') AS DOUBLE) IS NULL"
     if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time"):
         iso = f"regexp_matches({v}, '{_ISO_TIME}')"
         return f"{v} IS NOT NULL AND (TRY_CAST({v} AS TIMESTAMP) IS NULL OR NOT {iso})"
