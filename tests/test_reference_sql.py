@@ -69,6 +69,7 @@ CASES = {
     "replace_rewritten_files": (jobs.replace_rewritten_files, incremental.REPLACE_REWRITTEN_FILES_SQL),
     "tip_rate_by_payment_type": (jobs.tip_rate_by_payment_type, analytics.TIP_RATE_BY_PAYMENT_TYPE_SQL),
     "airport_trips_by_hour": (jobs.airport_trips_by_hour, analytics.AIRPORT_TRIPS_BY_HOUR_SQL),
+    "congestion_charge_adoption": (jobs.congestion_charge_adoption, analytics.CONGESTION_CHARGE_ADOPTION_SQL),
 }
 
 

@@ -507,6 +507,11 @@ def tip_rate_by_payment_type(spark, source_dir):
     return AN.tip_rate_by_payment_type(cleaned_with_payment(spark, source_dir))
 
 
+def congestion_charge_adoption(spark, source_dir):
+    """Share of each day's cleaned trips that carry a congestion charge."""
+    return AN.congestion_charge_adoption(cleaned_trips(spark, source_dir))
+
+
 def airport_trips_by_hour(spark, source_dir):
     """Trips and revenue per pickup hour to, from or between airport zones."""
     return AN.airport_trips_by_hour(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))

@@ -448,3 +448,25 @@ SELECT CAST(hour(pick_up_datetime) AS BIGINT) AS pick_up_hour, direction, COUNT(
        {_DEC.format('total_amount')} AS total_revenue
 FROM t WHERE direction IS NOT NULL GROUP BY 1, 2
 """
+
+
+def congestion_charge_adoption(cleaned: DataFrame) -> DataFrame:
+    """Per pickup date: trips, trips with a non-zero congestion charge and their share.
+
+    A missing charge was cleaned to 0.0, so it counts as no charge; refunds
+    keep their negative charge and count as charged.
+    """
+    charged = F.col("congestion_surcharge") != F.lit(0.0)
+    out = cleaned.groupBy(F.to_date("pick_up_datetime").alias("pickup_date")).agg(
+        _count().alias("trips"), F.count_if(charged).cast("long").alias("charged_trips")
+    )
+    return out.withColumn("charged_share", F.col("charged_trips") / F.col("trips"))
+
+
+CONGESTION_CHARGE_ADOPTION_SQL = f"""
+WITH {_INPUTS}
+SELECT CAST(pick_up_datetime AS DATE) AS pickup_date, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE congestion_surcharge <> 0) AS charged_trips,
+       COUNT(*) FILTER (WHERE congestion_surcharge <> 0) / COUNT(*) AS charged_share
+FROM cleaned GROUP BY 1
+"""
