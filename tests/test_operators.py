@@ -75,3 +75,24 @@ def test_key_counts(spark):
 def test_sequence_step(spark):
     got = sorted(r.k for r in with_dense_id(spark.range(4).repartition(3), "k", start=10, step=5).collect())
     assert got == [10, 15, 20, 25]
+
+
+def test_file_row_ids_are_dense_and_repeatable(spark, scratch):
+    import os
+
+    from tripflow.operators.keys import with_file_row_id
+
+    path = os.path.join(scratch, "numbered")
+    spark.range(0, 2500).repartition(7).write.parquet(path)
+    scan = spark.read.parquet(path)
+    first = with_file_row_id(scan, "k", start=1)
+    stats = first.agg(F.min("k"), F.max("k"), F.countDistinct("k"), F.count("*")).first()
+    assert tuple(stats) == (1, 2500, 2500, 2500)
+    before = sorted(map(tuple, first.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        again = with_file_row_id(spark.read.parquet(path), "k", start=1)
+        assert again.rdd.getNumPartitions() > 7
+        assert sorted(map(tuple, again.collect())) == before
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -39,3 +39,24 @@ def test_marts_agree_with_each_other(spark, medium_dir):
             fact = jobs.build_fct_taxi_trips(spark, medium_dir)
             matched = pickup_matches(fact, jobs.location_rows(spark, medium_dir)).count()
         assert total == matched
+
+
+def test_published_pipeline_ids(spark, small_dir, scratch):
+    from tripflow.sources.tablestore import qualified
+
+    counts = {r.table_name: r.row_count
+              for r in jobs.run_elt(spark, small_dir, database="props_trip", location=scratch).collect()}
+    cleaned = jobs.cleaned_trips(spark, small_dir)
+    squares = fact_row_count_trip_grain(cleaned).first()["fact_rows"]
+    assert counts["fct_taxi_trips_final"] == squares == counts["fct_taxi_trips"]
+    assert counts["dim_trip_time"] == counts["taxi_trips_cleaned"] == cleaned.count()
+    final = spark.table(qualified("props_trip", "fct_taxi_trips_final"))
+    assert tuple(final.agg(F.min("trip_id"), F.max("trip_id"), F.countDistinct("trip_id")).first()) == (
+        1, squares, squares)
+    times = spark.table(qualified("props_trip", "dim_trip_time"))
+    n = counts["dim_trip_time"]
+    assert tuple(times.agg(F.min("trip_time_id"), F.max("trip_time_id"), F.countDistinct("trip_time_id"))
+                 .first()) == (1, n, n)
+    # Every fact row's time id names a time row with the fact trip's own times.
+    joined = final.join(times, "trip_time_id", "left_anti").count()
+    assert joined == 0

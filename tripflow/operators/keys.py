@@ -106,3 +106,25 @@ def require_keys(df: DataFrame, key: str, what: str) -> DataFrame:
             f"repeated values of {key}"
         )
     return df
+
+
+def with_file_row_id(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Append ``name``: distinct longs ``start .. start + n - 1`` for a Parquet scan.
+
+    ``scan`` must be an unfiltered read of Parquet files (a path or a file
+    table).  Each row's file path and row index, which Parquet exposes as
+    hidden metadata, identify it whatever the split sizes of a read, so
+    every read of the files numbers the rows alike and no checkpoint is
+    needed.  Offsets come from a running sum over the row count per file, a
+    table with one row per file.
+    """
+    cols = scan.columns
+    tagged = scan.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_pos")
+    )
+    per_file = tagged.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_file.select("_file", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    joined = tagged.join(bounded_broadcast(offsets), "_file", "inner")
+    ident = (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(name)
+    return joined.select(*cols, ident)

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.keys import with_file_row_id
 from tripflow.plans import dimensions as D
 from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
@@ -65,13 +66,14 @@ def run_elt(
     cleaned = publish(clean_trips(raw), "taxi_trips_cleaned")
     publish(D.dim_vendor(cleaned), "dim_vendor")
     if grain == "trip":
-        # Numbered once from a checkpoint: the time dimension and the fact
-        # table read the same ids.
-        with_id = D.trips_with_time_id(cleaned)
+        # The cleaned and fact tables are written Parquet: their rows are
+        # numbered from file metadata, the same on every read, so the time
+        # dimension and the fact table agree without copying either table.
+        with_id = with_file_row_id(cleaned, "trip_time_id")
         publish(D.dim_trip_time(with_id), "dim_trip_time")
         locations = publish(D.dim_locations_from_raw(raw_lookup), "dim_locations")
         fact = publish(FT.fct_taxi_trips(with_id), "fct_taxi_trips")
-        publish(FT.fct_taxi_trips_final(fact), "fct_taxi_trips_final")
+        publish(with_file_row_id(fact, "trip_id"), "fct_taxi_trips_final")
         publish(M.most_profitable_zones(cleaned, locations), "most_profitable_zones")
         publish(M.passenger_counts_per_zone(cleaned, locations), "passenger_counts_per_zone")
         publish(M.most_profitable_hour_per_zone(cleaned, locations), "most_profitable_hour_per_zone")
