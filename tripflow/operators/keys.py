@@ -20,7 +20,7 @@ are bounded by a single input partition, so a hot group cannot land in one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.joins import bounded_broadcast
+from tripflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from tripflow.session import materialize
 
 _POSITION_BITS = 33
@@ -67,9 +67,15 @@ def with_dense_id(
         numbered = tagged.withColumn("_pos", within.cast("long"))
     else:
         numbered = tagged
-    # One row per (group, partition): broadcast when small, which it is
-    # unless very many groups each span very many partitions.
-    joined = numbered.join(bounded_broadcast(offsets), on=cell, how="inner")
+    if group_cols:
+        # One row per (group, partition): broadcast when small, which it is
+        # unless very many groups each span very many partitions.
+        side = bounded_broadcast(offsets)
+    else:
+        # One row per partition of the checkpoint: the size is known.
+        parts = base.rdd.getNumPartitions()
+        side = F.broadcast(offsets) if parts <= DEFAULT_BROADCAST_ROWS else offsets
+    joined = numbered.join(side, on=cell, how="inner")
     ident = ((F.col("_offset") + F.col("_pos")) * F.lit(step) + F.lit(start)).cast("long").alias(name)
     ordered = [ident, *cols] if first else [*cols, ident]
     return joined.select(*ordered)
