@@ -18,6 +18,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from tripflow.llm.labelled import labelled_texts
 CLAUSE = re.compile(r"[.,;:!?\n]+")
 WORD = re.compile(r"[^\W_]+")
 BEGINNINGS = (4, 5, 6)
+# Odd factors that turn one hash function into several.
+MIXERS = [np.uint64(2 * k * 0x9E3779B97F4A7C1 + 1) for k in range(4)]
 
 # Closed word classes.
 THREATS = frozenset("kill hurt destroy burn beat stab shoot hang crush punch".split())
@@ -129,6 +132,32 @@ class Grammar:
         return 1 / (1 + math.exp(-float(self.counts(text) @ self.weights + self.bias)))
 
 
+def independent_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` without copies and near-copies, whose words are no evidence of their own.
+
+    Texts that share the smallest of their three-word shingles' hashes, under any
+    of several hash functions, count as copies.
+    """
+    names = [f"smallest{k}" for k in range(len(MIXERS))]
+
+    def hashed(batches):
+        for batch in batches:
+            smallest = []
+            for text in batch.column(0).to_pylist():
+                words = (text or "").lower().split()
+                shingles = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+                hashes = np.array([xxhash.xxh64_intdigest(" ".join(s)) for s in shingles], np.uint64)
+                smallest.append([int((hashes * m).min()) >> 1 for m in MIXERS])
+            columns = [pa.array([row[k] for row in smallest], pa.int64()) for k in range(len(MIXERS))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["text", "label", *names])
+
+    longs = ", ".join(f"{name} long" for name in names)
+    found = texts.select("text", F.col("label").cast("int")).mapInArrow(hashed, f"text string, label int, {longs}")
+    for name in names:
+        found = found.dropDuplicates([name])
+    return found.select("text", "label")
+
+
 def learn_insults(texts: DataFrame) -> set[str]:
     """Patterns that toxic documents hold far more often than chance allows.
 
@@ -148,7 +177,7 @@ def learn_insults(texts: DataFrame) -> set[str]:
         both.append(("", totals[1], totals[0]))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*both)], ["pattern", "toxic", "clean"])
 
-    counted = texts.select("text", F.col("label").cast("int")).mapInArrow(count, "pattern string, toxic long, clean long")
+    counted = independent_texts(texts).mapInArrow(count, "pattern string, toxic long, clean long")
     sums = counted.groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     rows = sums.where((F.col("toxic") >= 4) & (F.col("toxic") > F.col("clean")) | (F.col("pattern") == "")).collect()
     total = next((row for row in rows if row.pattern == ""), None)
@@ -158,13 +187,13 @@ def learn_insults(texts: DataFrame) -> set[str]:
     kept = set()
     for row in rows:
         share = row.toxic / (row.toxic + row.clean)
-        if row.pattern and share > max(base, 0.8):
+        if row.pattern and share > max(base, 0.9):
             gain = row.toxic * math.log(share / base)
             gain += row.clean * math.log((1 - share) / (1 - base)) if row.clean else 0
             if gain > luck:
                 kept.add(row.pattern)
-    # A beginning that is kept covers the words it begins.
-    return {p for p in kept if p.endswith("*") or not any(q in kept for q in patterns_of(p)[1:])}
+    # A beginning that is kept covers all longer patterns.
+    return {p for p in kept if not any(q in kept and q != p for q in patterns_of(p.rstrip("*"))[1:])}
 
 
 def fit_weights(counts: np.ndarray, labels: np.ndarray, share: float, steps: int = 60) -> tuple[np.ndarray, float]:
@@ -181,8 +210,10 @@ def fit_weights(counts: np.ndarray, labels: np.ndarray, share: float, steps: int
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
         gradient = rows.T @ (importance * (p - labels)) + pull * (weights - prior)
         curvature = (rows * (importance * p * (1 - p))[:, None]).T @ rows + np.diag(pull)
-        weights -= np.linalg.solve(curvature, gradient)
-    return np.append(np.maximum(weights[:-1], 0.1), weights[-1])[:-1], float(weights[-1])
+        step = np.linalg.solve(curvature, gradient)
+        # Short steps, as full ones overshoot where the classes hardly overlap.
+        weights -= step * min(1, 0.5 / max(np.abs(step).max(), 1e-12))
+    return np.maximum(weights[:-1], 0.1), float(weights[-1])
 
 
 def fit_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic: int = 6_000, clean: int = 24_000) -> Grammar:
