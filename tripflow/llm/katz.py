@@ -5,7 +5,7 @@ follows that predecessor; an unseen pair backs off to the word's own discounted
 share, weighted so that all probabilities after a predecessor sum to one.  Words
 never seen in training count as one type.
 
-Texts are cut into chunks of about a million tokens.  A chunk names each
+Texts are cut into chunks of about half a million tokens.  A chunk names each
 distinct word and word pair once, and these lists, not tokens, are shuffled to
 the partitioned count tables, which send counts or probabilities back in the
 order asked:
@@ -20,10 +20,12 @@ table, and its sums are added up before its backoff weight is taken.
 """
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +33,25 @@ from pyspark.sql import types as T
 
 from tripflow.llm.simhash import LOWER
 from tripflow.operators.components import saved
+from tripflow.session import scratch_path
 
-CHUNK_TOKENS = 1_000_000
-PART_ENTRIES = 2_000_000  # tokens for each part of a count table
+CHUNK_TOKENS = 500_000
+PART_ENTRIES = 1_000_000  # tokens for each part of a count table
 BEGIN, END = b"", b" "  # neither can be a word
 KATZ_LIMIT = 5  # higher counts are reliable and stay undiscounted
 BEGIN_KEY = np.uint64(xxhash.xxh64_intdigest(BEGIN))
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """An array as bytes by significance, which compress well."""
+    """An array by significance of its bytes, compressed."""
     width = numbers.dtype.itemsize
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, width).T).tobytes()
+    planes = np.ascontiguousarray(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -90,7 +94,7 @@ class Unigrams:
 
 
 def chunked(docs: DataFrame, held_out: str) -> DataFrame:
-    """Chunks of documents with their tokens as positions in a sorted list of word hashes."""
+    """Chunks of documents with their tokens as positions in a list of word hashes, ``BEGIN`` first."""
     schema = T.StructType.fromDDL(
         f"chunk long, docs array<{docs.schema['doc_id'].dataType.simpleString()}>, held_out array<boolean>, "
         "sizes array<long>, tokens binary, words binary, counts binary"
@@ -104,13 +108,10 @@ def chunked(docs: DataFrame, held_out: str) -> DataFrame:
             nonlocal number
             flat = np.concatenate(tokens)
             keys = np.fromiter(map(xxhash.xxh64_intdigest, index), np.uint64, len(index))
-            order = np.argsort(keys)
-            place = np.empty(len(order), np.uint32)
-            place[order] = np.arange(len(order))
             learned = np.repeat(~np.array(held), sizes)
             counts = np.bincount(flat[learned], minlength=len(index)).astype(np.uint32)
             counts[0] = len(held) - sum(held)
-            row = [[number], [docs], [held], [sizes], [packed(place[flat])], [packed(keys[order])], [packed(counts[order])]]
+            row = [[number], [docs], [held], [sizes], [packed(flat)], [packed(keys)], [packed(counts)]]
             types = [pa.int64(), pa.list_(kind), pa.list_(pa.bool_()), pa.list_(pa.int64()), *[pa.binary()] * 3]
             number += 1
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(row, types)], schema.fieldNames())
@@ -153,8 +154,10 @@ def word_table(chunks: DataFrame, parts: int) -> DataFrame:
 
     def ask(batches):
         for batch in batches:
-            for chunk, words, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                keys, counts = unpacked(words, np.uint64), unpacked(counts, np.uint32)
+            for row in one_by_one(batch):
+                chunk, keys = row["chunk"], unpacked(row["words"], np.uint64)
+                order = np.argsort(keys)
+                keys, counts = keys[order], unpacked(row["counts"], np.uint32)[order]
                 borders = np.searchsorted(_parts(keys, parts), np.arange(parts + 1))
                 cut = [(p, x, y) for p, (x, y) in enumerate(zip(borders, borders[1:])) if x < y]
                 yield _rows(
@@ -190,38 +193,54 @@ def word_table(chunks: DataFrame, parts: int) -> DataFrame:
     return asked.groupBy("part").applyInArrow(answer, "chunk long, part long, counts binary, numbers binary, sums array<long>")
 
 
+def one_by_one(batch: pa.RecordBatch):
+    """A batch's rows as dictionaries, only one of them copied at a time."""
+    for at in range(batch.num_rows):
+        yield batch.slice(at, 1).to_pylist()[0]
+
+
 class ChunkPairs:
     """A chunk's distinct word pairs in the order of the pair table's parts."""
 
     def __init__(self, row: dict, parts: int, spread: dict[int, int]):
         answers = sorted(row["answers"], key=lambda a: a["part"])
-        words, counts = unpacked(row["words"], np.uint64), np.concatenate([unpacked(a["counts"], np.int64) for a in answers])
-        numbers = np.concatenate([unpacked(a["numbers"], np.int64) for a in answers])
+        order = np.argsort(unpacked(row["words"], np.uint64))
+        counts, numbers = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+        counts[order] = np.concatenate([unpacked(a["counts"], np.int64) for a in answers])
+        numbers[order] = np.concatenate([unpacked(a["numbers"], np.int64) for a in answers])
         tokens, sizes = unpacked(row["tokens"], np.uint32).astype(np.int64), np.array(row["sizes"])
         self.first = np.cumsum(sizes) - sizes
         before = np.roll(tokens, 1)
-        before[self.first] = np.searchsorted(words, BEGIN_KEY)
+        before[self.first] = 0
         self.counts, held = counts[tokens], np.repeat(np.array(row["held_out"]), sizes)
-        # Unknown words are one type, and an unknown predecessor tells nothing.
+        # An unknown predecessor tells nothing, and unknown words are one type.
         self.asks = counts[before] > 0
-        pair = np.column_stack([numbers[before], numbers[tokens], counts[before], counts[tokens]])[self.asks]
-        order = np.lexsort((pair[:, 1], pair[:, 0]))
-        pair = pair[order]
-        new = np.ones(len(pair), bool)
-        new[1:] = (pair[1:, :2] != pair[:-1, :2]).any(1)
-        group = np.cumsum(new) - 1
-        self.pairs = pair[new]
-        learned = np.bincount(group, ~held[self.asks][order], len(self.pairs)).astype(np.int64)
-        part = (self.pairs[:, 0] * 0x9E3779B1 >> 7) % parts
-        for number, width in spread.items():
-            of = slice(*np.searchsorted(self.pairs[:, 0], [number, number + 1]))
-            part[of] = (part[of] + (self.pairs[of, 1] * 0x85EBCA6B >> 7) % width) % parts
-        by_part = np.argsort(part, kind="stable")
-        self.pairs, self.learned, self.part = self.pairs[by_part], learned[by_part], part[by_part]
-        place = np.empty(len(by_part), np.int64)
-        place[by_part] = np.arange(len(by_part))
-        self.place = np.empty(len(order), np.int64)
-        self.place[order] = place[group]
+        word = np.where(self.counts > 0, tokens, len(order))
+        pairs, place = np.unique((before << 32 | word)[self.asks], return_inverse=True)
+        learned = np.bincount(place, ~held[self.asks], len(pairs)).astype(np.int64)
+        before, word = pairs >> 32, pairs & 0xFFFFFFFF
+        numbers, counts = np.append(numbers, 0), np.append(counts, 0)
+        part = (numbers[before] * 0x9E3779B1 >> 7) % parts
+        width = aligned(spread, numbers[before], 1)
+        part = (part + (numbers[word] * 0x85EBCA6B >> 7) % width) % parts
+        by_part = np.argsort(part.astype(np.uint16) if parts < 1 << 16 else part, kind="stable")
+        before, word, self.learned, self.part = before[by_part], word[by_part], learned[by_part], part[by_part]
+        self.before, self.word = numbers[before], numbers[word]
+        self.before_counts, self.word_counts = counts[before], counts[word]
+        moved = np.empty(len(by_part), np.int64)
+        moved[by_part] = np.arange(len(by_part))
+        self.place = moved[place]
+
+
+def aligned(values: dict, numbers: np.ndarray, default) -> np.ndarray:
+    """``values[n]`` for every n in ``numbers``, or ``default``."""
+    result = np.full(len(numbers), default)
+    if values:
+        keys = np.array(sorted(values))
+        place = np.minimum(np.searchsorted(keys, numbers), len(keys) - 1)
+        found = keys[place] == numbers
+        result[found] = np.array([values[k] for k in keys.tolist()])[place[found]]
+    return result
 
 
 def pair_table(chunks: DataFrame, parts: int, spread: dict[int, int], unigrams: Unigrams) -> DataFrame:
@@ -230,25 +249,25 @@ def pair_table(chunks: DataFrame, parts: int, spread: dict[int, int], unigrams:
     For predecessors in ``spread`` unseen pairs are NaN, and rows with a null
     chunk hold the sums that their backoff weights need.
     """
-    names = ["part", "chunk", "before", "word", "before_count", "word_count", "learned"]
+    names = ["part", "chunk", "pairs", "before", "word", "before_count", "word_count", "learned"]
 
     def ask(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in one_by_one(batch):
                 own = ChunkPairs(row, parts, spread)
                 borders = np.searchsorted(own.part, np.arange(parts + 1))
-                cut = [(p, slice(x, y)) for p, (x, y) in enumerate(zip(borders, borders[1:])) if x < y]
-                columns = [own.pairs[:, 0], own.pairs[:, 1], own.pairs[:, 2], own.pairs[:, 3], own.learned]
+                cut = [(p, slice(int(x), int(y))) for p, (x, y) in enumerate(zip(borders, borders[1:])) if x < y]
+                columns = [own.before, own.word, own.before_counts, own.word_counts, own.learned]
                 yield _rows(
-                    [[p for p, _ in cut], [row["chunk"]] * len(cut), *([packed(c[of].copy()) for _, of in cut] for c in columns)],
-                    [pa.int64(), pa.int64(), *[pa.binary()] * 5], names,
+                    [[p for p, _ in cut], [row["chunk"]] * len(cut), [of.stop - of.start for _, of in cut], *([packed(c[of]) for _, of in cut] for c in columns)],
+                    [*[pa.int64()] * 3, *[pa.binary()] * 5], names,
                 )
 
     def answer(table: pa.Table) -> pa.Table:
         before, word, before_count, word_count, learned = (
-            np.concatenate([unpacked(x, np.int64) for x in table[name].to_pylist()]) for name in names[2:]
+            np.concatenate([unpacked(x, np.int64) for x in table[name].to_pylist()]) for name in names[3:]
         )
-        sizes = [len(x) // 8 for x in table["word"].to_pylist()]
+        sizes = table["pairs"].to_pylist()
         order = np.lexsort((word, before))
         b, w = before[order], word[order]
         new = np.ones(len(b), bool)
@@ -272,12 +291,12 @@ def pair_table(chunks: DataFrame, parts: int, spread: dict[int, int], unigrams:
         sums = np.column_stack([b[starts], total[starts], seen, seen_own])[wide].ravel().tolist()
         part = table["part"][0].as_py()
         rows = [[*table["chunk"].to_pylist(), None], [part] * (len(sizes) + 1),
-                [*(packed(result[x:y].copy()) for x, y in zip(borders, borders[1:])), None], [None] * len(sizes) + [sums]]
+                [*(packed(result[x:y]) for x, y in zip(borders, borders[1:])), None], [None] * len(sizes) + [sums]]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.float64())]
         return pa.Table.from_batches([_rows(rows, types, ["chunk", "part", "logs", "sums"])])
 
-    binaries = ", ".join(f"{name} binary" for name in names[2:])
-    asked = chunks.mapInArrow(ask, f"part long, chunk long, {binaries}")
+    binaries = ", ".join(f"{name} binary" for name in names[3:])
+    asked = chunks.mapInArrow(ask, f"part long, chunk long, pairs long, {binaries}")
     return asked.groupBy("part").applyInArrow(answer, "chunk long, part long, logs binary, sums array<double>")
 
 
@@ -291,6 +310,14 @@ def backoff(seen: np.ndarray, seen_own: np.ndarray, total: np.ndarray) -> tuple[
     return np.where(seen > 0, (1 - room) / np.maximum(seen, 1e-300), 1.0), np.where(seen > 0, room, 1.0) / np.maximum(1 - seen_own, 1e-12)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` stored by ``key`` in the shared folder, so that joins on it leave it in place."""
+    name = f"by_{key}_{uuid.uuid4().hex}"
+    path = scratch_path(df.sparkSession, name)
+    df.write.bucketBy(min(max(buckets, 1), 50_000), key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     """Score every row's whole text by a model of the rows where ``held_out`` is false.
 
@@ -300,7 +327,7 @@ def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     counted each; a null ``held_out`` is false; other columns are ignored; an
     empty table gives no rows, and without training rows every token is unknown.
     """
-    chunks = saved(chunked(docs, held_out), "token-chunks")
+    chunks = bucketed(chunked(docs, held_out), "chunk", docs.rdd.getNumPartitions())
     everything = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = 1 + everything // PART_ENTRIES
     words = saved(word_table(chunks, parts), "word-counts")
@@ -323,7 +350,8 @@ def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
         for number, total, seen, seen_own in zip(*[iter(row.sums)] * 4):
             wide[int(number)] = wide.get(int(number), np.zeros(3)) + [0, seen, seen_own]
             wide[int(number)][0] = total
-    weights = {n: [float(x[0]) for x in backoff(*(np.array([v]) for v in (s[1], s[2], s[0])))] for n, s in wide.items()}
+    weights = {n: backoff(seen, seen_own, total) for n, (total, seen, seen_own) in wide.items()}
+    scales, backs = ({n: math.log(w[i]) for n, w in weights.items()} for i in (0, 1))
     logs = pairs.where("chunk IS NOT NULL").groupBy("chunk").agg(F.collect_list(F.struct("part", "logs")).alias("logs"))
     schema = T.StructType.fromDDL(
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
@@ -333,15 +361,14 @@ def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     def score(batches):
         for batch in batches:
             kind = batch.schema.field("docs").type.value_type
-            for row in batch.to_pylist():
+            for row in one_by_one(batch):
                 own = ChunkPairs(row, parts, spread)
                 found = sorted(row["logs"] or [], key=lambda a: a["part"])
                 values = np.concatenate([np.zeros(0), *(unpacked(a["logs"], np.float32) for a in found)])
-                shares = np.log(unigrams.share(own.pairs[:, 3]))
-                for number, (scale, back) in weights.items():
-                    of = own.pairs[:, 0] == number
-                    unseen = np.isnan(values[of])
-                    values[of] = np.where(unseen, np.log(back) + shares[of], values[of] + np.log(scale))
+                unseen = np.isnan(values)
+                values += aligned(scales, own.before, 0.0)
+                rest = aligned(backs, own.before[unseen], 0.0)
+                values[unseen] = rest + np.log(unigrams.share(own.word_counts[unseen]))
                 log = np.log(unigrams.share(own.counts))
                 log[own.asks] = values[own.place]
                 base = np.log10((own.counts + 1) / (tokens + types + 1))
