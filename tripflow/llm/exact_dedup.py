@@ -67,8 +67,8 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_column: str = "doc_
     Columns: ``doc_id``, ``keep_id``, ``group_size`` (rows of this batch with an
     equal text), ``kept`` and ``text_sha256``.  Rows that repeat an id and a text
     are one document: they give one row and count one by one in ``group_size``.
-    Null and empty texts are equal.  A document without an id stays only if no
-    equal text has one.  Empty tables give no rows; other columns are ignored.
+    Null and empty texts are equal.  Of equally long originals, one without an id
+    stays only if the others have none either.  Empty tables give no rows; other columns are ignored.
     """
     signed = saved(signatures(docs, id_column, text_column), "signatures")
     index.add(signed)

@@ -327,7 +327,9 @@ def katz_scores(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     counted each; a null ``held_out`` is false; other columns are ignored; an
     empty table gives no rows, and without training rows every token is unknown.
     """
-    chunks = bucketed(chunked(docs, held_out), "chunk", docs.rdd.getNumPartitions())
+    # With fewer buckets than shuffle partitions, a join would deal the buckets out again.
+    buckets = max(docs.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    chunks = bucketed(chunked(docs, held_out), "chunk", buckets)
     everything = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = 1 + everything // PART_ENTRIES
     words = saved(word_table(chunks, parts), "word-counts")
