@@ -22,9 +22,16 @@ def empty_to_null(c) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+FULL_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
 def try_number(c) -> Column:
-    """Text to double, NULL when the text is not a number."""
-    return _col(c).try_cast("double")
+    """Text to double, NULL when the text is not a decimal number.
+
+    Casting alone would also take texts such as ``5d``, ``NaN`` and ``Infinity``.
+    """
+    return F.when(_col(c).cast("string").rlike(DECIMAL_NUMBER), _col(c).try_cast("double"))
 
 
 def try_integer(c) -> Column:
@@ -36,8 +43,8 @@ def try_integer(c) -> Column:
 
 
 def try_datetime(c) -> Column:
-    """Wall-clock text to a zone-less timestamp, NULL when not a valid time."""
-    return _col(c).try_cast("timestamp_ntz")
+    """Wall-clock text to a zone-less timestamp, NULL when not a valid time with a full date."""
+    return F.when(_col(c).cast("string").rlike(FULL_DATE), _col(c).try_cast("timestamp_ntz"))
 
 
 def strip_minus(c) -> Column:
@@ -101,15 +108,18 @@ def vendor_name(c) -> Column:
 
 
 def money_sum(c, scale: int = 6) -> Column:
-    """Exact sum of a money column, returned as double.
+    """Sum of a money column, returned as double.
 
     Summing decimals makes the total independent of partitioning and row
-    order, which a floating-point sum is not.  ``scale`` fixes how many
-    decimals of each value take part.
+    order, which a floating-point sum is not.  What a value has beyond
+    ``scale`` decimals or the largest decimal is summed beside them, so
+    nothing is cut off.
     """
-    return F.sum(_col(c).cast(f"decimal(24,{scale})")).cast("double")
+    exact = exact_decimal(c, scale)
+    rest = _col(c) - F.coalesce(exact.cast("double"), F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def exact_decimal(c, scale: int = 6) -> Column:
     """A money value as a decimal, for exact sums of weighted amounts."""
-    return _col(c).cast(f"decimal(24,{scale})")
+    return _col(c).try_cast(f"decimal(38,{scale})")

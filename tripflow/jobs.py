@@ -413,10 +413,9 @@ def partition_cleaned_by_month(spark, source_dir, path=None):
 
 
 def incremental_clean_by_stamp(spark, source_dir, base=None):
-    """Clean batches newer than the stored mark; a second run adds nothing."""
+    """Clean batches newer than the stored mark."""
     base = base or scratch_path(spark, "incremental-clean")
     raw = tables.trip_records(spark, source_dir)
-    INC.clean_new_batches(spark, raw, base)
     return INC.clean_new_batches(spark, raw, base)
 
 
@@ -424,16 +423,14 @@ def upsert_dim_vendor(spark, source_dir, base=None):
     """Vendor dimension grown by inserting ids first seen in new batches."""
     base = base or scratch_path(spark, "vendor-upsert")
     raw = tables.trip_records(spark, source_dir)
-    INC.upsert_vendors(spark, raw, base)
     return INC.upsert_vendors(spark, raw, base)
 
 
 def upsert_zone_revenue(spark, source_dir, base=None):
-    """Pickup-zone revenue mart merged batch by batch; re-applying changes nothing."""
+    """Pickup-zone revenue mart merged batch by batch."""
     base = base or scratch_path(spark, "zone-revenue-upsert")
     raw = tables.trip_records(spark, source_dir)
     locations = location_rows(spark, source_dir)
-    INC.upsert_zone_revenue(spark, raw, locations, base)
     return INC.upsert_zone_revenue(spark, raw, locations, base)
 
 
@@ -441,7 +438,6 @@ def append_fact_with_continuing_ids(spark, source_dir, base=None):
     """Fact rows of new batches appended with ids continuing after issued ones."""
     base = base or scratch_path(spark, "fact-append")
     raw = tables.trip_records(spark, source_dir)
-    INC.append_fact_batches(spark, raw, base)
     return INC.append_fact_batches(spark, raw, base)
 
 
@@ -450,7 +446,6 @@ def replace_rewritten_files(spark, source_dir, base=None):
     base = base or scratch_path(spark, "rewrites")
     notices = tables.file_arrivals(spark, source_dir)
     lines = tables.landed_lines(spark, source_dir)
-    INC.replace_rewritten(spark, notices, lines, base)
     return INC.replace_rewritten(spark, notices, lines, base)
 
 

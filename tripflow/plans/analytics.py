@@ -195,7 +195,9 @@ def approx_duration_quantiles_by_zone(cleaned: DataFrame, accuracy: int = 10000)
 
 def approx_distinct_routes_per_day(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Trips and an estimate of distinct (pickup id, dropoff id) pairs per day."""
-    route = F.struct("pu_location_id", "do_location_id")
+    # Hashes skip NULLs, so the flags keep (NULL, 5) apart from (5, NULL).
+    ends = [F.col("pu_location_id"), F.col("do_location_id")]
+    route = F.struct(*ends, *(end.isNull() for end in ends))
     return cleaned.groupBy(F.to_date("pick_up_datetime").alias("pickup_date")).agg(
         _count().alias("trips"),
         F.approx_count_distinct(route, rsd).cast("long").alias("approx_routes"),

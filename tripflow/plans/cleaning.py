@@ -75,7 +75,10 @@ def _parsed_columns() -> dict:
         "vendor_id": (F.col("VendorID"), P.try_integer("VendorID")),
         "pick_up_datetime": (F.col("tpep_pickup_datetime"), P.try_datetime("tpep_pickup_datetime")),
         "dropoff_datetime": (F.col("tpep_dropoff_datetime"), P.try_datetime("tpep_dropoff_datetime")),
-        "passenger_count": (F.col("passenger_count"), P.try_number("passenger_count")),
+        "passenger_count": (
+            F.col("passenger_count"),
+            F.when(P.try_integer("passenger_count").isNotNull(), P.try_number("passenger_count")),
+        ),
         "trip_distance_miles": (F.col("trip_distance"), P.try_number("trip_distance")),
         "pu_location_id": (F.col("PULocationID"), P.try_integer("PULocationID")),
         "do_location_id": (F.col("DOLocationID"), P.try_integer("DOLocationID")),

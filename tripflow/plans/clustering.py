@@ -63,12 +63,11 @@ def _centres(assigned: DataFrame, k: int) -> list:
     return [by_cluster.get(i) for i in range(k)]
 
 
-def demand_clusters(cleaned: DataFrame, k: int = 8, min_trips: int = 30, seed: int = 11,
-                    max_iter: int = 500) -> DataFrame:
+def demand_clusters(cleaned: DataFrame, k: int = 8, min_trips: int = 30, seed: int = 11) -> DataFrame:
     """``(pu_location_id, cluster)`` with cluster in 0..k-1, a k-means fixed point."""
     profiles = materialize(hourly_profiles(cleaned, min_trips))
     n = profiles.count()
-    if n == 0:
+    if n < 2:
         return profiles.select("pu_location_id", F.lit(0).cast("long").alias("cluster"))
     k_eff = min(k, n)
     model = KMeans(k=k_eff, seed=seed, maxIter=50, featuresCol="features").fit(
@@ -76,37 +75,37 @@ def demand_clusters(cleaned: DataFrame, k: int = 8, min_trips: int = 30, seed: i
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = materialize(profiles.withColumn("cluster", _nearest(F.col("profile"), centres)))
-    for _ in range(max_iter):
+    # Every step lowers the summed distances, so no assignment comes back.
+    while True:
         centres = _centres(assigned, len(centres))
-        had_empty = any(c is None for c in centres)
-        centres = _fill_empty(assigned, centres)
+        centres, refilled = _fill_empty(assigned, centres)
         step = materialize(profiles.withColumn("cluster", _nearest(F.col("profile"), centres)))
         moved = step.join(assigned.withColumnRenamed("cluster", "_old"), "pu_location_id").filter(
             F.col("cluster") != F.col("_old")
         ).count()
         assigned = step
-        if moved == 0 and not had_empty:
+        if moved == 0 and not refilled:
             break
     return assigned.select("pu_location_id", F.col("cluster").cast("long").alias("cluster"))
 
 
-def _fill_empty(assigned: DataFrame, centres: list) -> list:
-    """Give each empty cluster a profile far from its current centre.
+def _fill_empty(assigned: DataFrame, centres: list) -> tuple[list, bool]:
+    """Give each empty cluster a profile far from its current centre, if one lies apart from it.
 
     At most one profile per empty cluster is brought to the driver.
     """
     empty = [i for i, c in enumerate(centres) if c is None]
     if not empty:
-        return centres
+        return centres, False
     safe = [c if c is not None else [0.0] * HOURS for c in centres]
     table = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in safe])
     own = F.element_at(table, F.col("cluster") + 1)
     dist = F.aggregate(
         F.zip_with(F.col("profile"), own, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     )
-    far = assigned.withColumn("_d", dist).orderBy(F.desc("_d")).limit(len(empty)).collect()
+    far = assigned.withColumn("_d", dist).filter(F.col("_d") > 1e-12).orderBy(F.desc("_d")).limit(len(empty)).collect()
     spare = [list(r["profile"]) for r in far]
     filled = list(centres)
     for i in empty:
         filled[i] = spare.pop(0) if spare else safe[i]
-    return filled
+    return filled, bool(far)

@@ -12,6 +12,7 @@ totals the flowing rank stays small.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.operators.components import connected_components
 from tripflow.session import materialize
 
 
@@ -28,7 +29,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(cleaned: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 400, steps_per_check: int = 10) -> DataFrame:
+             steps_per_check: int = 10) -> DataFrame:
     """``(location_id, rank)``: the PageRank vector of the trip-flow graph.
 
     Dangling nodes (no outgoing trips) spread their rank evenly over all
@@ -47,7 +48,8 @@ def pagerank(cleaned: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = materialize(nodes.select("id", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     everything = Window.partitionBy()
-    for i in range(0, max_iter, steps_per_check):
+    # Each step shrinks the change by the damping factor, so this ends.
+    while True:
         prev = ranks
         for _ in range(steps_per_check):
             # Rank flowing along edges; whatever does not flow (the rank of
@@ -70,38 +72,18 @@ def pagerank(cleaned: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     return ranks.select(F.col("id").cast("long").alias("location_id"), "rank")
 
 
-def heavy_flow_components(cleaned: DataFrame, min_trips: int = 50, max_iter: int = 1000) -> DataFrame:
+def heavy_flow_components(cleaned: DataFrame, min_trips: int = 50) -> DataFrame:
     """``(location_id, component)``: smallest id of each node's component.
 
     Two different ids are linked when trips between them, both directions
-    together, number at least ``min_trips``.  Labels are propagated as the
-    minimum over neighbours until no label changes.
+    together, number at least ``min_trips``.
     """
     edges = flow_edges(cleaned)
-    nodes = materialize(graph_nodes(edges))
-    pair = edges.filter(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w"
-    )
-    links = pair.groupBy("a", "b").agg(F.sum("w").alias("w")).filter(F.col("w") >= min_trips)
-    both_ways = materialize(
-        links.select(F.col("a").alias("id"), F.col("b").alias("nb")).union(
-            links.select(F.col("b").alias("id"), F.col("a").alias("nb"))
-        )
+    links = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.sum("w").alias("w")
+    ).filter(F.col("w") >= min_trips)
+    components = connected_components(links.select("a", "b"))
+    return graph_nodes(edges).join(components, F.col("id") == F.col("node"), "left").select(
+        F.col("id").cast("long").alias("location_id"),
+        F.coalesce("component", "id").cast("long").alias("component"),
     )
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iter):
-        offered = both_ways.join(labels.withColumnRenamed("id", "nb"), "nb").groupBy("id").agg(
-            F.min("label").alias("_offer")
-        )
-        updated = materialize(
-            labels.join(offered, "id", "left").select(
-                "id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-            )
-        )
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")
-        ).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select(F.col("id").cast("long").alias("location_id"), F.col("label").cast("long").alias("component"))

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import parsing as P
-from tripflow.operators.joins import bounded_broadcast
 from tripflow.schemas import RAW_TRIP_COLUMNS, SIGN_STRIPPED_MONEY
 
 VERSION = ["file_key", "etag"]
@@ -38,18 +37,14 @@ def fields_as_columns(line: Column, names) -> list:
     return [P.empty_to_null(F.get(parts, i)).alias(name) for i, name in enumerate(names)]
 
 
-def lines_of_versions(lines: DataFrame, versions: DataFrame, max_keys: int = 10000) -> DataFrame:
+def lines_of_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The landed lines of the given ``(file_key, etag)`` versions.
 
-    When the versions name at most ``max_keys`` file keys (a micro-batch or a
-    run announces few), the keys are also pushed to the scan as an IN filter,
-    so Parquet statistics or a key-partitioned landing table skip every other
-    file's lines instead of reading them all for the join.
+    The smallest and largest file key are also pushed to the scan, so Parquet
+    statistics or a key-partitioned landing table skip other periods' files.
     """
-    keys = versions.select("file_key").distinct().limit(max_keys + 1).collect()
-    if len(keys) <= max_keys:
-        lines = lines.filter(F.col("file_key").isin([k[0] for k in keys]))
-    return lines.join(bounded_broadcast(versions), on=VERSION)
+    first, last = versions.agg(F.min("file_key"), F.max("file_key")).first()
+    return lines.filter(F.col("file_key").between(F.lit(first), F.lit(last))).join(versions, on=VERSION)
 
 
 def load_trip_lines(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ table from itself goes through a sibling table and a rename, since Spark will
 not overwrite a table that the same query reads.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,8 +23,20 @@ def ensure_database(spark: SparkSession, database: str, location: str = None) ->
 
 
 def replace_table(df: DataFrame, table: str) -> None:
-    """Full refresh: the table holds exactly ``df``'s rows afterwards."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    """Full refresh: the table holds exactly ``df``'s rows afterwards.
+
+    The rows go to a sibling table first, so a write that fails leaves the old
+    table as it was.
+    """
+    sibling = _sibling(table)
+    df.write.format("parquet").saveAsTable(sibling)
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+    df.sparkSession.sql(f"ALTER TABLE {sibling} RENAME TO {table}")
+
+
+def _sibling(table: str) -> str:
+    suffix = f"__{uuid.uuid4().hex[:8]}"
+    return table.rstrip("`") + suffix + "`" if table.endswith("`") else table + suffix
 
 
 def create_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
@@ -42,14 +56,9 @@ def append_rows(df: DataFrame, table: str, by_name: bool = True) -> None:
 def rewrite_table(spark: SparkSession, table: str, transform) -> None:
     """Replace ``table`` by ``transform(table)``, which may change its schema.
 
-    The new rows go to a sibling table first; the old table is then dropped and
-    the sibling renamed, so the read of the old rows finishes before any drop.
+    The old rows are read completely before the old table is dropped.
     """
-    sibling = table.rstrip("`") + "__rewrite`" if table.endswith("`") else table + "__rewrite"
-    spark.sql(f"DROP TABLE IF EXISTS {sibling}")
-    transform(spark.table(table)).write.format("parquet").saveAsTable(sibling)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {sibling} RENAME TO {table}")
+    replace_table(transform(spark.table(table)), table)
 
 
 def create_like(spark: SparkSession, table: str, source: str) -> None:
