@@ -17,6 +17,7 @@ from tripflow.plans import clustering as CL
 from tripflow.plans import dimensions as D
 from tripflow.plans import files as FI
 from tripflow.plans import graph as GR
+from tripflow.plans import operations as OP
 from tripflow.plans import incremental as INC
 from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
@@ -309,6 +310,21 @@ def cumulative_daily_revenue(spark, source_dir):
     return AN.cumulative_daily_revenue(cleaned_trips(spark, source_dir))
 
 
+def load_reconciliation(spark, source_dir):
+    """Lines of each landed file version followed through loading, cleaning and the fact table."""
+    return OP.load_reconciliation(tables.landed_lines(spark, source_dir))
+
+
+def monthly_settlement_by_vendor(spark, source_dir):
+    """Fares, taxes, tolls, surcharges and tips per month and vendor, refunds subtracted."""
+    return OP.monthly_settlement(tables.trip_records(spark, source_dir))
+
+
+def fleet_in_use_by_hour(spark, source_dir):
+    """The most taxis under way at once in each hour, for sizing the fleet."""
+    return OP.fleet_in_use(cleaned_trips(spark, source_dir))
+
+
 def hourly_demand_by_zone(spark, source_dir):
     """Trips, revenue and passengers per pickup id and clock hour."""
     return AN.hourly_demand_by_zone(cleaned_trips(spark, source_dir))
