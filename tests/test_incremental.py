@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, duck, rows_of
@@ -89,6 +90,39 @@ def test_rewritten_files_in_steps(spark, small_dir, scratch):
     assert_same_rows(rows_of(got), duck(small_dir).sql(INC.REPLACE_REWRITTEN_FILES_SQL).fetchall())
 
 
+def test_new_version_without_lines_and_a_run_that_stops(spark, scratch, monkeypatch):
+    """Made-up versions: a key's second one holds a header only, its third one is the first again."""
+    data = ",".join(["1"] * 19)
+    lines = spark.createDataFrame(
+        [("k", "a", 1, "header"), ("k", "a", 2, data), ("k", "b", 1, "header"), ("j", "c", 1, "header"), ("j", "c", 2, data)],
+        "file_key string, etag string, line_no long, line string",
+    )
+
+    def announced(*etags):
+        rows = [(i, "j" if e == "c" else "k", e, f"2019-01-0{i + 1} 00:00:00") for i, e in enumerate(etags)]
+        frame = spark.createDataFrame(rows, "arrival_id long, file_key string, etag string, arrived_at string")
+        return frame.withColumn("arrived_at", F.col("arrived_at").cast("timestamp_ntz"))
+
+    def keys(df):
+        return sorted(r.file_key for r in df.collect())
+
+    assert keys(INC.replace_rewritten(spark, announced("a", "c"), lines, scratch)) == ["j", "k"]
+    write = INC.write_batch_partition
+
+    def stop_before_ledger(df, path, run):
+        if path.endswith("current"):
+            raise RuntimeError("stopped")
+        write(df, path, run)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(INC, "write_batch_partition", stop_before_ledger)
+        with pytest.raises(RuntimeError, match="stopped"):
+            INC.replace_rewritten(spark, announced("a", "c", "b"), lines, scratch)
+    assert keys(INC.current_rows(spark, scratch)) == ["j", "k"]
+    assert keys(INC.replace_rewritten(spark, announced("a", "c", "b"), lines, scratch)) == ["j"]
+    assert keys(INC.replace_rewritten(spark, announced("a", "c", "b", "a"), lines, scratch)) == ["j", "k"]
+
+
 def test_month_partitions_replace_only_batch_months(spark, small_dir, scratch):
     from tripflow.jobs import cleaned_trips
 

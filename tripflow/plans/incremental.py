@@ -11,7 +11,6 @@ single value each) reaches the driver.
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,6 @@ from tripflow.operators.joins import bounded_broadcast
 from tripflow.operators.keys import with_dense_id
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL, clean_trips
 from tripflow.plans.dimensions import DIM_LOCATIONS_SQL
-from tripflow.plans.files import file_month
 from tripflow.plans.marts import pickup_matches
 from tripflow.schemas import CLEANED_COLUMNS, RAW_TRIP_COLUMNS
 from tripflow.session import materialize
@@ -184,23 +182,19 @@ def append_fact_batches(spark: SparkSession, raw: DataFrame, base: str) -> DataF
 # ---- raw table kept in step with rewritten landed files ------------------------------------
 
 RAW_BY_KEY_DDL = "file_key string, etag string, line_no long, " + ", ".join(
-    f"`{c}` string" for c in RAW_TRIP_COLUMNS
-) + ", file_month string"
-CURRENT_DDL = "file_key string, etag string, file_month string"
-CURRENT_COLUMNS = ["file_key", "etag", "file_month"]
-
-
-def _month_bucket(key: F.Column) -> F.Column:
-    return F.coalesce(file_month(key), F.lit("other"))
+    f"{c} string" for c in RAW_TRIP_COLUMNS
+)
+CURRENT_DDL = "file_key string, etag string, loaded_in long"
 
 
 def replace_rewritten(spark: SparkSession, notices: DataFrame, lines: DataFrame, base: str) -> DataFrame:
     """Make each key's raw rows those of the version its last notice names.
 
-    The raw table is partitioned by the file's month.  Keys whose announced
-    version differs from the loaded one are replaced by rewriting only the
-    months that hold them, in one dynamic partition overwrite per run, so a
-    month never shows a key half-replaced.  Returns the raw table.
+    A run appends the lines of changed versions as its own partition and then
+    records, in one ledger write, which version and run stand for each key.
+    Only that write changes what readers see, so a run that stops halfway
+    leaves the previous table, and a new version without lines removes the old
+    rows.  Superseded rows stay on disk, unread.  Returns the raw table.
     """
     table, ledger = os.path.join(base, "raw"), os.path.join(base, "current")
     run = next_batch_number(spark, ledger)
@@ -208,38 +202,20 @@ def replace_rewritten(spark: SparkSession, notices: DataFrame, lines: DataFrame,
     target = notices.groupBy("file_key").agg(F.max_by("etag", order).alias("etag"))
     current = latest_batch(read_batches(spark, ledger, CURRENT_DDL, before=run)).drop(BATCH)
     changed = materialize(
-        target.join(current.select(*VERSION), VERSION, "left_anti").withColumn(
-            "file_month", _month_bucket(F.col("file_key"))
-        )
+        target.join(current.select(*VERSION), VERSION, "left_anti").withColumn("loaded_in", F.lit(run).cast("long"))
     )
     new_rows = load_trip_lines(lines_of_versions(lines, changed.select(*VERSION)))
-    new_rows = new_rows.withColumn("file_month", _month_bucket(F.col("file_key")))
-    existing = _read_raw(spark, table)
-    months = bounded_broadcast(changed.select("file_month").distinct())
-    keys = bounded_broadcast(changed.select("file_key"))
-    kept = existing.join(months, "file_month").join(keys, "file_key", "left_anti")
-    content = materialize(kept.unionByName(new_rows.select(*kept.columns)))
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_month")
-        .parquet(table)
-    )
-    now = current.join(changed.select("file_key"), "file_key", "left_anti").unionByName(
-        changed.select(*CURRENT_COLUMNS)
-    )
+    write_batch_partition(new_rows, table, run)
+    now = current.join(changed.select("file_key"), "file_key", "left_anti").unionByName(changed)
     write_batch_partition(materialize(now), ledger, run)
-    return _read_raw(spark, table).drop("file_month")
-
+    return current_rows(spark, base)
 
 
-def _read_raw(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        return spark.read.schema(RAW_BY_KEY_DDL).parquet(table).select(
-            *LINE_KEY, *RAW_TRIP_COLUMNS, "file_month"
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_BY_KEY_DDL)
+def current_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The raw rows of every key's current version."""
+    current = latest_batch(read_batches(spark, os.path.join(base, "current"), CURRENT_DDL)).drop(BATCH)
+    rows = read_batches(spark, os.path.join(base, "raw"), RAW_BY_KEY_DDL).withColumnRenamed(BATCH, "loaded_in")
+    return rows.join(current, [*VERSION, "loaded_in"], "left_semi").select(*LINE_KEY, *RAW_TRIP_COLUMNS)
 
 
 # ---- cleaned trips partitioned by pickup month -------------------------------------------
