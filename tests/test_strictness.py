@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow import jobs
 from tripflow.functions import parsing as P
 from tripflow.operators.components import connected_components
 from tripflow.plans.analytics import approx_distinct_routes_per_day
@@ -65,3 +66,11 @@ def test_profile_of_an_empty_table(spark):
     empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in RAW_TRIP_COLUMNS))
     rows = raw_column_profile(empty).collect()
     assert len(rows) == len(RAW_TRIP_COLUMNS) and all(r.null_count == 0 and r.min_length is None for r in rows)
+
+
+def test_layer_jobs_publish_their_table(spark, small_dir, scratch):
+    ensure_database(spark, "layer_test", scratch)
+    returned = jobs.build_dim_locations(spark, small_dir, database="layer_test")
+    assert returned.count() == spark.table("layer_test.dim_locations").count() > 0
+    again = jobs.build_dim_locations(spark, small_dir, database="layer_test")
+    assert again.count() == spark.table("layer_test.dim_locations").count()

@@ -7,6 +7,9 @@ lookup file).  Every job returns a DataFrame; jobs that publish or land data
 write it first and return what they wrote.
 """
 
+import functools
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from tripflow.sources import csv_files as CSV
 from tripflow.sources import landed as L
 from tripflow.sources import tables
 from tripflow.sources.lookup import load_lookup_lines
+from tripflow.sources.tablestore import ensure_database, qualified, replace_table
 from tripflow.streaming import aggregates as SA
 from tripflow.streaming import arrivals as SR
 
@@ -44,6 +48,26 @@ def location_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_locations(tables.zone_lookup(spark, source_dir))
 
 
+def publishes(table: str):
+    """A job that replaces ``table`` in ``database`` in full and returns it read back.
+
+    Without a ``database`` the table goes to a new one in the shared folder, so
+    that runs over different sources do not replace each other's tables.
+    """
+
+    def wrap(build):
+        @functools.wraps(build)
+        def job(spark, source_dir, database=None):
+            name = database or f"published_{uuid.uuid4().hex[:12]}"
+            ensure_database(spark, name, None if database else scratch_path(spark, "published"))
+            replace_table(build(spark, source_dir), qualified(name, table))
+            return spark.table(qualified(name, table))
+
+        return job
+
+    return wrap
+
+
 # ---- loading ----------------------------------------------------------------
 
 def load_trip_files(spark, source_dir):
@@ -68,6 +92,7 @@ def quarantine_bad_lines(spark, source_dir):
 
 # ---- cleaning and the star schema ------------------------------------------
 
+@publishes("taxi_trips_cleaned")
 def clean_trips(spark, source_dir):
     """Typed, repaired trips from the raw trip table."""
     return cleaned_trips(spark, source_dir)
@@ -78,37 +103,44 @@ def cleaning_audit(spark, source_dir):
     return _cleaning_audit(tables.trip_records(spark, source_dir))
 
 
+@publishes("dim_vendor")
 def build_dim_vendor(spark, source_dir):
     """Each vendor id seen among cleaned trips with its name; fails on a NULL id."""
     return D.dim_vendor(cleaned_trips(spark, source_dir))
 
 
+@publishes("dim_trip_time")
 def build_dim_trip_time(spark, source_dir):
     """One time row per cleaned trip: day, month and hour of both ends, duration and an id."""
     times = cleaned_trips(spark, source_dir).select("pick_up_datetime", "dropoff_datetime")
     return D.dim_trip_time(D.trips_with_time_id(times))
 
 
+@publishes("dim_trip_time")
 def build_dim_trip_time_pairs(spark, source_dir):
     """One time row per distinct (pickup, dropoff) pair of cleaned trips."""
     return D.dim_trip_time_pairs(cleaned_trips(spark, source_dir))
 
 
+@publishes("dim_locations")
 def build_dim_locations(spark, source_dir):
     """Typed zone lookup rows with their quotes removed; repeats kept."""
     return location_rows(spark, source_dir)
 
 
+@publishes("fct_taxi_trips")
 def build_fct_taxi_trips(spark, source_dir):
     """Cleaned trips joined to every time row with their two times (k trips give k*k rows)."""
     return FT.fct_taxi_trips(D.trips_with_time_id(cleaned_trips(spark, source_dir)))
 
 
+@publishes("fct_taxi_trips_final")
 def build_fct_taxi_trips_final(spark, source_dir):
     """The trip-grain fact rows with a dense trip id appended."""
     return FT.fct_taxi_trips_final(build_fct_taxi_trips(spark, source_dir))
 
 
+@publishes("fct_taxi_trips")
 def build_fct_taxi_trips_pairs(spark, source_dir):
     """One fact row per cleaned trip with its time pair's id and a trip id."""
     cleaned = cleaned_trips(spark, source_dir)
