@@ -1,4 +1,4 @@
-"""Safe publishing and results without caps, on rows made up for the tests."""
+"""Strict parsing, safe publishing and results without caps, on rows made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +8,37 @@ from tripflow.functions import parsing as P
 from tripflow.operators.components import connected_components
 from tripflow.plans.analytics import approx_distinct_routes_per_day
 from tripflow.plans.audits import raw_column_profile
+from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.clustering import demand_clusters
 from tripflow.schemas import RAW_TRIP_COLUMNS
+from tripflow.sources.landed import quarantine
 from tripflow.sources.tablestore import ensure_database, replace_table
 
 
+def test_only_decimal_numbers_and_full_dates_parse(spark):
+    texts = ["5", "-.5", "6.", "1e3", " 7 ", "5d", "7F", "NaN", "Infinity", "0x1p3", "", None]
+    frame = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in frame.select(P.try_number("t")).collect()] == [5.0, -0.5, 6.0, 1000.0, 7.0] + [None] * 7
+    times = ["2019-01-05 07:00:00", "2019-01-05", "2019-01", "2019", "2019-02-30 10:00:00", "N/A"]
+    frame = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [r[0] is not None for r in frame.select(P.try_datetime("t")).collect()] == [True, True, False, False, False, False]
+
+
+@pytest.mark.parametrize("column, text", [
+    ("passenger_count", "NaN"), ("passenger_count", "1e30"), ("fare_amount", "5d"),
+    ("total_amount", "Infinity"), ("tpep_pickup_datetime", "2019-01"), ("ingestion_time", "2019-01"),
+])
+def test_malformed_values_fail_cleaning_and_are_quarantined(spark, column, text):
+    row = {c: "1" for c in RAW_TRIP_COLUMNS}
+    row.update({c: "2019-01-05 07:00:00" for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time")})
+    row[column] = text
+    raw = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+    with pytest.raises(Exception, match="unparsable"):
+        clean_trips(raw).collect()
+    lines = spark.createDataFrame([("k", "e", 2, ",".join(row.values()))], "file_key string, etag string, line_no long, line string")
+    assert quarantine(lines).first().reason == column
+
+
 def test_sums_keep_large_and_fine_amounts(spark):
     for values, total in (([0.1] * 10, 1.0), ([1e30, 5.0], 1e30), ([1e40, 1.0], 1e40), ([1e-7, 2e-7], 3e-7)):
         frame = spark.createDataFrame([(v,) for v in values], "v double")

@@ -22,9 +22,15 @@ def empty_to_null(c) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+# A character that no decimal number holds, though the cast to double takes
+# texts with it (5d, NaN, 0x1p3).  One plain class keeps the search fast.
+NOT_DECIMAL = r"[^0-9eE+\-. ]"
+FULL_DATE = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+
+
 def try_number(c) -> Column:
-    """Text to double, NULL when the text is not a number."""
-    return _col(c).try_cast("double")
+    """Text to double, NULL when the text is not a decimal number."""
+    return F.when(~_col(c).rlike(NOT_DECIMAL), _col(c)).try_cast("double")
 
 
 def try_integer(c) -> Column:
@@ -36,8 +42,8 @@ def try_integer(c) -> Column:
 
 
 def try_datetime(c) -> Column:
-    """Wall-clock text to a zone-less timestamp, NULL when not a valid time."""
-    return _col(c).try_cast("timestamp_ntz")
+    """Wall-clock text to a zone-less timestamp, NULL when not a valid time with a full date."""
+    return F.when(_col(c).rlike(FULL_DATE), _col(c)).try_cast("timestamp_ntz")
 
 
 def strip_minus(c) -> Column:
@@ -51,12 +57,12 @@ def strip_quotes(c) -> Column:
 
 
 def strict(raw, parsed: Column, what: str) -> Column:
-    """``parsed``, but fail the job when a non-NULL ``raw`` value did not parse."""
-    raw = _col(raw)
-    return F.when(
-        raw.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparsable {what}: "), raw)),
-    ).otherwise(parsed)
+    """``parsed``, but fail the job when a non-NULL ``raw`` value did not parse.
+
+    ``parsed`` is written once, so the text is parsed once, and the message is
+    constant, which keeps the generated code small.
+    """
+    return F.coalesce(parsed, F.when(_col(raw).isNotNull(), F.raise_error(F.lit(f"unparsable {what}"))))
 
 
 def to_integer(c, what="integer") -> Column:
@@ -71,11 +77,6 @@ def to_datetime(c, what="timestamp") -> Column:
     return strict(c, try_datetime(c), what)
 
 
-def zero_to_null(c) -> Column:
-    """A zero party size means unknown."""
-    return F.nullif(_col(c), F.lit(0.0))
-
-
 def null_to_zero(c) -> Column:
     """A missing charge is no charge."""
     return F.coalesce(_col(c), F.lit(0.0))

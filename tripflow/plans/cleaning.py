@@ -69,28 +69,11 @@ def dropoff_time() -> Column:
     return P.to_datetime("tpep_dropoff_datetime", "dropoff time")
 
 
-def _parsed_columns() -> dict:
-    """Cleaned name -> (raw text, parsed value), each parse written once."""
-    cols = {
-        "vendor_id": (F.col("VendorID"), P.try_integer("VendorID")),
-        "pick_up_datetime": (F.col("tpep_pickup_datetime"), P.try_datetime("tpep_pickup_datetime")),
-        "dropoff_datetime": (F.col("tpep_dropoff_datetime"), P.try_datetime("tpep_dropoff_datetime")),
-        "passenger_count": (F.col("passenger_count"), P.try_number("passenger_count")),
-        "trip_distance_miles": (F.col("trip_distance"), P.try_number("trip_distance")),
-        "pu_location_id": (F.col("PULocationID"), P.try_integer("PULocationID")),
-        "do_location_id": (F.col("DOLocationID"), P.try_integer("DOLocationID")),
-    }
-    for raw, name in SIGNED_MONEY_RAW.items():
-        stripped = P.strip_minus(F.col(raw))
-        cols[name] = (stripped, P.try_number(stripped))
-    cols["congestion_surcharge"] = (F.col("congestion_surcharge"), P.try_number("congestion_surcharge"))
-    cols["ingestion_time"] = (F.col("ingestion_time"), P.try_datetime("ingestion_time"))
-    return cols
-
-
-def _strict(text: Column, value: Column, name: str) -> Column:
-    """``value``, raising when ``text`` is present but did not parse."""
-    return F.when(text.isNotNull() & value.isNull(), F.raise_error(F.lit(f"unparsable {name}"))).otherwise(value)
+def party_size() -> Column:
+    """Passengers as an integer; zero passengers means unknown."""
+    text = F.col("passenger_count")
+    is_zero = F.coalesce(P.try_number(text) == F.lit(0.0), F.lit(False))
+    return F.when(~is_zero, P.to_integer(text, "passenger_count"))
 
 
 def clean_trips(raw: DataFrame, keep_columns=()) -> DataFrame:
@@ -101,36 +84,27 @@ def clean_trips(raw: DataFrame, keep_columns=()) -> DataFrame:
     not on a later date, failing on a time that does not parse.  Every other
     column is parsed once in the projection and fails the job on a present
     but unparsable value, so publishing the cleaned table, which computes all
-    columns, never publishes a half-parsed row.  Each check is written once
-    per column, which keeps the generated code small.
+    columns, never publishes a half-parsed row.
     """
-    parsed = _parsed_columns()
-    (pick_text, pick), (drop_text, drop) = parsed["pick_up_datetime"], parsed["dropoff_datetime"]
-    present = pick_text.isNotNull() & drop_text.isNotNull()
-    bad_time = pick.isNull() | drop.isNull()
-    times_ok = F.coalesce(
-        F.when(bad_time, F.raise_error(F.lit("unparsable trip time"))).cast("boolean"),
-        F.lit(True),
-    )
-    kept = raw.filter(present & times_ok & (day_diff(pick, drop) < F.lit(1)))
-
-    def value(name):
-        text, v = parsed[name]
-        return _strict(text, v, name)
-
-    out = kept.select(
+    present = F.col("tpep_pickup_datetime").isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()
+    same_day = F.when(present, day_diff(pickup_time(), dropoff_time()) < F.lit(1))
+    money = [
+        P.to_double(P.strip_minus(raw_name), raw_name).alias(name)
+        for raw_name, name in SIGNED_MONEY_RAW.items()
+    ]
+    out = raw.filter(present & same_day).select(
         *keep_columns,
-        value("vendor_id").alias("vendor_id"),
-        pick.alias("pick_up_datetime"),
-        drop.alias("dropoff_datetime"),
-        P.try_integer(P.zero_to_null(value("passenger_count"))).alias("passenger_count"),
-        value("trip_distance_miles").alias("trip_distance_miles"),
+        P.to_integer("VendorID", "VendorID").alias("vendor_id"),
+        P.try_datetime("tpep_pickup_datetime").alias("pick_up_datetime"),
+        P.try_datetime("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        party_size().alias("passenger_count"),
+        P.to_double("trip_distance", "trip_distance").alias("trip_distance_miles"),
         P.flag_to_boolean("store_and_fwd_flag").alias("store_and_fwd_flag"),
-        value("pu_location_id").alias("pu_location_id"),
-        value("do_location_id").alias("do_location_id"),
-        *[value(name).alias(name) for name in SIGNED_MONEY_RAW.values()],
-        P.null_to_zero(value("congestion_surcharge")).alias("congestion_surcharge"),
-        value("ingestion_time").alias("ingestion_time"),
+        P.to_integer("PULocationID", "PULocationID").alias("pu_location_id"),
+        P.to_integer("DOLocationID", "DOLocationID").alias("do_location_id"),
+        *money,
+        P.null_to_zero(P.to_double("congestion_surcharge", "congestion_surcharge")).alias("congestion_surcharge"),
+        P.to_datetime("ingestion_time", "ingestion_time").alias("ingestion_time"),
     )
     return out.select(*keep_columns, *CLEANED_COLUMNS)
 

@@ -178,9 +178,9 @@ def _bad_sql(i, name):
         # Integers: the text must be a finite number that rounds into range.
         return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({v} AS DOUBLE)), FALSE)"
     if name in ("trip_distance", "congestion_surcharge"):
-        return f"{v} IS NOT NULL AND TRY_CAST({v} AS DOUBLE) IS NULL"
+        return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST({v} AS DOUBLE)), FALSE)"
     if name in SIGN_STRIPPED_MONEY:
-        return f"{v} IS NOT NULL AND TRY_CAST(REPLACE({v}, '-', '') AS DOUBLE) IS NULL"
+        return f"{v} IS NOT NULL AND NOT COALESCE(isfinite(TRY_CAST(REPLACE({v}, '-', '') AS DOUBLE)), FALSE)"
     if name in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "ingestion_time"):
         iso = f"regexp_matches({v}, '{_ISO_TIME}')"
         return f"{v} IS NOT NULL AND (TRY_CAST({v} AS TIMESTAMP) IS NULL OR NOT {iso})"
