@@ -3,6 +3,7 @@
 import pytest
 
 from tripflow import jobs
+from tripflow.sources import landed, tables
 
 TRIP_JOBS = [
     "clean_trips", "most_profitable_zones", "passenger_counts_per_zone", "most_profitable_hour_per_zone",
@@ -13,13 +14,22 @@ TRIP_JOBS = [
 ]
 
 
+def unpublished(spark, source_dir, name):
+    """What the job computes, rather than the stored table that it returns."""
+    if name == "load_trip_files":
+        return landed.load_trip_lines(tables.landed_lines(spark, source_dir))
+    job = getattr(jobs, name)
+    build = getattr(job, "__wrapped__", None)
+    return build(spark, source_dir, jobs.open_database(spark)) if build else job(spark, source_dir)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", TRIP_JOBS)
 def test_no_python_and_no_single_partition(spark, small_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    plan = _plan(unpublished(spark, small_dir, name))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     # The only single-partition exchange allowed is the one gathering the
     # per-partition row counts that dense ids are offset by.
@@ -30,8 +40,9 @@ def test_no_python_and_no_single_partition(spark, small_dir, name):
 
 
 def test_mart_reads_only_needed_columns(spark, small_dir):
-    plan = jobs.most_profitable_zones(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(unpublished(spark, small_dir, "most_profitable_zones"))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "ReadSchema: struct<tpep_pickup_datetime:string,tpep_dropoff_datetime:string," \
-           "passenger_count:string,PULocationID:string,total_amount:string>" in plan.replace("\n", " ") or \
-        "total_amount" in plan and "fare_amount" not in plan
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+           "passenger_count:string,PULocationID:string,total_amount:string>" in plan
+    assert "BroadcastHashJoin" in plan

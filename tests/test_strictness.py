@@ -91,3 +91,13 @@ def test_layer_jobs_publish_their_table(spark, small_dir, scratch):
     assert returned.count() == spark.table("layer_test.dim_locations").count() > 0
     again = jobs.build_dim_locations(spark, small_dir, database="layer_test")
     assert again.count() == spark.table("layer_test.dim_locations").count()
+
+
+def test_loads_fill_the_raw_tables(spark, small_dir, scratch):
+    ensure_database(spark, "load_test", scratch)
+    bad = jobs.quarantine_bad_lines(spark, small_dir, database="load_test").count()
+    good = spark.table("load_test.raw_trip_lines").count()
+    lines = jobs.load_reject_report(spark, small_dir).agg(F.sum("data_lines")).first()[0]
+    assert bad > 0 and bad + good == lines
+    loaded = spark.table("load_test.raw_trip_lines").count() + jobs.load_reject_report(spark, small_dir).agg(F.sum("loaded_lines")).first()[0]
+    assert jobs.load_trip_files(spark, small_dir, database="load_test").count() == loaded

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.operators.keys import with_file_row_id
 from tripflow.plans import analytics as AN
 from tripflow.plans import anomalies as ANOM
 from tripflow.plans import audits as AU
@@ -33,7 +34,7 @@ from tripflow.sources import csv_files as CSV
 from tripflow.sources import landed as L
 from tripflow.sources import tables
 from tripflow.sources.lookup import load_lookup_lines
-from tripflow.sources.tablestore import ensure_database, qualified, replace_table
+from tripflow.sources.tablestore import append_rows, ensure_database, qualified, replace_table
 from tripflow.streaming import aggregates as SA
 from tripflow.streaming import arrivals as SR
 
@@ -48,34 +49,51 @@ def location_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.dim_locations(tables.zone_lookup(spark, source_dir))
 
 
-def publishes(table: str):
+def publishes(table: str, sort=None):
     """A job that replaces ``table`` in ``database`` in full and returns it read back.
 
-    Without a ``database`` the table goes to a new one in the shared folder, so
-    that runs over different sources do not replace each other's tables.
+    The job's function gets the database too, for the layers that it builds on.
+    Without a ``database`` a new one is made in the shared folder, so that runs
+    over different sources do not replace each other's tables.  ``sort``
+    orders what is returned, since a stored table has no order.
     """
 
     def wrap(build):
         @functools.wraps(build)
         def job(spark, source_dir, database=None):
-            name = database or f"published_{uuid.uuid4().hex[:12]}"
-            ensure_database(spark, name, None if database else scratch_path(spark, "published"))
-            replace_table(build(spark, source_dir), qualified(name, table))
-            return spark.table(qualified(name, table))
+            name = open_database(spark, database)
+            replace_table(build(spark, source_dir, name), qualified(name, table))
+            published = spark.table(qualified(name, table))
+            return sort(published) if sort else published
 
         return job
 
     return wrap
 
 
+def open_database(spark: SparkSession, database: str = None) -> str:
+    """``database``, or a new one in the shared folder; created if missing."""
+    name = database or f"published_{uuid.uuid4().hex[:12]}"
+    ensure_database(spark, name, None if database else scratch_path(spark, "published"))
+    return name
+
+
 # ---- loading ----------------------------------------------------------------
 
-def load_trip_files(spark, source_dir):
-    """Every stored version of every landed trip file as raw string rows."""
-    return L.load_trip_lines(tables.landed_lines(spark, source_dir))
+def load_trip_files(spark, source_dir, database=None):
+    """Append every landed trip file version to the raw table as string rows.
 
+    Lines rejected per version are counted in ``load_rejects``.
+    """
+    name = open_database(spark, database)
+    lines = tables.landed_lines(spark, source_dir)
+    append_rows(L.load_trip_lines(lines), qualified(name, "raw_trip_lines"))
+    replace_table(L.reject_report(lines), qualified(name, "load_rejects"))
+    return spark.table(qualified(name, "raw_trip_lines"))
 
-def load_zone_lookup(spark, source_dir):
+
+@publishes("raw_zone_lookup")
+def load_zone_lookup(spark, source_dir, database):
     """The zone lookup file as raw four-column rows, quotes kept."""
     return load_lookup_lines(tables.zone_lookup(spark, source_dir))
 
@@ -85,15 +103,18 @@ def load_reject_report(spark, source_dir):
     return L.reject_report(tables.landed_lines(spark, source_dir))
 
 
-def quarantine_bad_lines(spark, source_dir):
-    """Landed lines that cannot be loaded or cleaned, with the reason."""
-    return L.quarantine(tables.landed_lines(spark, source_dir))
+@publishes("quarantined_lines")
+def quarantine_bad_lines(spark, source_dir, database):
+    """Set aside lines that cannot be loaded or cleaned, with the reason; load the others."""
+    lines = tables.landed_lines(spark, source_dir)
+    append_rows(L.loadable_rows(lines), qualified(database, "raw_trip_lines"))
+    return L.quarantine(lines)
 
 
 # ---- cleaning and the star schema ------------------------------------------
 
 @publishes("taxi_trips_cleaned")
-def clean_trips(spark, source_dir):
+def clean_trips(spark, source_dir, database):
     """Typed, repaired trips from the raw trip table."""
     return cleaned_trips(spark, source_dir)
 
@@ -104,87 +125,92 @@ def cleaning_audit(spark, source_dir):
 
 
 @publishes("dim_vendor")
-def build_dim_vendor(spark, source_dir):
+def build_dim_vendor(spark, source_dir, database):
     """Each vendor id seen among cleaned trips with its name; fails on a NULL id."""
     return D.dim_vendor(cleaned_trips(spark, source_dir))
 
 
 @publishes("dim_trip_time")
-def build_dim_trip_time(spark, source_dir):
+def build_dim_trip_time(spark, source_dir, database):
     """One time row per cleaned trip: day, month and hour of both ends, duration and an id."""
-    times = cleaned_trips(spark, source_dir).select("pick_up_datetime", "dropoff_datetime")
-    return D.dim_trip_time(D.trips_with_time_id(times))
+    return D.dim_trip_time(with_file_row_id(clean_trips(spark, source_dir, database), "trip_time_id"))
 
 
 @publishes("dim_trip_time")
-def build_dim_trip_time_pairs(spark, source_dir):
+def build_dim_trip_time_pairs(spark, source_dir, database):
     """One time row per distinct (pickup, dropoff) pair of cleaned trips."""
     return D.dim_trip_time_pairs(cleaned_trips(spark, source_dir))
 
 
 @publishes("dim_locations")
-def build_dim_locations(spark, source_dir):
+def build_dim_locations(spark, source_dir, database):
     """Typed zone lookup rows with their quotes removed; repeats kept."""
-    return location_rows(spark, source_dir)
+    return D.dim_locations_from_raw(load_zone_lookup(spark, source_dir, database))
 
 
 @publishes("fct_taxi_trips")
-def build_fct_taxi_trips(spark, source_dir):
+def build_fct_taxi_trips(spark, source_dir, database):
     """Cleaned trips joined to every time row with their two times (k trips give k*k rows)."""
-    return FT.fct_taxi_trips(D.trips_with_time_id(cleaned_trips(spark, source_dir)))
+    return FT.fct_taxi_trips(with_file_row_id(clean_trips(spark, source_dir, database), "trip_time_id"))
 
 
 @publishes("fct_taxi_trips_final")
-def build_fct_taxi_trips_final(spark, source_dir):
+def build_fct_taxi_trips_final(spark, source_dir, database):
     """The trip-grain fact rows with a dense trip id appended."""
-    return FT.fct_taxi_trips_final(build_fct_taxi_trips(spark, source_dir))
+    return with_file_row_id(build_fct_taxi_trips(spark, source_dir, database), "trip_id")
 
 
 @publishes("fct_taxi_trips")
-def build_fct_taxi_trips_pairs(spark, source_dir):
+def build_fct_taxi_trips_pairs(spark, source_dir, database):
     """One fact row per cleaned trip with its time pair's id and a trip id."""
-    cleaned = cleaned_trips(spark, source_dir)
-    return FT.fct_taxi_trips_final(
-        FT.fct_taxi_trips_pairs(cleaned, D.dim_trip_time_pairs(cleaned))
-    )
+    cleaned = clean_trips(spark, source_dir, database)
+    fact = qualified(database, "fct_taxi_trips")
+    replace_table(FT.fct_taxi_trips_pairs(cleaned, D.dim_trip_time_pairs(cleaned)), fact)
+    return with_file_row_id(spark.table(fact), "trip_id")
 
 
 # ---- marts -------------------------------------------------------------------
 
-def most_profitable_zones(spark, source_dir):
+@publishes("most_profitable_zones", sort=M.by_profit)
+def most_profitable_zones(spark, source_dir, database):
     """Gross revenue per pickup zone, weighted by the time-pair fan-out, largest first."""
     return M.most_profitable_zones(cleaned_trips(spark, source_dir), location_rows(spark, source_dir))
 
 
-def passenger_counts_per_zone(spark, source_dir):
+@publishes("passenger_counts_per_zone", sort=M.by_count)
+def passenger_counts_per_zone(spark, source_dir, database):
     """Fact rows per pickup zone and party size (fan-out weighted), largest first."""
     return M.passenger_counts_per_zone(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
-def most_profitable_hour_per_zone(spark, source_dir):
+@publishes("most_profitable_hour_per_zone", sort=M.by_hour_and_profit)
+def most_profitable_hour_per_zone(spark, source_dir, database):
     """Gross revenue per pickup hour and zone (fan-out weighted), every hour listed."""
     return M.most_profitable_hour_per_zone(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
-def most_profitable_zones_pairs(spark, source_dir):
+@publishes("most_profitable_zones", sort=M.by_profit)
+def most_profitable_zones_pairs(spark, source_dir, database):
     """Gross revenue per pickup zone, each trip once per matching lookup row."""
     return M.most_profitable_zones_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
-def passenger_counts_per_zone_pairs(spark, source_dir):
+@publishes("passenger_counts_per_zone", sort=M.by_count)
+def passenger_counts_per_zone_pairs(spark, source_dir, database):
     """Trips per pickup zone and party size, each trip once per matching lookup row."""
     return M.passenger_counts_per_zone_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
     )
 
 
-def most_profitable_hour_per_zone_pairs(spark, source_dir):
+@publishes("most_profitable_hour_per_zone", sort=M.by_hour_and_profit)
+def most_profitable_hour_per_zone_pairs(spark, source_dir, database):
     """Gross revenue per pickup hour and zone, each trip once per lookup row."""
     return M.most_profitable_hour_per_zone_pairs(
         cleaned_trips(spark, source_dir), location_rows(spark, source_dir)
@@ -229,7 +255,8 @@ def exact_duplicate_trips(spark, source_dir):
     return AU.exact_duplicate_trips(tables.trip_records(spark, source_dir))
 
 
-def dedupe_reloaded_batches(spark, source_dir):
+@publishes("raw_taxi_trips")
+def dedupe_reloaded_batches(spark, source_dir, database):
     """Raw rows without those whose source fields recur under a later load stamp."""
     return AU.dedupe_reloaded_batches(tables.trip_records(spark, source_dir))
 

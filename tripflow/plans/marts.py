@@ -53,11 +53,19 @@ def hour_zone_revenue_from_star(fact: DataFrame, locations: DataFrame, times: Da
     out = joined.groupBy("pick_up_hour", F.col("zone").alias("pick_up_zone")).agg(
         money_sum("total_amount").alias("total_profit")
     )
-    return out.orderBy(F.asc_nulls_last("pick_up_hour"), F.desc_nulls_first("total_profit"))
+    return by_hour_and_profit(out)
 
 
-def _by_profit(df: DataFrame) -> DataFrame:
-    return df.orderBy(F.desc_nulls_first("total_profit"))
+def by_profit(mart: DataFrame) -> DataFrame:
+    return mart.orderBy(F.desc_nulls_first("total_profit"))
+
+
+def by_count(mart: DataFrame) -> DataFrame:
+    return mart.orderBy(F.desc_nulls_first("count_passengers"))
+
+
+def by_hour_and_profit(mart: DataFrame) -> DataFrame:
+    return mart.orderBy(F.asc_nulls_last("pick_up_hour"), F.desc_nulls_first("total_profit"))
 
 
 # ---- trip grain (weighted by the time-pair fan-out) -------------------------
@@ -80,7 +88,7 @@ def most_profitable_zones(cleaned: DataFrame, locations: DataFrame) -> DataFrame
     out = cells.groupBy("pick_up_zone").agg(
         F.sum("w_amount").cast("double").alias("total_profit")
     )
-    return _by_profit(out.select("total_profit", "pick_up_zone"))
+    return by_profit(out.select("total_profit", "pick_up_zone"))
 
 
 def passenger_counts_per_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
@@ -88,7 +96,7 @@ def passenger_counts_per_zone(cleaned: DataFrame, locations: DataFrame) -> DataF
     out = cells.groupBy("passenger_count", "pick_up_zone").agg(
         F.sum("w_trips").cast("long").alias("count_passengers")
     )
-    return out.orderBy(F.desc_nulls_first("count_passengers"))
+    return by_count(out)
 
 
 def most_profitable_hour_per_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
@@ -96,7 +104,7 @@ def most_profitable_hour_per_zone(cleaned: DataFrame, locations: DataFrame) -> D
     out = cells.groupBy(
         hour_of_day("pick_up_datetime").alias("pick_up_hour"), "pick_up_zone"
     ).agg(F.sum("w_amount").cast("double").alias("total_profit"))
-    return out.orderBy(F.asc_nulls_last("pick_up_hour"), F.desc_nulls_first("total_profit"))
+    return by_hour_and_profit(out)
 
 
 # ---- pair grain (each trip once per matching lookup row) --------------------
@@ -106,7 +114,7 @@ def most_profitable_zones_pairs(cleaned: DataFrame, locations: DataFrame) -> Dat
     out = m.groupBy(F.col("zone").alias("pick_up_zone")).agg(
         money_sum("total_amount").alias("total_profit")
     )
-    return _by_profit(out.select("total_profit", "pick_up_zone"))
+    return by_profit(out.select("total_profit", "pick_up_zone"))
 
 
 def passenger_counts_per_zone_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
@@ -114,7 +122,7 @@ def passenger_counts_per_zone_pairs(cleaned: DataFrame, locations: DataFrame) ->
     out = m.groupBy("passenger_count", F.col("zone").alias("pick_up_zone")).agg(
         F.count(F.lit(1)).cast("long").alias("count_passengers")
     )
-    return out.orderBy(F.desc_nulls_first("count_passengers"))
+    return by_count(out)
 
 
 def most_profitable_hour_per_zone_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
@@ -123,7 +131,7 @@ def most_profitable_hour_per_zone_pairs(cleaned: DataFrame, locations: DataFrame
         hour_of_day("pick_up_datetime").alias("pick_up_hour"),
         F.col("zone").alias("pick_up_zone"),
     ).agg(money_sum("total_amount").alias("total_profit"))
-    return out.orderBy(F.asc_nulls_last("pick_up_hour"), F.desc_nulls_first("total_profit"))
+    return by_hour_and_profit(out)
 
 
 # Reference SQL (DuckDB dialect).  The trip-grain statements build the fan-out
