@@ -101,3 +101,14 @@ def test_loads_fill_the_raw_tables(spark, small_dir, scratch):
     assert bad > 0 and bad + good == lines
     loaded = spark.table("load_test.raw_trip_lines").count() + jobs.load_reject_report(spark, small_dir).agg(F.sum("loaded_lines")).first()[0]
     assert jobs.load_trip_files(spark, small_dir, database="load_test").count() == loaded
+
+
+def test_sample_does_not_depend_on_file_splits(spark, medium_dir):
+    def sample():
+        return sorted(map(tuple, jobs.stratified_trip_sample(spark, medium_dir).collect()), key=repr)
+
+    whole = sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    split = sample()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert whole == split and whole

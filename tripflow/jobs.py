@@ -411,7 +411,10 @@ def approx_top_pickup_zones(spark, source_dir):
 
 def stratified_trip_sample(spark, source_dir):
     """About 200 cleaned trips per pickup id, drawn with a fixed seed."""
-    return AN.stratified_trip_sample(cleaned_trips(spark, source_dir))
+    raw = tables.trip_records(spark, source_dir).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return AN.stratified_trip_sample(_clean(raw, keep_columns=["_file", "_row"]), ["_file", "_row"])
 
 
 # ---- landing area ---------------------------------------------------------------

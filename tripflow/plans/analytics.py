@@ -217,17 +217,19 @@ def approx_top_pickup_zones(cleaned: DataFrame, min_share: float = 0.01) -> Data
     ).select("pu_location_id", "approx_trips")
 
 
-def stratified_trip_sample(cleaned: DataFrame, target: int = 200, seed: int = 7) -> DataFrame:
+def stratified_trip_sample(trips: DataFrame, row_key, target: int = 200, seed: int = 7) -> DataFrame:
     """About ``target`` trips per pickup id, each kept independently.
 
     A trip is kept with probability min(1, target / n) for its id's n trips.
-    The counts per id form a small table that is broadcast behind a size check.
+    The draw hashes the seed with ``row_key``, columns that name each row, so
+    the same seed gives the same sample however the input is split.  The key is
+    dropped from the result.
     """
-    counts = cleaned.groupBy("pu_location_id").agg(_count().alias("_n"))
-    counts = bounded_broadcast(counts.withColumnRenamed("pu_location_id", "_id"))
-    joined = cleaned.join(counts, cleaned["pu_location_id"].eqNullSafe(counts["_id"]), "inner")
-    p = F.least(F.lit(1.0), F.lit(float(target)) / F.col("_n"))
-    return joined.filter(F.rand(seed) < p).select(*cleaned.columns)
+    counts = trips.groupBy(F.col("pu_location_id").alias("_id")).agg(_count().alias("_n"))
+    joined = trips.join(counts, trips["pu_location_id"].eqNullSafe(counts["_id"]), "inner")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    kept = joined.filter(draw * F.col("_n") < F.lit(float(target)))
+    return kept.select(*[c for c in trips.columns if c not in row_key])
 
 
 # ---- reference SQL (DuckDB dialect) ------------------------------------------
