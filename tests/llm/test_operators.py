@@ -238,6 +238,17 @@ def test_url_parts_and_rules(spark):
     assert found[60].rule == "ok.test/" and found[60].verdict == "allow"
 
 
+def test_each_of_many_equal_sections_is_judged_by_its_own_pages(spark):
+    paths = [(f"/s{s}/{i}", s % 4 > 0) for s in range(100) for i in range(40)]
+    # Sections that are half wanted as a whole, under the same names with opposite meaning.
+    paths += [(f"/{a}/{b}/{i}", a == b) for a in "xy" for b in "xy" for i in range(150)]
+    pages = spark.createDataFrame([("h.test", *p) for p in paths], "host string, path string, wanted boolean")
+    found = {r.path: r for r in url_templates.path_templates(pages).collect()}
+    assert len(found) == len(paths)
+    assert [p for p, wanted in paths if (found[p].purity >= 0.5) != wanted] == []
+    assert found["/s0/1"].template == "/s0#25/*" and found["/x/y/1"].template == "/x/y/*"
+
+
 def test_toxicity_clauses():
     grammar = toxicity.Grammar({"fool", "rott*"})
     assert [o for o, _ in grammar.clauses("You fool. Not a fool, he said fool! Rotten thing; I kill time")] == [

@@ -1,16 +1,18 @@
 """Accept or reject urls by rule lists and learned path templates.
 
 Per host, a tree of path templates is grown one segment at a time.  A segment
-value stays literal only while it carries a fair share of its branch; all others
-become the wildcard ``*``.  Literal siblings whose labelled pages look alike are
-merged into one branch.  A template is rejected when the share of its labelled
-pages that are wanted, smoothed towards its host's and the corpus's, is low.
+value stays literal when it has enough labelled pages to speak for itself, or
+when few already show that its pages differ from its branch's; all others become
+the wildcard ``*``.  Literal siblings with few labelled pages and a like share of
+wanted ones are merged: ``blog#12`` is ``blog`` and eleven others.  A template is
+rejected when the share of its labelled pages that are wanted, smoothed towards
+its host's and the corpus's, is low.
 
 Every step is an aggregation or join over distinct paths, so a host with a third
 of all urls is counted in parts like any other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.components import saved
@@ -42,7 +44,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _grown(paths: DataFrame, depth: int, least_share: float, least_urls: int, distinct_at: float) -> DataFrame:
+def _grown(paths: DataFrame, depth: int, enough: int, least_urls: int, distinct_at: float) -> DataFrame:
     """``paths`` with one more template segment."""
     branch = ["host", "template"]
     segment = F.try_element_at("segments", F.lit(depth + 1))
@@ -50,37 +52,39 @@ def _grown(paths: DataFrame, depth: int, least_share: float, least_urls: int, di
     children = deeper.where("segment IS NOT NULL").groupBy(*branch, "segment").agg(
         *(F.sum(c).alias(c) for c in ("urls", "labelled", "wanted"))
     )
-    totals = children.groupBy(*branch).agg(F.sum("urls").alias("all_urls"))
-    literal = children.join(totals, branch).where(
-        (F.col("urls") >= least_share * F.col("all_urls")) & (F.col("urls") >= least_urls)
+    frequent = F.col("urls") >= least_urls
+    totals = children.groupBy(*branch).agg(
+        ((F.sum("wanted") + 1) / (F.sum("labelled") + 2)).alias("share"), F.count_if(frequent).alias("siblings")
     )
-    # At most 1 / least_share literal siblings exist, so these windows are small.
-    siblings = Window.partitionBy(*branch).orderBy("rate", "segment")
-    pooled = (F.col("wanted") + F.lag("wanted").over(siblings) + 1) / (F.col("labelled") + F.lag("labelled").over(siblings) + 2)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / (F.col("labelled") + 1) + 1 / (F.lag("labelled").over(siblings) + 1)))
-    apart = (F.col("rate") - F.lag("rate").over(siblings)) / error > distinct_at
-    merged = (
-        literal.withColumn("rate", (F.col("wanted") + 1) / (F.col("labelled") + 2))
-        .withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
-        .withColumn("class", F.sum("apart").over(siblings))
+    # Bernstein's bound on chance deviations, wider the more siblings could deviate.
+    doubt = distinct_at**2 / 2 + F.log(F.greatest("siblings", F.lit(1)))
+    spread = F.col("labelled") * F.col("share") * (1 - F.col("share"))
+    apart = F.abs(F.col("wanted") - F.col("labelled") * F.col("share")) > F.sqrt(2 * doubt * spread) + doubt / 3
+    known = F.col("labelled") >= enough
+    tenth = F.floor(10 * (F.col("wanted") + 1) / (F.col("labelled") + 2))
+    # No path holds a "#", so these names never meet a segment's.
+    literal = children.where(frequent & (F.col("labelled") > 0)).join(totals, branch).where(known | apart).select(
+        *branch, "segment", F.when(known, F.col("segment")).otherwise(F.concat(F.lit("#"), tenth)).alias("class")
     )
-    whole = Window.partitionBy(*branch, "class")
-    names = F.array_join(F.sort_array(F.collect_set("segment").over(whole)), ",")
-    named = merged.withColumn("names", names).select(*branch, "segment", "names")
+    classes = literal.groupBy(*branch, "class").agg(F.min("segment").alias("first"), F.count(F.lit(1)).alias("members"))
+    name = F.when(F.col("members") == 1, F.col("first")).otherwise(F.concat("first", F.lit("#"), "members"))
+    named = literal.join(classes, [*branch, "class"]).select(*branch, "segment", name.alias("name"))
     return deeper.join(named, [*branch, "segment"], "left").select(
         "host", "path", "segments", "urls", "labelled", "wanted",
         F.when(F.col("segment").isNull(), F.col("template"))
-        .otherwise(F.concat("template", F.lit("/"), F.coalesce("names", F.lit("*")))).alias("template"),
+        .otherwise(F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).alias("template"),
     )
 
 
 def path_templates(
-    pages: DataFrame, depth: int = 8, least_share: float = 0.02, least_urls: int = 3, distinct_at: float = 2.0
+    pages: DataFrame, depth: int = 8, enough: int = 100, least_urls: int = 3, distinct_at: float = 2.0
 ) -> DataFrame:
     """``host``, ``path``, ``template`` and ``purity`` for every distinct host and path.
 
     ``pages`` has ``host``, ``path`` and ``wanted`` (boolean, null where unlabelled).
-    Segments beyond ``depth`` are covered by a final ``**``.
+    Segments beyond ``depth`` are covered by a final ``**``.  ``enough`` labelled
+    pages make a segment a branch of its own; with fewer, its wanted pages must
+    be about ``distinct_at`` standard errors off its branch's share.
     """
     paths = pages.groupBy("host", "path").agg(
         F.count(F.lit(1)).alias("urls"),
@@ -93,7 +97,7 @@ def path_templates(
     paths = saved(paths, "url-paths")
     deepest = paths.agg(F.coalesce(F.max(F.size("segments")), F.lit(0))).first()[0]
     for level in range(min(depth, deepest)):
-        paths = saved(_grown(paths, level, least_share, least_urls, distinct_at), "url-paths")
+        paths = saved(_grown(paths, level, enough, least_urls, distinct_at), "url-paths")
     template = F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
     paths = paths.withColumn("template", template)
 
