@@ -151,6 +151,22 @@ def test_trie_join_finds_the_components_of_all_close_pairs(spark, monkeypatch):
     assert [found.get(v, v) for v in signed] == [signed[k] for k in expected]
 
 
+def test_groups_divided_to_the_last_bits_lose_no_link(spark, monkeypatch):
+    # Every group of two is divided again, down to masks that several coarser ones lead to.
+    monkeypatch.setattr(simhash, "GROUP_LIMIT", 1)
+    chance = random.Random(8)
+    differences = [(37, 46, 55), *(chance.sample(range(64), 3) for _ in range(150))]
+    values = []
+    for bits in differences:
+        values.append(chance.getrandbits(64))
+        values.append(values[-1] ^ sum(1 << b for b in bits))
+    values.sort(key=lambda v: v - (1 << 64) if v >> 63 else v)
+    signed = [v - (1 << 64) if v >> 63 else v for v in values]
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fingerprint long")).collect()
+    close = {(x, y) for x in values for y in values if x < y and (x ^ y).bit_count() <= 3}
+    assert {tuple(sorted((r.a % (1 << 64), r.b % (1 << 64)))) for r in links} == close
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     rows = simhash.near_duplicates(odd).collect()
     assert len(rows) == len(ODD)

@@ -139,7 +139,11 @@ def near_links(distinct: DataFrame, budget: int = 3) -> DataFrame:
         rows = rows.join(table, "mask").select(
             "fingerprint", F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("block")
         )
-        masks = [m for m in {f % (1 << BITS) for _, f in finer} if BITS - m.bit_count() > 16]
+        reached = {f % (1 << BITS) for _, f in finer}
+        if len(reached) < len(finer):
+            # Different masks can lead to the same finer one; a group holds each fingerprint once.
+            rows = rows.distinct()
+        masks = [m for m in reached if BITS - m.bit_count() > 16]
         large = rows.groupBy("mask", "block").count().where(F.col("count") > GROUP_LIMIT).select("mask", "block")
         large = saved(large, "large-groups")
         if not masks or large.isEmpty():
