@@ -265,6 +265,17 @@ def test_each_of_many_equal_sections_is_judged_by_its_own_pages(spark):
     assert found["/s0/1"].template == "/s0#25/*" and found["/x/y/1"].template == "/x/y/*"
 
 
+def test_templates_go_on_while_pages_differ(spark):
+    paths = [(f"{'/a' * 11}/{'good' if i % 2 else 'bad'}/{i}", i % 2 == 1) for i in range(80)]
+    paths += [("/a" * 9, True), *((f"{'/b' * 9}/{i}", None) for i in range(5))]
+    pages = spark.createDataFrame([("h.test", *p) for p in paths], "host string, path string, wanted boolean")
+    found = {r.path: r for r in url_templates.path_templates(pages).collect()}
+    assert len(found) == len(paths)
+    assert [p for p, wanted in paths[:80] if (found[p].purity >= 0.5) != wanted] == []
+    alike = spark.createDataFrame([("h.test", f"{'/a' * 9}/{i}", True) for i in range(5)], pages.schema)
+    assert {r.template for r in url_templates.path_templates(alike).collect()} == {"/*" * 8 + "/**"}
+
+
 def test_toxicity_clauses():
     grammar = toxicity.Grammar({"fool", "rott*"})
     assert [o for o, _ in grammar.clauses("You fool. Not a fool, he said fool! Rotten thing; I kill time")] == [

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.operators.components import saved
+from tripflow.session import scratch_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -76,13 +77,22 @@ def _grown(paths: DataFrame, depth: int, enough: int, least_urls: int, distinct_
     )
 
 
+def _undecided(paths: DataFrame, depth: int) -> DataFrame:
+    """The branches whose longer paths hold both wanted and unwanted pages, which more segments may tell apart."""
+    longer = paths.where(F.size("segments") > depth).groupBy("host", "template").agg(
+        F.sum("labelled").alias("labelled"), F.sum("wanted").alias("wanted"), (F.min("path") < F.max("path")).alias("several")
+    )
+    return longer.where("several AND wanted > 0 AND wanted < labelled").select("host", "template")
+
+
 def path_templates(
     pages: DataFrame, depth: int = 8, enough: int = 100, least_urls: int = 3, distinct_at: float = 2.0
 ) -> DataFrame:
     """``host``, ``path``, ``template`` and ``purity`` for every distinct host and path.
 
     ``pages`` has ``host``, ``path`` and ``wanted`` (boolean, null where unlabelled).
-    Segments beyond ``depth`` are covered by a final ``**``.  ``enough`` labelled
+    Beyond ``depth`` segments only branches with both wanted and unwanted pages go
+    on; what follows in others is covered by a final ``**``.  ``enough`` labelled
     pages make a segment a branch of its own; with fewer, its wanted pages must
     be about ``distinct_at`` standard errors off its branch's share.
     """
@@ -96,10 +106,19 @@ def path_templates(
     )
     paths = saved(paths, "url-paths")
     deepest = paths.agg(F.coalesce(F.max(F.size("segments")), F.lit(0))).first()[0]
-    for level in range(min(depth, deepest)):
+    ended = scratch_path(pages.sparkSession, "url-paths")
+    for level in range(deepest):
+        if level >= depth:
+            going = saved(_undecided(paths, level), "url-branches")
+            rest = F.when(F.size("segments") > level, "/**").otherwise("")
+            settled = paths.join(going, ["host", "template"], "left_anti")
+            settled.withColumn("template", F.concat("template", rest)).write.mode("append").parquet(ended)
+            paths = paths.join(going, ["host", "template"], "left_semi")
+            if going.isEmpty():
+                break
         paths = saved(_grown(paths, level, enough, least_urls, distinct_at), "url-paths")
-    template = F.when(F.size("segments") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))
-    paths = paths.withColumn("template", template)
+    if deepest > depth:
+        paths = paths.unionByName(pages.sparkSession.read.schema(paths.schema).parquet(ended))
 
     def rates(columns):
         return paths.groupBy(*columns).agg(F.sum("labelled").alias("n"), F.sum("wanted").alias("k"))
