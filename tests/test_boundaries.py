@@ -174,3 +174,17 @@ def test_dedupe_keeps_latest_copies_of_a_hot_group(spark):
     counts = {(r.VendorID, r.ingestion_time): r.c for r in got.groupBy("VendorID", "ingestion_time").count()
               .withColumnRenamed("count", "c").collect()}
     assert counts == {("1", "2019-03-01 00:00:00"): 1000, ("2", "2019-02-01 00:00:00"): 1}
+
+
+def test_copies_of_one_trip_are_written_out_by_many_tasks(spark, monkeypatch):
+    from tripflow.plans import audits
+    from tripflow.schemas import RAW_TRIP_COLUMNS
+
+    monkeypatch.setattr(audits, "PIECE_ROWS", 100, raising=False)
+    rows = spark.range(0, 4050, 1, 4).select(*(F.lit("1").alias(c) for c in RAW_TRIP_COLUMNS))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = audits.dedupe_reloaded_batches(rows).groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in got) == 4050 and max(r["count"] for r in got) < 2025
