@@ -101,19 +101,19 @@ def vendor_name(c) -> Column:
     return decode_labels(c, VENDOR_NAMES, UNKNOWN_VENDOR)
 
 
-def money_sum(c, scale: int = 6) -> Column:
-    """Sum of a money column, returned as double.
+def money_parts(c) -> tuple[Column, Column]:
+    """An amount as an exact decimal (NULL from 1e12 on) and what that leaves out, as a double."""
+    value = _col(c)
+    exact = value.try_cast("decimal(18,6)")
+    return exact, value - F.coalesce(exact.cast("double"), F.lit(0.0))
 
-    Summing decimals makes the total independent of partitioning and row
-    order, which a floating-point sum is not.  What a value has beyond
-    ``scale`` decimals or the largest decimal is summed beside them, so
-    nothing is cut off.
-    """
-    exact = exact_decimal(c, scale)
-    rest = _col(c) - F.coalesce(exact.cast("double"), F.lit(0.0))
-    return F.coalesce(F.sum(exact).cast("double"), F.lit(0.0)) + F.sum(rest)
 
+def money_sum(c, over=None) -> Column:
+    """Sum of a money column as a double, per group or over a window.
 
-def exact_decimal(c, scale: int = 6) -> Column:
-    """A money value as a decimal, for exact sums of weighted amounts."""
-    return _col(c).try_cast(f"decimal(38,{scale})")
+    Values are summed as decimals, so a total does not depend on partitioning
+    and row order as a floating-point sum does.  What the decimals leave out is
+    summed beside them, so very large and very small amounts count too.
+    """
+    exact, rest = (F.sum(part) if over is None else F.sum(part).over(over) for part in money_parts(c))
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + rest

@@ -14,18 +14,18 @@ weighted by k, which this module computes without building the k*k rows:
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import exact_decimal
+from tripflow.functions.parsing import money_sum
 from tripflow.schemas import TIME_PAIR
 
 
 def pair_weighted_cells(cleaned: DataFrame, keys=("pu_location_id", "passenger_count")) -> DataFrame:
-    """One row per (pickup, dropoff, *keys) with ``trips``, exact ``amount`` and ``k``.
+    """One row per (pickup, dropoff, *keys) with ``trips``, their ``amount`` and ``k``.
 
     ``k`` is the number of cleaned trips sharing the cell's time pair.
     """
     cells = cleaned.groupBy(*TIME_PAIR, *keys).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.sum(exact_decimal(F.col("total_amount"))).alias("amount"),
+        money_sum("total_amount").alias("amount"),
     )
     k = F.sum("trips").over(Window.partitionBy(*TIME_PAIR))
     return cells.withColumn("k", k.cast("long"))

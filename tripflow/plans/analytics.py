@@ -100,10 +100,10 @@ def tip_rate_by_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
     m = pickup_matches(cleaned, locations)
     out = m.groupBy(F.col("zone").alias("pick_up_zone")).agg(
         _count().alias("trips"),
-        F.sum(P.exact_decimal(F.col("tip_amount"))).alias("_tips"),
-        F.sum(P.exact_decimal(F.col("fare_amount"))).alias("_fares"),
+        P.money_sum("tip_amount").alias("_tips"),
+        P.money_sum("fare_amount").alias("_fares"),
     )
-    rate = F.when(F.col("_fares") != 0, F.col("_tips").cast("double") / F.col("_fares").cast("double"))
+    rate = F.when(F.col("_fares") != 0, F.col("_tips") / F.col("_fares"))
     return out.select("pick_up_zone", "trips", rate.alias("tip_rate"))
 
 
@@ -116,15 +116,15 @@ def duration_histogram(cleaned: DataFrame) -> DataFrame:
 def rolling_7day_revenue_by_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
     m = pickup_matches(cleaned, locations).filter(F.col("zone").isNotNull())
     daily = m.groupBy(F.col("zone").alias("pick_up_zone"), F.to_date("pick_up_datetime").alias("pickup_date")).agg(
-        F.sum(P.exact_decimal(F.col("total_amount"))).alias("_rev")
+        P.money_sum("total_amount").alias("_rev")
     )
     day_no = F.datediff(F.col("pickup_date"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("pick_up_zone").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select(
         "pick_up_zone",
         "pickup_date",
-        F.col("_rev").cast("double").alias("daily_revenue"),
-        F.sum("_rev").over(w).cast("double").alias("rolling_7day_revenue"),
+        F.col("_rev").alias("daily_revenue"),
+        P.money_sum("_rev", over=w).alias("rolling_7day_revenue"),
     )
 
 
@@ -149,14 +149,14 @@ def cumulative_daily_revenue(cleaned: DataFrame) -> DataFrame:
     calendar date, which stays small however many trips there are.
     """
     daily = cleaned.groupBy(F.to_date("pick_up_datetime").alias("pickup_date")).agg(
-        _count().alias("trips"), F.sum(P.exact_decimal(F.col("total_amount"))).alias("_rev")
+        _count().alias("trips"), P.money_sum("total_amount").alias("_rev")
     )
     w = Window.orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "pickup_date",
         "trips",
-        F.col("_rev").cast("double").alias("revenue"),
-        F.sum("_rev").over(w).cast("double").alias("cumulative_revenue"),
+        F.col("_rev").alias("revenue"),
+        P.money_sum("_rev", over=w).alias("cumulative_revenue"),
     )
 
 
@@ -389,14 +389,14 @@ def tip_rate_by_payment_type(cleaned_with_payment: DataFrame) -> DataFrame:
         "payment_type", TP.year_month("pick_up_datetime").alias("pickup_month")
     ).agg(
         _count().alias("trips"),
-        F.sum(P.exact_decimal(F.col("tip_amount"))).alias("_tips"),
-        F.sum(P.exact_decimal(F.col("fare_amount"))).alias("_fares"),
+        P.money_sum("tip_amount").alias("_tips"),
+        P.money_sum("fare_amount").alias("_fares"),
     )
-    rate = F.when(F.col("_fares") != 0, F.col("_tips").cast("double") / F.col("_fares").cast("double"))
+    rate = F.when(F.col("_fares") != 0, F.col("_tips") / F.col("_fares"))
     return out.select(
         "payment_type", "pickup_month", "trips",
-        F.col("_tips").cast("double").alias("total_tips"),
-        F.col("_fares").cast("double").alias("total_fares"),
+        F.col("_tips").alias("total_tips"),
+        F.col("_fares").alias("total_fares"),
         rate.alias("tip_rate"),
     )
 

@@ -5,15 +5,14 @@ and last trip date.  Rather than materialising every zero day, only dates that
 can carry a non-zero window are produced: each trip date and the 28 dates
 after it.  Window sums of revenue and squared revenue over those rows equal
 the sums over the zero-filled series, and the number of days with a value in
-the trailing 28 days follows from the first date alone.  Sums are exact
-decimals; the window is partitioned by location, whose rows are bounded by
+the trailing 28 days follows from the first date alone.  The window is partitioned by location, whose rows are bounded by
 the calendar.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import exact_decimal
+from tripflow.functions.parsing import money_parts, money_sum
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
 
 LOOKBACK_DAYS = 28
@@ -28,7 +27,7 @@ def daily_revenue_anomalies(cleaned: DataFrame, lookback: int = LOOKBACK_DAYS,
                             min_days: int = MIN_DAYS, threshold: float = 3.0) -> DataFrame:
     rides = cleaned.filter(F.col("pu_location_id").isNotNull())
     daily = rides.groupBy("pu_location_id", F.to_date("pick_up_datetime").alias("pickup_date")).agg(
-        F.sum(exact_decimal(F.col("total_amount"))).cast("decimal(38,6)").alias("rev")
+        money_sum("total_amount").alias("rev")
     )
     per_id = Window.partitionBy("pu_location_id")
     spans = daily.select(
@@ -46,19 +45,31 @@ def daily_revenue_anomalies(cleaned: DataFrame, lookback: int = LOOKBACK_DAYS,
         ).alias("pickup_date"),
     ).distinct()
     rows = reach.join(spans.select("pu_location_id", "pickup_date", "rev"), ["pu_location_id", "pickup_date"], "left")
-    rows = rows.withColumn("rev", F.coalesce("rev", F.lit(0).cast("decimal(38,6)")))
+    exact, rest = money_parts(F.coalesce("rev", F.lit(0.0)))
+    rows = rows.select("*", F.coalesce(exact, F.lit(0).cast("decimal(18,6)")).alias("e"), rest.alias("r"))
     day = _day_number(F.col("pickup_date"))
     trailing = Window.partitionBy("pu_location_id").orderBy(day).rangeBetween(-lookback, -1)
-    s = F.coalesce(F.sum("rev").over(trailing), F.lit(0))
-    ss = F.coalesce(F.sum(F.col("rev") * F.col("rev")).over(trailing), F.lit(0))
+
+    def total(value):
+        return F.coalesce(F.sum(value).over(trailing), F.lit(0))
+
+    # Revenue is e + r, so its square is e*e + r*(2e + r): the decimal part of both
+    # sums is exact, which keeps the deviation of equal days at zero.
+    e, r = F.col("e"), F.col("r")
     n = F.least(F.lit(lookback), F.datediff("pickup_date", "first_date"))
-    stats = rows.select("pu_location_id", "pickup_date", "rev", s.alias("s"), ss.alias("ss"), n.alias("n"))
-    stats = stats.filter(F.col("n") >= min_days)
-    mean = F.col("s").cast("double") / F.col("n")
-    var = (F.col("ss") * F.col("n") - F.col("s") * F.col("s")).cast("double") / (F.col("n") * F.col("n"))
+    stats = rows.select(
+        "pu_location_id", "pickup_date", F.coalesce("rev", F.lit(0.0)).alias("revenue"), n.alias("n"),
+        total(e).alias("se"), total(r).alias("sr"),
+        total(e * e).alias("see"), total(r * (e.cast("double") * 2 + r)).alias("srr"),
+    ).filter(F.col("n") >= min_days)
+    spread = (
+        (F.col("see") * F.col("n") - F.col("se") * F.col("se")).cast("double")
+        + F.col("srr") * F.col("n") - F.col("sr") * (F.col("se").cast("double") * 2 + F.col("sr"))
+    )
     out = stats.select(
-        "pu_location_id", "pickup_date", F.col("rev").cast("double").alias("revenue"),
-        mean.alias("mean"), F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd"),
+        "pu_location_id", "pickup_date", "revenue",
+        ((F.col("se").cast("double") + F.col("sr")) / F.col("n")).alias("mean"),
+        (F.sqrt(F.greatest(spread, F.lit(0.0))) / F.col("n")).alias("sd"),
     )
     flagged = out.filter((F.col("sd") > 0) & (F.abs(F.col("revenue") - F.col("mean")) > threshold * F.col("sd")))
     return flagged.withColumn("z", (F.col("revenue") - F.col("mean")) / F.col("sd"))

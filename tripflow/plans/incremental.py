@@ -122,7 +122,7 @@ def upsert_vendors(spark: SparkSession, raw: DataFrame, base: str) -> DataFrame:
 
 # ---- pickup-zone revenue mart, merged batch by batch -------------------------------------
 
-MART_DDL = "pick_up_zone string, trips long, amount decimal(38,6)"
+MART_DDL = "pick_up_zone string, trips long, amount double"
 
 
 def upsert_zone_revenue(spark: SparkSession, raw: DataFrame, locations: DataFrame, base: str) -> DataFrame:
@@ -137,11 +137,11 @@ def upsert_zone_revenue(spark: SparkSession, raw: DataFrame, locations: DataFram
     matched = pickup_matches(cleaned_pending(spark, raw, pending), locations)
     batch_totals = matched.groupBy(F.col("zone").alias("pick_up_zone")).agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
-        F.sum(P.exact_decimal(F.col("total_amount"))).cast("decimal(38,6)").alias("amount"),
+        P.money_sum("total_amount").alias("amount"),
     )
     current = latest_batch(read_batches(spark, table, MART_DDL, before=run)).drop(BATCH)
     merged = current.unionByName(batch_totals).groupBy("pick_up_zone").agg(
-        F.sum("trips").cast("long").alias("trips"), F.sum("amount").cast("decimal(38,6)").alias("amount")
+        F.sum("trips").cast("long").alias("trips"), P.money_sum("amount").alias("amount")
     )
     write_batch_partition(materialize(merged), table, run)
     write_batch_partition(materialize(pending), ledger, run)
@@ -150,7 +150,7 @@ def upsert_zone_revenue(spark: SparkSession, raw: DataFrame, locations: DataFram
 
 def current_zone_revenue(spark: SparkSession, base: str) -> DataFrame:
     mart = latest_batch(read_batches(spark, os.path.join(base, "mart"), MART_DDL))
-    return mart.select("pick_up_zone", "trips", F.col("amount").cast("double").alias("total_profit"))
+    return mart.select("pick_up_zone", "trips", F.col("amount").alias("total_profit"))
 
 
 # ---- fact table with ids continuing across runs --------------------------------------------

@@ -86,7 +86,7 @@ def weighted_cells(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
 def most_profitable_zones(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
     cells = weighted_cells(cleaned, locations)
     out = cells.groupBy("pick_up_zone").agg(
-        F.sum("w_amount").cast("double").alias("total_profit")
+        money_sum("w_amount").alias("total_profit")
     )
     return by_profit(out.select("total_profit", "pick_up_zone"))
 
@@ -103,7 +103,7 @@ def most_profitable_hour_per_zone(cleaned: DataFrame, locations: DataFrame) -> D
     cells = weighted_cells(cleaned, locations)
     out = cells.groupBy(
         hour_of_day("pick_up_datetime").alias("pick_up_hour"), "pick_up_zone"
-    ).agg(F.sum("w_amount").cast("double").alias("total_profit"))
+    ).agg(money_sum("w_amount").alias("total_profit"))
     return by_hour_and_profit(out)
 
 

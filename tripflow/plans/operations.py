@@ -50,16 +50,16 @@ def monthly_settlement(raw: DataFrame) -> DataFrame:
     trips = clean_trips(once, keep_columns=list(signs))
 
     def amount(name):
-        value = P.exact_decimal(F.coalesce(name, F.lit(0.0)))
+        value = F.coalesce(name, F.lit(0.0))
         return value * F.col(f"{name}_sign") if f"{name}_sign" in signs else value
 
     per_vendor = trips.groupBy(F.date_format("pick_up_datetime", "yyyy-MM").alias("pickup_month"), "vendor_id").agg(
-        F.count(F.lit(1)).alias("trips"), *[F.sum(amount(m)).alias(m) for m in MONEY]
+        F.count(F.lit(1)).alias("trips"), *[P.money_sum(amount(m)).alias(m) for m in MONEY]
     )
     level = F.grouping_id()
     scope = F.when(level == 0, "vendor").when(level == 1, "month").otherwise("all")
     totals = per_vendor.rollup("pickup_month", "vendor_id").agg(
-        scope.alias("scope"), F.sum("trips").alias("trips"), *[F.sum(m).cast("double").alias(m) for m in MONEY]
+        scope.alias("scope"), F.sum("trips").alias("trips"), *[P.money_sum(m).alias(m) for m in MONEY]
     )
     return totals.select("scope", "pickup_month", "vendor_id", "trips", *MONEY)
 

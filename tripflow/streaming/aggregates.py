@@ -20,7 +20,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import exact_decimal
+from tripflow.functions.parsing import money_sum
 from tripflow.functions.timeparts import hour_start
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
@@ -31,7 +31,7 @@ from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_ba
 from tripflow.streaming.arrivals import CHECKPOINT, LEDGER, new_versions
 
 
-ZONE_DDL = "pick_up_zone string, trips long, amount decimal(38,6)"
+ZONE_DDL = "pick_up_zone string, trips long, amount double"
 ZONES = "zone_revenue"
 
 
@@ -50,11 +50,11 @@ def process_zone_revenue_batch(spark: SparkSession, notices: DataFrame, lines: D
     matched = pickup_matches(clean_trips(good), locations)
     batch_totals = matched.groupBy(F.col("zone").alias("pick_up_zone")).agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
-        F.sum(exact_decimal(F.col("total_amount"))).cast("decimal(38,6)").alias("amount"),
+        money_sum("total_amount").alias("amount"),
     )
     before = latest_batch(read_batches(spark, os.path.join(base, ZONES), ZONE_DDL, before=batch_id)).drop(BATCH)
     merged = before.unionByName(batch_totals).groupBy("pick_up_zone").agg(
-        F.sum("trips").cast("long").alias("trips"), F.sum("amount").cast("decimal(38,6)").alias("amount")
+        F.sum("trips").cast("long").alias("trips"), money_sum("amount").alias("amount")
     )
     write_batch_partition(merged, os.path.join(base, ZONES), batch_id)
     write_batch_partition(versions, os.path.join(base, LEDGER), batch_id)
@@ -73,7 +73,7 @@ def start_zone_revenue(spark: SparkSession, notices: DataFrame, lines: DataFrame
 def zone_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The current totals: the snapshot of the last micro-batch."""
     latest = latest_batch(read_batches(spark, os.path.join(base, ZONES), ZONE_DDL))
-    return latest.select("pick_up_zone", "trips", F.col("amount").cast("double").alias("total_profit"))
+    return latest.select("pick_up_zone", "trips", F.col("amount").alias("total_profit"))
 
 
 # ---- hourly windows with a per-step watermark ---------------------------------------
@@ -81,7 +81,7 @@ def zone_revenue(spark: SparkSession, base: str) -> DataFrame:
 OPEN = "open_windows"
 CLOSED = "closed_windows"
 PROGRESS = "progress"
-WINDOW_DDL = "pu_location_id long, window_start timestamp_ntz, trips long, revenue decimal(38,6)"
+WINDOW_DDL = "pu_location_id long, window_start timestamp_ntz, trips long, revenue double"
 PROGRESS_DDL = "max_pickup timestamp_ntz"
 
 
@@ -114,13 +114,13 @@ def process_window_batch(spark: SparkSession, notices: DataFrame, lines: DataFra
     )
     batch_windows = kept.groupBy("pu_location_id", hour_start("pick_up_datetime").alias("window_start")).agg(
         F.count(F.lit(1)).cast("long").alias("trips"),
-        F.sum(exact_decimal(F.col("total_amount"))).cast("decimal(38,6)").alias("revenue"),
+        money_sum("total_amount").alias("revenue"),
     )
     open_before = latest_batch(
         read_batches(spark, os.path.join(base, OPEN), WINDOW_DDL, before=batch_id)
     ).drop(BATCH)
     merged = open_before.unionByName(batch_windows).groupBy("pu_location_id", "window_start").agg(
-        F.sum("trips").cast("long").alias("trips"), F.sum("revenue").cast("decimal(38,6)").alias("revenue")
+        F.sum("trips").cast("long").alias("trips"), money_sum("revenue").alias("revenue")
     )
     new_max = all_steps.agg(F.max("step_max").alias("max_pickup"))
     # A one-row table joined on a constant key: the watermark after this batch.
@@ -150,5 +150,5 @@ def hourly_windows(spark: SparkSession, base: str) -> DataFrame:
     closed = read_batches(spark, os.path.join(base, CLOSED), WINDOW_DDL).drop(BATCH)
     still_open = latest_batch(read_batches(spark, os.path.join(base, OPEN), WINDOW_DDL)).drop(BATCH)
     return closed.unionByName(still_open).select(
-        "pu_location_id", "window_start", "trips", F.col("revenue").cast("double").alias("revenue")
+        "pu_location_id", "window_start", "trips", "revenue"
     )
