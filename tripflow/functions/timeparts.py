@@ -79,3 +79,10 @@ def hour_start(ts) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+def epoch_seconds(ts) -> Column:
+    """Whole seconds from 1970-01-01 00:00:00 on the same wall clock, as a long."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)

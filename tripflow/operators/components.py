@@ -10,14 +10,7 @@ neighbours of a node together in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.session import scratch_path
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tripflow.session import saved
 
 
 def _attach_larger(edges: DataFrame) -> DataFrame:

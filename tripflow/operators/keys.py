@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from tripflow.session import materialize
+from tripflow.session import materialize, saved
 
 _POSITION_BITS = 33
 
@@ -134,3 +134,18 @@ def with_file_row_id(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
     joined = tagged.join(bounded_broadcast(offsets), "_file", "inner")
     ident = (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long").alias(name)
     return joined.select(*cols, ident)
+
+
+def with_sorted_id(df: DataFrame, name: str, order: list) -> DataFrame:
+    """Append ``name``: each row's place, from 1, when all rows are sorted by ``order``.
+
+    NULL sorts first and rows equal in ``order`` take any order.  The rows are
+    range-partitioned, sorted and stored; files are named by partition, so
+    numbering them in the order of their names gives the places.  Rows that are
+    equal throughout are told apart by where they were read, so even a value
+    that a third of all rows share is spread over many partitions.
+    """
+    keys = [*[F.col(c).asc_nulls_first() for c in order], F.col("_tie")]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = tied.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
+    return with_file_row_id(saved(ordered, "sorted"), name)

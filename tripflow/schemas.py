@@ -57,6 +57,9 @@ LANDED_LINES_SCHEMA = T.StructType(
     ]
 )
 
+# The raw table of loaded lines: where each line stood, and its fields as text.
+RAW_LINES_SCHEMA = T.StructType([*LANDED_LINES_SCHEMA.fields[:3], *RAW_TRIP_SCHEMA.fields])
+
 ARRIVALS_SCHEMA = T.StructType(
     [
         T.StructField("arrival_id", T.LongType(), False),
