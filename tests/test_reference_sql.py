@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of
 from tripflow import jobs
-from tripflow.plans import analytics, anomalies, audits, cleaning, dimensions, files, incremental, marts
+from tripflow.plans import analytics, anomalies, audits, cleaning, dimensions, files, incremental, marts, matching, warehouse
 from tripflow.sources import landed, lookup
 from tripflow.streaming import reference_sql
 
@@ -67,6 +67,11 @@ CASES = {
     "upsert_dim_vendor": (jobs.upsert_dim_vendor, dimensions.DIM_VENDOR_SQL),
     "upsert_zone_revenue": (jobs.upsert_zone_revenue, incremental.UPSERT_ZONE_REVENUE_SQL),
     "replace_rewritten_files": (jobs.replace_rewritten_files, incremental.REPLACE_REWRITTEN_FILES_SQL),
+    "rewritten_file_changes": (jobs.rewritten_file_changes, files.REWRITTEN_FILE_CHANGES_SQL),
+    "ride_pooling_potential": (jobs.ride_pooling_potential, matching.RIDE_POOLING_POTENTIAL_SQL),
+    "fewest_taxis_needed": (jobs.fewest_taxis_needed, matching.FEWEST_TAXIS_NEEDED_SQL),
+    "find_corrected_trips": (jobs.find_corrected_trips, matching.FIND_CORRECTED_TRIPS_SQL),
+    "sync_warehouse_with_landing": (jobs.sync_warehouse_with_landing, warehouse.SYNCED_HOUR_MART_SQL),
     "tip_rate_by_payment_type": (jobs.tip_rate_by_payment_type, analytics.TIP_RATE_BY_PAYMENT_TYPE_SQL),
     "airport_trips_by_hour": (jobs.airport_trips_by_hour, analytics.AIRPORT_TRIPS_BY_HOUR_SQL),
     "congestion_charge_adoption": (jobs.congestion_charge_adoption, analytics.CONGESTION_CHARGE_ADOPTION_SQL),

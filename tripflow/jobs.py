@@ -24,19 +24,34 @@ from tripflow.plans import graph as GR
 from tripflow.plans import operations as OP
 from tripflow.plans import incremental as INC
 from tripflow.plans import facts as FT
+from tripflow.plans import layout as LA
 from tripflow.plans import marts as M
+from tripflow.plans import matching as MA
 from tripflow.plans import models as ML
 from tripflow.plans.cleaning import clean_trips as _clean
 from tripflow.plans.cleaning import cleaning_audit as _cleaning_audit
 from tripflow.plans.elt import run_elt as _run_elt
+from tripflow.plans.publishing import publish_checked
+from tripflow.plans.warehouse import warehouse_tables
+from tripflow.schemas import RAW_LINES_SCHEMA
 from tripflow.session import scratch_path
 from tripflow.sources import csv_files as CSV
 from tripflow.sources import landed as L
 from tripflow.sources import tables
 from tripflow.sources.lookup import load_lookup_lines
-from tripflow.sources.tablestore import append_rows, ensure_database, qualified, replace_table
+from tripflow.sources.tablestore import (
+    append_rows,
+    create_table,
+    ensure_database,
+    put_in_place,
+    qualified,
+    replace_table,
+    rewrite_table,
+    widen_table,
+)
 from tripflow.streaming import aggregates as SA
 from tripflow.streaming import arrivals as SR
+from tripflow.streaming.warehouse import start_warehouse_sync
 
 
 def cleaned_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,6 +95,13 @@ def open_database(spark: SparkSession, database: str = None) -> str:
 
 # ---- loading ----------------------------------------------------------------
 
+def append_raw_lines(rows: DataFrame, database: str) -> None:
+    """Add loaded lines to the raw table, which is created as all text but for the line number."""
+    raw = qualified(database, "raw_trip_lines")
+    create_table(rows.sparkSession, raw, RAW_LINES_SCHEMA)
+    append_rows(rows, raw)
+
+
 def load_trip_files(spark, source_dir, database=None):
     """Append every landed trip file version to the raw table as string rows.
 
@@ -87,7 +109,7 @@ def load_trip_files(spark, source_dir, database=None):
     """
     name = open_database(spark, database)
     lines = tables.landed_lines(spark, source_dir)
-    append_rows(L.load_trip_lines(lines), qualified(name, "raw_trip_lines"))
+    append_raw_lines(L.load_trip_lines(lines), name)
     replace_table(L.reject_report(lines), qualified(name, "load_rejects"))
     return spark.table(qualified(name, "raw_trip_lines"))
 
@@ -107,7 +129,7 @@ def load_reject_report(spark, source_dir):
 def quarantine_bad_lines(spark, source_dir, database):
     """Set aside lines that cannot be loaded or cleaned, with the reason; load the others."""
     lines = tables.landed_lines(spark, source_dir)
-    append_rows(L.loadable_rows(lines), qualified(database, "raw_trip_lines"))
+    append_raw_lines(L.loadable_rows(lines), database)
     return L.quarantine(lines)
 
 
@@ -119,6 +141,13 @@ def clean_trips(spark, source_dir, database):
     return cleaned_trips(spark, source_dir)
 
 
+def cluster_trip_files(spark, source_dir, database=None, files=64):
+    """Store the cleaned trips so that filters on time or place skip files; what each file holds."""
+    table = qualified(open_database(spark, database), "taxi_trips_clustered")
+    replace_table(LA.cluster_by_time_and_place(cleaned_trips(spark, source_dir), files), table)
+    return LA.file_ranges(spark.table(table))
+
+
 def cleaning_audit(spark, source_dir):
     """Rows dropped by each cleaning rule and kept rows changed by each repair."""
     return _cleaning_audit(tables.trip_records(spark, source_dir))
@@ -142,10 +171,18 @@ def build_dim_trip_time_pairs(spark, source_dir, database):
     return D.dim_trip_time_pairs(cleaned_trips(spark, source_dir))
 
 
-@publishes("dim_locations")
-def build_dim_locations(spark, source_dir, database):
-    """Typed zone lookup rows with their quotes removed; repeats kept."""
-    return D.dim_locations_from_raw(load_zone_lookup(spark, source_dir, database))
+def build_dim_locations(spark, source_dir, database=None):
+    """Typed zone lookup rows with their quotes removed; repeats kept.
+
+    The file is loaded as text into a table that its typed form then replaces
+    and that takes the dimension's place when it is complete.
+    """
+    name = open_database(spark, database)
+    loading, table = qualified(name, "dim_locations_loading"), qualified(name, "dim_locations")
+    replace_table(load_lookup_lines(tables.zone_lookup(spark, source_dir)), loading)
+    rewrite_table(spark, loading, D.dim_locations_from_raw)
+    put_in_place(spark, loading, table)
+    return spark.table(table)
 
 
 @publishes("fct_taxi_trips")
@@ -160,15 +197,37 @@ def build_fct_taxi_trips_final(spark, source_dir, database):
     return with_file_row_id(build_fct_taxi_trips(spark, source_dir, database), "trip_id")
 
 
-@publishes("fct_taxi_trips")
+@publishes("fct_taxi_trips_final")
 def build_fct_taxi_trips_pairs(spark, source_dir, database):
-    """One fact row per cleaned trip with its time pair's id and a trip id."""
+    """One fact row per cleaned trip with its time pair's id and a trip id.
+
+    Also replaces the fact table without trip ids and the time dimension that
+    both refer to.
+    """
     cleaned = clean_trips(spark, source_dir, database)
-    fact = qualified(database, "fct_taxi_trips")
-    replace_table(FT.fct_taxi_trips_pairs(cleaned, D.dim_trip_time_pairs(cleaned)), fact)
+    times, fact = qualified(database, "dim_trip_time"), qualified(database, "fct_taxi_trips")
+    replace_table(D.dim_trip_time_pairs(cleaned), times)
+    replace_table(FT.fct_taxi_trips_pairs(cleaned, spark.table(times)), fact)
     return with_file_row_id(spark.table(fact), "trip_id")
 
 
+def add_codes_to_fact(spark, source_dir, database=None):
+    """The published fact table with each trip's rate code and payment type added.
+
+    Starts from the tables of ``build_fct_taxi_trips_pairs``, which are built
+    first if ``database`` has no fact table.
+    """
+    name = open_database(spark, database)
+    fact, times = qualified(name, "fct_taxi_trips_final"), qualified(name, "dim_trip_time")
+    if not spark.catalog.tableExists(fact):
+        build_fct_taxi_trips_pairs(spark, source_dir, name)
+    codes = list(FT.CODES.values())
+    if not set(codes) <= set(spark.table(fact).columns):
+        rows = FT.fact_with_codes(spark.table(fact), spark.table(times), tables.trip_records(spark, source_dir))
+        widen_table(spark, fact, dict.fromkeys(codes, "string"), rows)
+    return FT.with_times(spark.table(fact), spark.table(times))
+
+
 # ---- marts -------------------------------------------------------------------
 
 @publishes("most_profitable_zones", sort=M.by_profit)
@@ -243,6 +302,20 @@ def run_elt_pairs(spark, source_dir, database="taxi_trips_pairs", location=None)
     )
 
 
+def publish_checked_tables(spark, source_dir, database=None, base=None):
+    """Build all ten tables aside and publish them together if they pass the checks.
+
+    ``base`` is the folder that holds the tables of every run.
+    """
+    return publish_checked(
+        spark,
+        tables.trip_records(spark, source_dir),
+        load_lookup_lines(tables.zone_lookup(spark, source_dir)),
+        database or f"checked_{uuid.uuid4().hex[:12]}",
+        base or scratch_path(spark, "checked"),
+    )
+
+
 # ---- audits --------------------------------------------------------------------
 
 def raw_column_profile(spark, source_dir):
@@ -384,6 +457,21 @@ def fleet_in_use_by_hour(spark, source_dir):
     return OP.fleet_in_use(cleaned_trips(spark, source_dir))
 
 
+def ride_pooling_potential(spark, source_dir, max_wait_minutes=5):
+    """Per route, the trips that could have shared a taxi and the rides that would save."""
+    return MA.ride_pooling_potential(cleaned_trips(spark, source_dir), max_wait_minutes)
+
+
+def fewest_taxis_needed(spark, source_dir):
+    """Per date and location, the taxis that must stand ready and those left there at the end."""
+    return MA.fewest_taxis_needed(cleaned_trips(spark, source_dir))
+
+
+def find_corrected_trips(spark, source_dir, max_shift_minutes=2):
+    """Trips that look like a corrected copy of one loaded earlier, side by side with it."""
+    return MA.find_corrected_trips(cleaned_trips(spark, source_dir), max_shift_minutes)
+
+
 def hourly_demand_by_zone(spark, source_dir):
     """Trips, revenue and passengers per pickup id and clock hour."""
     return AN.hourly_demand_by_zone(cleaned_trips(spark, source_dir))
@@ -424,6 +512,11 @@ def latest_file_versions(spark, source_dir):
     return FI.latest_file_versions(tables.file_arrivals(spark, source_dir))
 
 
+def rewritten_file_changes(spark, source_dir):
+    """Trips added and removed by each rewritten file against its previous version."""
+    return FI.rewritten_file_changes(tables.file_arrivals(spark, source_dir), tables.landed_lines(spark, source_dir))
+
+
 def file_arrival_lag(spark, source_dir):
     """Per file month: how many hours after the month ends its files first arrive."""
     return FI.file_arrival_lag(tables.file_arrivals(spark, source_dir))
@@ -527,6 +620,18 @@ def replace_rewritten_files(spark, source_dir, base=None):
     return INC.replace_rewritten(spark, notices, lines, base)
 
 
+def sync_warehouse_with_landing(spark, source_dir, base=None):
+    """Keep all tables in step with the landed files; returns the hourly revenue mart.
+
+    Notices are taken as a stream, so a run goes on where the last one on the
+    same ``base`` stopped.
+    """
+    base = base or scratch_path(spark, "warehouse-sync")
+    lines, lookup = tables.landed_lines(spark, source_dir), tables.zone_lookup(spark, source_dir)
+    SR.run_until_idle(start_warehouse_sync(spark, _notices(spark, source_dir), lines, lookup, base))
+    return warehouse_tables(spark, base)["most_profitable_hour_per_zone"]
+
+
 # ---- landing -------------------------------------------------------------------------
 
 def stamp_and_land(spark, source_dir, landing_uri=None):

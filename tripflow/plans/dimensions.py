@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import parsing as P
 from tripflow.functions import timeparts as TP
-from tripflow.operators.keys import require_keys, with_dense_id
+from tripflow.operators.keys import require_keys, with_file_row_id
 from tripflow.schemas import TIME_PAIR, TRIP_TIME_COLUMNS
+from tripflow.session import saved
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
 from tripflow.sources.lookup import RAW_LOOKUP_SQL, load_lookup_lines
 
@@ -36,11 +37,6 @@ def time_parts(df: DataFrame) -> DataFrame:
     )
 
 
-def trips_with_time_id(cleaned: DataFrame) -> DataFrame:
-    """Cleaned trips, each numbered with its own ``trip_time_id`` (trip grain)."""
-    return with_dense_id(cleaned, "trip_time_id")
-
-
 def dim_trip_time(cleaned_with_id: DataFrame) -> DataFrame:
     """Trip grain: one time row per cleaned trip, repeats included."""
     return time_parts(cleaned_with_id.select("trip_time_id", *TIME_PAIR)).select(
@@ -50,8 +46,8 @@ def dim_trip_time(cleaned_with_id: DataFrame) -> DataFrame:
 
 def dim_trip_time_pairs(cleaned: DataFrame) -> DataFrame:
     """Pair grain: one time row per distinct (pickup, dropoff) pair."""
-    pairs = cleaned.select(*TIME_PAIR).distinct()
-    numbered = with_dense_id(pairs, "trip_time_id")
+    pairs = saved(cleaned.select(*TIME_PAIR).distinct(), "time-pairs")
+    numbered = with_file_row_id(pairs, "trip_time_id")
     return time_parts(numbered).select(*TRIP_TIME_COLUMNS)
 
 

@@ -51,47 +51,49 @@ def run_elt(
     holds the tolerantly loaded lookup rows (``LocationID``, ``Borough``,
     ``Zone``, ``service_zone`` as text, quotes kept).
     """
-    if grain not in ("trip", "pair"):
-        raise ValueError("grain must be 'trip' or 'pair'")
     ensure_database(spark, database, location)
 
-    def name(t):
-        return qualified(database, t)
+    def publish(df, table):
+        replace_table(df, qualified(database, table))
+        return spark.table(qualified(database, table))
+
+    build_tables(raw_trips, raw_lookup, grain, publish)
+    return table_row_counts(spark, database)
 
-    def publish(df, t):
-        replace_table(df, name(t))
-        return spark.table(name(t))
 
-    raw = publish(raw_trips.select(*RAW_TRIP_COLUMNS), "raw_taxi_trips")
-    cleaned = publish(clean_trips(raw), "taxi_trips_cleaned")
-    publish(D.dim_vendor(cleaned), "dim_vendor")
+def build_tables(raw_trips: DataFrame, raw_lookup: DataFrame, grain: str, publish,
+                 require_vendor: bool = True) -> dict[str, DataFrame]:
+    """Build the ten tables in order; returns each as ``publish`` stored it.
+
+    ``publish(df, table)`` writes a table as Parquet and returns it read back.
+    A cleaned trip without a vendor id stops the run if ``require_vendor``.
+    """
+    if grain not in ("trip", "pair"):
+        raise ValueError("grain must be 'trip' or 'pair'")
+    built = {}
+
+    def add(table, df):
+        built[table] = publish(df, table)
+        return built[table]
+
+    cleaned = add("taxi_trips_cleaned", clean_trips(add("raw_taxi_trips", raw_trips.select(*RAW_TRIP_COLUMNS))))
+    add("dim_vendor", D.dim_vendor(cleaned, check=require_vendor))
+    # Written tables are numbered from file metadata, the same on every read, so
+    # the time dimension and the fact tables agree without copies of their own.
     if grain == "trip":
-        # The cleaned and fact tables are written Parquet: their rows are
-        # numbered from file metadata, the same on every read, so the time
-        # dimension and the fact table agree without copying either table.
         with_id = with_file_row_id(cleaned, "trip_time_id")
-        publish(D.dim_trip_time(with_id), "dim_trip_time")
-        locations = publish(D.dim_locations_from_raw(raw_lookup), "dim_locations")
-        fact = publish(FT.fct_taxi_trips(with_id), "fct_taxi_trips")
-        publish(with_file_row_id(fact, "trip_id"), "fct_taxi_trips_final")
-        publish(M.most_profitable_zones(cleaned, locations), "most_profitable_zones")
-        publish(M.passenger_counts_per_zone(cleaned, locations), "passenger_counts_per_zone")
-        publish(M.most_profitable_hour_per_zone(cleaned, locations), "most_profitable_hour_per_zone")
+        add("dim_trip_time", D.dim_trip_time(with_id))
+        fact = FT.fct_taxi_trips(with_id)
+        marts = [M.most_profitable_zones, M.passenger_counts_per_zone, M.most_profitable_hour_per_zone]
     else:
-        times = publish(D.dim_trip_time_pairs(cleaned), "dim_trip_time")
-        locations = publish(D.dim_locations_from_raw(raw_lookup), "dim_locations")
-        final = publish(
-            FT.fct_taxi_trips_final(FT.fct_taxi_trips_pairs(cleaned, times)),
-            "fct_taxi_trips_final",
-        )
-        publish(final.drop("trip_id"), "fct_taxi_trips")
-        publish(M.most_profitable_zones_pairs(cleaned, locations), "most_profitable_zones")
-        publish(M.passenger_counts_per_zone_pairs(cleaned, locations), "passenger_counts_per_zone")
-        publish(
-            M.most_profitable_hour_per_zone_pairs(cleaned, locations),
-            "most_profitable_hour_per_zone",
-        )
-    return table_row_counts(spark, database)
+        times = add("dim_trip_time", D.dim_trip_time_pairs(cleaned))
+        fact = FT.fct_taxi_trips_pairs(cleaned, times)
+        marts = [M.most_profitable_zones_pairs, M.passenger_counts_per_zone_pairs, M.most_profitable_hour_per_zone_pairs]
+    locations = add("dim_locations", D.dim_locations_from_raw(raw_lookup))
+    add("fct_taxi_trips_final", with_file_row_id(add("fct_taxi_trips", fact), "trip_id"))
+    for table, mart in zip(PUBLISHED_TABLES[-len(marts):], marts):
+        add(table, mart(cleaned, locations))
+    return built
 
 
 def table_row_counts(spark: SparkSession, database: str) -> DataFrame:
