@@ -21,8 +21,12 @@ from tripflow.llm.simhash import near_duplicates
 from tripflow.llm.token_files import read_token_files, write_token_files
 from tripflow.llm.toxicity import Grammar, fit_grammar, toxicity
 from tripflow.llm.url_templates import judge_urls
+from tripflow.llm.whitening import fit_whitening, on_grid, whiten
 from tripflow.session import scratch_path
 
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+)
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -126,3 +130,18 @@ def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     grammar = toxicity_grammar(spark, source_dir, docs)
     found = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), toxicity(grammar, F.col("text")).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding on the 16 leading components of all distinct ones, scaled to unit variance."""
+    vectors = on_grid(table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    model = fit_whitening(vectors)
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], WHITENED)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained])
+    rows = whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
