@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.collocations import collocations
 from tripflow.llm.decontamination import with_contamination, words_hit
 from tripflow.llm.exact_dedup import DigestIndex, exact_duplicates
 from tripflow.llm.katz import katz_scores
@@ -145,3 +146,8 @@ def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
         "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most."""
+    return collocations(table(spark, source_dir, "documents"), max_words=3, min_count=10, top=2000)
