@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.collocations import collocations
 from tripflow.llm.decontamination import with_contamination, words_hit
 from tripflow.llm.exact_dedup import DigestIndex, exact_duplicates
+from tripflow.llm.jaccard_join import similar_documents
 from tripflow.llm.katz import katz_scores
 from tripflow.llm.labelled import fold
 from tripflow.llm.language import fit_languages, language
@@ -151,3 +152,8 @@ def whiten_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 2,000 phrases of each language that hold together most."""
     return collocations(table(spark, source_dir, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def join_similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents linked by sharing four fifths of their five-word shingles."""
+    return similar_documents(table(spark, source_dir, "documents"), words=5, percent=80)
