@@ -57,6 +57,7 @@ def test_equals_a_count_of_all_phrases(spark, monkeypatch, max_words, part):
     monkeypatch.setattr(collocations, "DICTIONARY_WORDS", part)
     if part < 100:
         monkeypatch.setattr(collocations, "TASK_KEYS", 50)
+        monkeypatch.setattr(collocations, "LEAST_SHARDS", 3)
         monkeypatch.setattr(collocations, "SEGMENT", 10)
     rng = random.Random(4)
     words = ["New", "york", "CITY", "é", "Éa", "a", "b", "c", "\x1c", "\xa0x", "of", "the", "日本"]

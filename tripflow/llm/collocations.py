@@ -23,8 +23,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BREAKS = ".,;:!?\n\v\f\r"  # a phrase never reaches over these
 PREPARED = bytes.maketrans((UPPER + "\t" + BREAKS).encode(), (LOWER + " " + "\n" * len(BREAKS)).encode())
 DICTIONARY_WORDS = 1 << 20
-TASK_KEYS = 1 << 22
-SHARD_KEYS = 1 << 24
+TASK_KEYS = 1 << 20
+SHARD_KEYS = 1 << 22
+LEAST_SHARDS = 128
 SEGMENT = 1 << 22
 
 
@@ -108,7 +109,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, max_words: int, min_count:
     half = (max_words * bits + 1) // 2
     if half > 63:
         raise ValueError(f"{max_words} words of {bits} bits do not fit a key of 126 bits")
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total * (max_words - 1) // SHARD_KEYS)
+    shards = max(LEAST_SHARDS, int(spark.conf.get("spark.sql.shuffle.partitions")), total * (max_words - 1) // SHARD_KEYS)
     # Words beyond one dictionary are numbered in passes over the texts, each of which adds its part.
     firsts = range(1, highest + 1, DICTIONARY_WORDS)
     docs = docs.select("lang", "text")
