@@ -18,7 +18,7 @@ from tripflow.llm import jobs, katz, packing, simhash, toxicity, url_templates
 from tripflow.llm.decontamination import merged_spans, with_contamination, words_of
 from tripflow.llm.encoding import WordEncoder
 from tripflow.llm.exact_dedup import exact_duplicates
-from tripflow.llm.language import fit_languages, language
+from tripflow.llm.language import fit_languages, language, words_of
 from tripflow.llm.quality import fit_quality, quality
 from tripflow.llm.token_files import read_token_files, write_token_files
 from tripflow.session import scratch_path
@@ -306,3 +306,13 @@ def test_classifiers_take_odd_rows(spark, odd):
         assert len(rows) == count and all(0 <= r.q <= 1 and 0 <= r.t <= 1 and 0 <= r.l.score <= 1 for r in rows)
         assert all(r.l.lang == "und" for r in rows if not re.search(r"\w", r.text or ""))
     assert fit_languages(odd.limit(0)) is None
+
+
+def test_every_hostile_clause_counts():
+    grammar = toxicity.Grammar({"fool"})
+    scores = [grammar.score("You fool. " * n) for n in range(1, 7)]
+    assert scores == sorted(set(scores))
+
+
+def test_numerals_are_no_words():
+    assert words_of("² ½ 12 Ⅷ x² É") == ["x²", "é"] and words_of(None) == []

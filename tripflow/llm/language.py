@@ -27,6 +27,11 @@ CHUNK = 256  # words computed in step with those of other chunks
 UNKNOWN = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The text's words in lower case; numerals such as ``²`` or ``Ⅷ`` are none."""
+    return [word for word in WORD.findall((text or "").lower()) if word.isalpha() or any(map(str.isalpha, word))]
+
+
 def word_features(word: str) -> list[int]:
     """Hashed features of one lower-cased word."""
     data, crc = f"^{word}$".encode(), zlib.crc32
@@ -193,7 +198,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500, spans_per_document:
         for batch in batches:
             kinds, words = [], []
             for text, kind in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = WORD.findall((text or "").lower())
+                found = words_of(text)
                 for part in range(min(spans_per_document, -(-len(found) // SPAN))):
                     at = max(0, len(found) - SPAN) * part // max(1, spans_per_document - 1)
                     kinds.append(kind)
@@ -231,7 +236,7 @@ def language(model: LanguageModel | None, text: Column) -> Column:
                               else {"lang": UNKNOWN, "score": 0.0})
 
         for text in texts:
-            waiting.append(WORD.findall((text.as_py() or "").lower()))
+            waiting.append(words_of(text.as_py()))
             held += len(waiting[-1])
             if held > 300_000:
                 flush()

@@ -124,8 +124,9 @@ class Grammar:
         return matched
 
     def counts(self, text: str | None) -> np.ndarray:
+        """How often each output matched, on a scale on which every further clause adds, but less."""
         found = Counter(output for output, _ in self.clauses(text))
-        return np.array([min(found[output], 3) for output in OUTPUTS], float)
+        return np.log2([1 + found[output] for output in OUTPUTS])
 
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic."""
