@@ -10,6 +10,7 @@ write it first and return what they wrote.
 import functools
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,8 @@ from tripflow.plans.cleaning import cleaning_audit as _cleaning_audit
 from tripflow.plans.elt import run_elt as _run_elt
 from tripflow.plans.publishing import publish_checked
 from tripflow.plans.warehouse import warehouse_tables
-from tripflow.schemas import RAW_LINES_SCHEMA
-from tripflow.session import scratch_path
+from tripflow.schemas import RAW_LINES_SCHEMA, RAW_TRIP_COLUMNS, TIME_PAIR
+from tripflow.session import saved, scratch_path
 from tripflow.sources import csv_files as CSV
 from tripflow.sources import landed as L
 from tripflow.sources import tables
@@ -125,12 +126,20 @@ def load_reject_report(spark, source_dir):
     return L.reject_report(tables.landed_lines(spark, source_dir))
 
 
-@publishes("quarantined_lines")
-def quarantine_bad_lines(spark, source_dir, database):
-    """Set aside lines that cannot be loaded or cleaned, with the reason; load the others."""
-    lines = tables.landed_lines(spark, source_dir)
-    append_raw_lines(L.loadable_rows(lines), database)
-    return L.quarantine(lines)
+def quarantine_bad_lines(spark, source_dir, database=None):
+    """Set aside lines that cannot be loaded or cleaned, with the reason; load the others.
+
+    Lines are parsed once and kept on the executors' disks until both tables are written.
+    """
+    name = open_database(spark, database)
+    bad = qualified(name, "quarantined_lines")
+    classified = L.classify_lines(tables.landed_lines(spark, source_dir)).persist(StorageLevel.DISK_ONLY)
+    try:
+        append_raw_lines(classified.where("reason IS NULL").select(*L.LINE_KEY, *RAW_TRIP_COLUMNS), name)
+        replace_table(classified.where("reason IS NOT NULL").select(*L.LINE_KEY, "reason", "line"), bad)
+    finally:
+        classified.unpersist()
+    return spark.table(bad)
 
 
 # ---- cleaning and the star schema ------------------------------------------
@@ -162,7 +171,8 @@ def build_dim_vendor(spark, source_dir, database):
 @publishes("dim_trip_time")
 def build_dim_trip_time(spark, source_dir, database):
     """One time row per cleaned trip: day, month and hour of both ends, duration and an id."""
-    return D.dim_trip_time(with_file_row_id(clean_trips(spark, source_dir, database), "trip_time_id"))
+    times = saved(cleaned_trips(spark, source_dir).select(*TIME_PAIR), "trip-times")
+    return D.dim_trip_time(with_file_row_id(times, "trip_time_id"))
 
 
 @publishes("dim_trip_time")
