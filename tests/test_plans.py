@@ -32,11 +32,12 @@ def test_no_python_and_no_single_partition(spark, small_dir, name):
     plan = _plan(unpublished(spark, small_dir, name))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     # The only single-partition exchange allowed is the one gathering the
-    # per-partition row counts that dense ids are offset by.
+    # row counts per partition or file that dense ids are offset by.
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "_part" in lines[i + 1] and "HashAggregate" in lines[i + 1], line
+            counts = any(f"keys=[{key}#" in lines[i + 1] for key in ("_part", "_file"))
+            assert counts and "HashAggregate" in lines[i + 1], line
 
 
 def test_mart_reads_only_needed_columns(spark, small_dir):

@@ -17,16 +17,6 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(small) if seen <= max_rows else small
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Equi-join ``fact`` to ``dim`` on one key, broadcasting a small ``dim``.
-
-    Keeps every column of both sides; a NULL key never matches.
-    """
-    side = bounded_broadcast(dim, max_rows)
-    return fact.join(side, fact[fact_key] == side[dim_key], how)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner",
                    broadcast_right: bool = False) -> DataFrame:
     """Equi-join on ``keys`` where NULL equals NULL; keys appear once in the output.

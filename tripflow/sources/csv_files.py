@@ -65,8 +65,3 @@ def scan_trip_csv(spark: SparkSession, paths) -> DataFrame:
 def scan_lookup_csv(spark: SparkSession, paths) -> DataFrame:
     """Raw zone lookup rows (quotes kept) from the headered lookup file."""
     return spark.read.schema(RAW_LOOKUP_SCHEMA).options(**READ_OPTIONS).csv(paths)
-
-
-def load_tolerant(rows: DataFrame, table: str) -> None:
-    """Append every column of tolerantly read rows to a catalog table."""
-    rows.select(*rows.columns).write.mode("append").format("parquet").saveAsTable(table)
