@@ -4,7 +4,8 @@ import pytest
 
 from helpers import assert_same_rows, duck, rows_of
 from tripflow import jobs
-from tripflow.plans import analytics, anomalies, audits, cleaning, dimensions, files, incremental, marts, matching, warehouse
+from tripflow.plans import analytics, anomalies, audits, cleaning, dimensions, drift, features, files
+from tripflow.plans import incremental, marts, matching, warehouse
 from tripflow.sources import landed, lookup
 from tripflow.streaming import reference_sql
 
@@ -70,6 +71,8 @@ CASES = {
     "rewritten_file_changes": (jobs.rewritten_file_changes, files.REWRITTEN_FILE_CHANGES_SQL),
     "ride_pooling_potential": (jobs.ride_pooling_potential, matching.RIDE_POOLING_POTENTIAL_SQL),
     "fewest_taxis_needed": (jobs.fewest_taxis_needed, matching.FEWEST_TAXIS_NEEDED_SQL),
+    "batch_drift": (jobs.batch_drift, drift.BATCH_DRIFT_SQL),
+    "trip_features_at_pickup": (jobs.trip_features_at_pickup, features.TRIP_FEATURES_AT_PICKUP_SQL),
     "find_corrected_trips": (jobs.find_corrected_trips, matching.FIND_CORRECTED_TRIPS_SQL),
     "sync_warehouse_with_landing": (jobs.sync_warehouse_with_landing, warehouse.SYNCED_HOUR_MART_SQL),
     "tip_rate_by_payment_type": (jobs.tip_rate_by_payment_type, analytics.TIP_RATE_BY_PAYMENT_TYPE_SQL),

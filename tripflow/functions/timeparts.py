@@ -86,3 +86,8 @@ def epoch_seconds(ts) -> Column:
     ts = _col(ts)
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
     return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def epoch_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 on the same wall clock, as a long."""
+    return epoch_seconds(ts) * 1_000_000 + _micros_of_second(_col(ts)).cast("long")

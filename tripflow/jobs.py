@@ -20,6 +20,8 @@ from tripflow.plans import anomalies as ANOM
 from tripflow.plans import audits as AU
 from tripflow.plans import clustering as CL
 from tripflow.plans import dimensions as D
+from tripflow.plans import drift as DR
+from tripflow.plans import features as FE
 from tripflow.plans import files as FI
 from tripflow.plans import graph as GR
 from tripflow.plans import operations as OP
@@ -31,6 +33,7 @@ from tripflow.plans import matching as MA
 from tripflow.plans import models as ML
 from tripflow.plans.cleaning import clean_trips as _clean
 from tripflow.plans.cleaning import cleaning_audit as _cleaning_audit
+from tripflow.plans.dependencies import column_dependencies as _column_dependencies
 from tripflow.plans.elt import run_elt as _run_elt
 from tripflow.plans.publishing import publish_checked
 from tripflow.plans.warehouse import warehouse_tables
@@ -333,6 +336,16 @@ def raw_column_profile(spark, source_dir):
     return AU.raw_column_profile(tables.trip_records(spark, source_dir))
 
 
+def column_dependencies(spark, source_dir):
+    """Which raw columns follow from which others, to find redundant fields and the source's rules."""
+    return _column_dependencies(tables.trip_records(spark, source_dir))
+
+
+def batch_drift(spark, source_dir):
+    """How far each column's values and gaps moved between a loaded batch and the one before it."""
+    return DR.batch_drift(tables.trip_records(spark, source_dir))
+
+
 def exact_duplicate_trips(spark, source_dir):
     """Raw rows identical in all 19 columns that occur more than once, with their copies."""
     return AU.exact_duplicate_trips(tables.trip_records(spark, source_dir))
@@ -482,6 +495,11 @@ def find_corrected_trips(spark, source_dir, max_shift_minutes=2):
     return MA.find_corrected_trips(cleaned_trips(spark, source_dir), max_shift_minutes)
 
 
+def trip_features_at_pickup(spark, source_dir, window_minutes=60):
+    """Each trip with what earlier trips of its zone and route had shown by its pickup."""
+    return FE.trip_features_at_pickup(cleaned_trips(spark, source_dir), window_minutes)
+
+
 def hourly_demand_by_zone(spark, source_dir):
     """Trips, revenue and passengers per pickup id and clock hour."""
     return AN.hourly_demand_by_zone(cleaned_trips(spark, source_dir))
