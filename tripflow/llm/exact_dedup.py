@@ -7,7 +7,8 @@ sort-merge anti-join, and the rest are appended.  Documents are then decided by
 looking their digest up in the index, so running a batch again changes nothing.
 
 Only digests, ids and lengths are shuffled, never texts, and a text that a third
-of all rows share is counted in each task before anything moves.
+of all rows share is counted in each task before anything moves.  Its rows then
+stay where they are: the few most frequent digests are looked up in every task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.components import saved
 
+HOT_SHARE = 0.001  # share of all rows from which on a text's rows are not brought together
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -74,8 +76,15 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, id_column: str = "doc_
     index.add(signed)
     documents = signed.groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
     sizes = signed.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = index.rows().select("digest", "keep_id").join(sizes, "digest")
-    return documents.join(groups, "digest").select(
+    groups = saved(index.rows().select("digest", "keep_id").join(sizes, "digest"), "text-groups")
+    least = HOT_SHARE * (groups.agg(F.sum("group_size")).first()[0] or 0)
+    # Fewer than 1 / HOT_SHARE texts can hold that share, so they fit into every task.
+    hot = F.broadcast(groups.where(F.col("group_size") > least))
+    found = documents.join(hot, "digest").unionByName(
+        documents.join(F.broadcast(hot.select("digest")), "digest", "left_anti")
+        .join(groups.where(F.col("group_size") <= least), "digest")
+    )
+    return found.select(
         "doc_id",
         "keep_id",
         "group_size",
