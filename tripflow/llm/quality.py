@@ -96,6 +96,37 @@ def fit_nonnegative(
     return model
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, ridge: float = 10.0, doubt: float = 0.1) -> float:
+    """The share of positives among the unlabelled texts.
+
+    A logistic model learns from every other row to tell both sets apart.  Among
+    the remaining rows, a set of likely positives holds at least as large a share
+    of the unlabelled texts as it holds of the positives, times the prior.  The
+    prior is thus the smallest ratio of both shares, over all sets large enough
+    for their shares to be sure.
+    """
+    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 0.02
+    known, other = (
+        np.column_stack([np.clip((rows - mean) / scale, -8, 8), np.ones(len(rows))]) for rows in (positive, unlabelled)
+    )
+    learn = np.concatenate([known[::2], other[::2]])
+    truth = np.append(np.ones(len(known[::2])), np.zeros(len(other[::2])))
+    importance = np.where(truth == 1, 0.5 / max(1, truth.sum()), 0.5 / max(1, (1 - truth).sum())) * len(truth)
+    theta = np.zeros(learn.shape[1])
+    for _ in range(8):
+        p = 1 / (1 + np.exp(-np.clip(learn @ theta, -30, 30)))
+        gradient = learn.T @ (importance * (p - truth)) + ridge * theta
+        curvature = (learn * (importance * np.maximum(p * (1 - p), 1e-3))[:, None]).T @ learn + ridge * np.eye(len(theta))
+        theta -= np.linalg.solve(curvature, gradient)
+    held, mixed = np.sort(known[1::2] @ theta), np.sort(other[1::2] @ theta)
+    if not len(held) or not len(mixed):
+        return 0.5
+    shares = 1 - np.arange(len(held)) / len(held)
+    ratios = (1 - np.searchsorted(mixed, held) / len(mixed)) / shares
+    unsure = sum(np.sqrt(np.log(4 / doubt) / (2 * len(rows))) for rows in (held, mixed)) / shares
+    return float(np.clip(ratios[np.argmin(ratios + unsure)], 0.01, 0.99))
+
+
 def _feature_rows(texts: DataFrame) -> np.ndarray:
     def compute(batches):
         for batch in batches:
@@ -109,18 +140,15 @@ def _feature_rows(texts: DataFrame) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_class: int = 5_000) -> QualityModel:
     """Learn from about ``per_class`` positives and as many texts taken as unlabelled.
 
-    ``labels`` has ``doc_id`` and the 0/1 column ``label``.  Its negatives serve
-    only to estimate the class prior.  Without positives every text scores 0.5.
+    ``labels`` has ``doc_id`` and the 0/1 column ``label``, of which only the
+    positives are used.  Without positives every text scores 0.5.
     """
-    counts = {row[label]: row["count"] for row in labels.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
-    known = labels.where(F.col(label) == 1)
-    positive = _feature_rows(labelled_texts(docs, known, label, per_class)) if counts.get(1) else np.zeros((0, FEATURES))
+    positive = _feature_rows(labelled_texts(docs, labels.where(F.col(label) == 1), label, per_class))
     everything = docs.select("doc_id").withColumn("any", F.lit(0))
     unlabelled = _feature_rows(labelled_texts(docs, everything, "any", per_class))
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros(FEATURES), 0.0, np.zeros(FEATURES), np.ones(FEATURES))
-    prior = (counts[1] + 1) / (sum(counts.values()) + 2)
-    return fit_nonnegative(positive, unlabelled, prior)
+    return fit_nonnegative(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def quality(model: QualityModel, text: Column) -> Column:
