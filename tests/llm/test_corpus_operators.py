@@ -19,7 +19,7 @@ from tripflow.llm.decontamination import merged_spans, with_contamination, words
 from tripflow.llm.encoding import WordEncoder
 from tripflow.llm.exact_dedup import exact_duplicates
 from tripflow.llm.language import fit_languages, language, words_of
-from tripflow.llm.quality import fit_quality, quality
+from tripflow.llm.quality import estimate_prior, fit_quality, quality
 from tripflow.llm.token_files import read_token_files, write_token_files
 from tripflow.session import scratch_path
 
@@ -276,6 +276,45 @@ def test_templates_go_on_while_pages_differ(spark):
     assert {r.template for r in url_templates.path_templates(alike).collect()} == {"/*" * 8 + "/**"}
 
 
+def test_negation_and_reports_govern_only_what_follows():
+    grammar = toxicity.Grammar({"fool", "idiot"})
+    cases = {
+        "you will never be anything but a fool": "aimed insult", "you are never a fool": "denied",
+        "fool that says nothing": "insult", "he said you are a fool": "reported", "kill time with you": None,
+        "we will kill all of you": "threat", "we will not kill you": "denied", "ich werde dich töten": "threat",
+        "te voy a matar": "threat", "tu es un idiot": "aimed insult", "du bist kein idiot": "denied",
+    }
+    assert {text: next((o for o, _ in grammar.clauses(text)), None) for text in cases} == cases
+
+
+def test_learned_grammar_does_not_depend_on_partitions(spark, small_dir):
+    docs, labels = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("documents", "labels"))
+    first, second = (toxicity.fit_grammar(docs.repartition(n), labels) for n in (1, 7))
+    assert first.insults == second.insults and np.array_equal(first.weights, second.weights) and first.bias == second.bias
+
+
+def test_exact_duplicates_equal_brute_force(spark, monkeypatch):
+    """Random short texts, a third of them equal, with and without texts that count as hot."""
+    rng = np.random.default_rng(4)
+    texts = ["a b" if rng.random() < 0.3 else "".join(rng.choice(list("ab \t"), rng.integers(0, 6))) for _ in range(300)]
+    groups = {}
+    for i, text in enumerate(texts):
+        groups.setdefault("".join(text.split()), []).append((-len(text), i))
+    expected = {(i, min(g)[1], len(g), i == min(g)[1]) for g in groups.values() for _, i in g}
+    for share in (0.001, 0.2, 1.0):
+        monkeypatch.setattr("tripflow.llm.exact_dedup.HOT_SHARE", share)
+        found = exact_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), jobs.new_digest_index(spark))
+        assert {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in found.collect()} == expected
+
+
+def test_prior_is_found_without_negatives():
+    rng = np.random.default_rng(2)
+    good, bad = rng.normal(1.5, 1, (6_000, 5)), rng.normal(-1.5, 1, (4_000, 5))
+    for share in (0.3, 0.8):
+        mixed = np.concatenate([good[3_000 : 3_000 + int(3_000 * share)], bad[: int(3_000 * (1 - share))]])
+        assert abs(estimate_prior(good[:3_000], rng.permutation(mixed)) - share) < 0.06
+
+
 def test_toxicity_clauses():
     grammar = toxicity.Grammar({"fool", "rott*"})
     assert [o for o, _ in grammar.clauses("You fool. Not a fool, he said fool! Rotten thing; I kill time")] == [

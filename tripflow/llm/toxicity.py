@@ -1,20 +1,21 @@
 """Toxicity scoring by a weighted finite-state grammar over clauses.
 
-Five small transducers read a clause word by word: insult, threat, target,
-negation and reported speech.  Each maps word classes to states and outputs;
-composed, they form one machine whose final output says what the clause does -
-insult someone, threaten someone, or merely deny or quote such words.  Outputs
-carry weights, and a document's score adds up its matched clauses.
-
-The insult transducer's patterns (whole words and word beginnings) and the
-output weights are learned from labelled documents; the other word classes are
-short closed lists.
+Five small transducers read a clause word by word, each reading what the one
+before it writes.  A threat needs its verb next to whom it threatens.  Negation
+and reported speech govern what follows them, negation only up to a word such as
+"but".  The last two note whom the clause speaks of and the worst thing it says.
+Composed, they form one machine whose final state says what the clause does:
+insult someone, threaten someone, or merely deny or quote such words.  These
+outputs carry weights, and a document's score adds up its matched clauses.
+
+Insults (whole words and word beginnings) and the output weights are learned
+from labelled documents of any language; the other word classes are short lists
+for English, German, French and Spanish.
 """
 
 import math
 import re
 from collections import Counter
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +32,23 @@ BEGINNINGS = (4, 5, 6)
 MIXERS = [np.uint64(2 * k * 0x9E3779B97F4A7C1 + 1) for k in range(4)]
 
 # Closed word classes.
-THREATS = frozenset("kill hurt destroy burn beat stab shoot hang crush punch".split())
-TARGETS = frozenset("you your yours they them their he him his she her u ur".split())
-NEGATIONS = frozenset("not never no none nobody isn aren wasn don doesn didn without".split())
-REPORTS = frozenset("said says say told tells called calls wrote writes quoted quotes claimed claims reported".split())
+WORD_CLASSES = {
+    "threat": """kill hurt destroy burn beat stab shoot hang crush punch
+        töten umbringen schlagen verprügeln erschießen erstechen
+        tuer frapper détruire étrangler
+        matar golpear destruir quemar""",
+    "target": """you your yours they them their he him his she her u ur
+        du ihr sie tu toi vous lui elle tú ti usted ustedes ellos ella""",
+    # Pronouns that may stand before the verb whose object they are.
+    "object": "dich dir euch ihn te os",
+    "negation": """not never no none nobody isn aren wasn don doesn didn without
+        nicht kein keine keinen nie niemals ohne pas jamais aucun aucune sans nunca jamás ningún ninguna sin""",
+    "exception": "but except sondern außer sauf sino salvo excepto",
+    "report": """said says say told tells called calls wrote writes quoted quotes claimed claims reported
+        sagt sagte nannte schrieb behauptete dit disait écrit prétend dijo dice llamó escribió afirmó""",
+    "filler": "all both each every of",
+}
+CLOSED = {word: kind for kind, words in WORD_CLASSES.items() for word in words.split()}
 
 OUTPUTS = ("insult", "aimed insult", "threat", "denied", "reported")
 # Weights before anything is learned: log-odds of a document with one such clause.
@@ -42,47 +56,64 @@ PRIOR = np.array([3.0, 4.0, 4.0, 1.0, 1.0])
 PRIOR_BIAS = -2.0
 
 
-def transducer(symbol: str, states: int = 2) -> dict[tuple[int, str], int]:
-    """Transitions of a machine that remembers, up to ``states - 1``, how often it has read ``symbol``."""
-    return {(state, symbol): min(state + 1, states - 1) for state in range(states)}
-
-
-def compose(**machines: dict) -> tuple[dict, dict]:
-    """The product machine over all components: transitions and each state's outputs."""
-    names = list(machines)
-    sizes = [1 + max(machine.values()) for machine in machines.values()]
-    symbols = {symbol for machine in machines.values() for _, symbol in machine}
-    moves, outputs = {}, {}
-    for state in product(*map(range, sizes)):
-        for symbol in symbols:
-            moves[state, symbol] = tuple(machines[n].get((s, symbol), s) for n, s in zip(names, state))
-        seen = dict(zip(names, state))
-        hostile = "insult" if seen["insult"] else "threat" if seen["threat"] and seen["target"] else None
-        if hostile and seen["reported"]:
-            outputs[state] = "reported"
-        elif hostile and seen["negation"]:
-            outputs[state] = "denied"
-        elif hostile == "insult" and seen["target"]:
-            outputs[state] = "aimed insult"
-        elif hostile:
-            outputs[state] = hostile
-    return moves, outputs
-
-
-MOVES, STATE_OUTPUTS = compose(
-    insult=transducer("insult"),
-    threat=transducer("threat"),
-    target=transducer("target"),
-    negation=transducer("negation"),
-    reported=transducer("reported"),
-)
-START = (0, 0, 0, 0, 0)
-CLOSED = {
-    **dict.fromkeys(THREATS, "threat"),
-    **dict.fromkeys(TARGETS, "target"),
-    **dict.fromkeys(NEGATIONS, "negation"),
-    **dict.fromkeys(REPORTS, "reported"),
+# A transducer maps (state, symbol) to the next state and the symbol it writes.
+# Symbols without an entry are copied and leave the state as it is, or do what
+# the state's entry for ANY says.  The first entry's state is the start.
+ANY = "any"
+THREATENING = {
+    ("idle", "threat"): ("verb read", "other"),
+    ("idle", "object"): ("object read", "target"),
+    ("object read", "threat"): ("idle", "menace"),
+    ("verb read", "threat"): ("verb read", "other"),
+    ("verb read", "filler"): ("verb read", "filler"),
+    ("verb read", "target"): ("idle", "menace"),
+    ("verb read", "object"): ("idle", "menace"),
+    ("verb read", ANY): ("idle", None),
+}
+NEGATING = {
+    ("affirming", "negation"): ("denying", "other"),
+    ("denying", "exception"): ("affirming", "other"),
+    ("denying", "insult"): ("denying", "denied"),
+    ("denying", "menace"): ("denying", "denied"),
+}
+REPORTING = {
+    ("speaking", "report"): ("quoting", "other"),
+    ("quoting", "insult"): ("quoting", "reported"),
+    ("quoting", "menace"): ("quoting", "reported"),
 }
+AIMING = {("at nobody", "target"): ("at someone", "target")}
+# From the mildest to the worst that a clause can say.
+SAID = ("nothing", "reported", "denied", "insult", "menace")
+SAYING = {(worst, now): (max(worst, now, key=SAID.index), now) for worst in SAID for now in SAID[1:]}
+GRAMMAR = (THREATENING, NEGATING, REPORTING, AIMING, SAYING)
+
+
+def compose(*machines: dict) -> tuple[tuple, dict]:
+    """The start and the transitions of one machine that does what ``machines`` do one after another."""
+    start = tuple(next(iter(machine))[0] for machine in machines)
+    moves, waiting = {}, [start]
+    for states in waiting:
+        for read in ("insult", "other", *WORD_CLASSES):
+            symbol, following = read, []
+            for machine, state in zip(machines, states):
+                state, written = machine.get((state, symbol)) or machine.get((state, ANY)) or (state, None)
+                symbol = written or symbol
+                following.append(state)
+            moves[states, read] = tuple(following)
+            if moves[states, read] not in waiting:
+                waiting.append(moves[states, read])
+    return start, moves
+
+
+START, MOVES = compose(*GRAMMAR)
+
+
+def output_of(states: tuple) -> str | None:
+    """What a clause that ends in ``states`` does; None if nothing hostile."""
+    aim, worst = states[-2:]
+    if worst == "insult" and aim == "at someone":
+        return "aimed insult"
+    return {"menace": "threat", "nothing": None}.get(worst, worst)
 
 
 def patterns_of(word: str) -> list[str]:
@@ -98,14 +129,14 @@ class Grammar:
         whole = sorted(p for p in insults if not p.endswith("*"))
         begun = sorted(p[:-1] for p in insults if p.endswith("*"))
         insult = "|".join([*(rf"{re.escape(w)}\b" for w in whole), *(rf"{re.escape(b)}\w*" for b in begun)]) or r"(?!)"
-        closed = "|".join(sorted(THREATS))
+        closed = "|".join(sorted(word for word, kind in CLOSED.items() if kind == "threat"))
         # A clause matters only if it holds an insult or a threat, which one search tells.
         self.hostile = re.compile(rf"\b(?:{insult}|(?:{closed})\b)")
 
-    def symbol(self, word: str) -> str | None:
+    def symbol(self, word: str) -> str:
         if any(p in self.insults for p in patterns_of(word)):
             return "insult"
-        return CLOSED.get(word)
+        return CLOSED.get(word, "other")
 
     def clauses(self, text: str | None) -> list[tuple[str, str]]:
         """(output, clause) of every matched clause of the whole text."""
@@ -118,9 +149,9 @@ class Grammar:
             done = stop.end() if stop else len(text)
             clause, state = text[begin : stop.start() if stop else done], START
             for word in WORD.findall(clause):
-                state = MOVES.get((state, self.symbol(word)), state)
-            if state in STATE_OUTPUTS:
-                matched.append((STATE_OUTPUTS[state], clause.strip()))
+                state = MOVES[state, self.symbol(word)]
+            if output := output_of(state):
+                matched.append((output, clause.strip()))
         return matched
 
     def counts(self, text: str | None) -> np.ndarray:
@@ -155,7 +186,9 @@ def independent_texts(texts: DataFrame) -> DataFrame:
     longs = ", ".join(f"{name} long" for name in names)
     found = texts.select("text", F.col("label").cast("int")).mapInArrow(hashed, f"text string, label int, {longs}")
     for name in names:
-        found = found.dropDuplicates([name])
+        # Of copies the one with the smallest hash stays, however the rows are dealt out.
+        first = F.min(F.struct(F.xxhash64("text").alias("place"), "text", "label", *[n for n in names if n != name]))
+        found = found.groupBy(name).agg(first.alias("first")).select(name, "first.*").drop("place")
     return found.select("text", "label")
 
 
@@ -238,6 +271,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, label: str = "toxic", toxic:
     ).count().collect()
     if len({row.label for row in rows}) < 2:
         return grammar
+    rows.sort()
     shares = {row[label]: row["count"] for row in labels.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     counts = np.repeat(np.array([row.counts for row in rows]), [row["count"] for row in rows], axis=0)
     truth = np.repeat(np.array([row.label for row in rows]), [row["count"] for row in rows])
