@@ -8,6 +8,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from tripflow.llm import jobs, katz, packing, simhash, toxicity, url_templates
 from tripflow.llm.decontamination import merged_spans, with_contamination, words_of
 from tripflow.llm.encoding import WordEncoder
 from tripflow.llm.exact_dedup import exact_duplicates
-from tripflow.llm.language import fit_languages, language, words_of
+from tripflow.llm.language import fit_languages, language, word_languages, word_marginals, words_of
 from tripflow.llm.quality import estimate_prior, fit_quality, quality
 from tripflow.llm.token_files import read_token_files, write_token_files
 from tripflow.session import scratch_path
@@ -347,6 +348,31 @@ def test_classifiers_take_odd_rows(spark, odd):
     assert fit_languages(odd.limit(0)) is None
 
 
+def test_word_marginals_equal_enumeration(monkeypatch):
+    """Texts cut into chunks of three words give what summing over every labelling gives."""
+    monkeypatch.setattr("tripflow.llm.language.CHUNK", 3)
+    rng, sizes = np.random.default_rng(8), np.array([1, 7, 3, 4])
+    likelihood, switch = rng.random((15, 3)) + 0.05, rng.random((3, 3)) + 0.1
+    expected, begin = np.zeros((15, 3)), 0
+    for size in sizes:
+        for path in product(range(3), repeat=int(size)):
+            weight = switch[:, path[0]].sum() * np.prod([likelihood[begin + t, kind] for t, kind in enumerate(path)])
+            weight *= np.prod([switch[a, b] for a, b in zip(path, path[1:])])
+            expected[range(begin, begin + size), path] += weight
+        begin += size
+    expected /= expected.sum(1, keepdims=True)
+    assert np.allclose(word_marginals(likelihood.astype(np.float32), sizes, switch.astype(np.float32)), expected, atol=1e-4)
+
+
+def test_words_of_mixed_texts_are_labelled(spark):
+    """Made-up vocabularies: every word gets its own language, in order."""
+    rows = [(i, " ".join(f"{'zor' if i % 2 else 'mip'}{c}" for c in "abcdefgh"), "x" if i % 2 else "y") for i in range(40)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = spark.createDataFrame([(1, "Zora zorb zorc zord, mipa mipb mipc mipd!"), (2, None), (3, "² 12")], "id int, text string")
+    found = {r.id: [(w.word, w.lang) for w in r.words] for r in texts.select("id", word_languages(model, F.col("text")).alias("words")).collect()}
+    assert found == {1: [(w, "x") for w in "zora zorb zorc zord".split()] + [(w, "y") for w in "mipa mipb mipc mipd".split()], 2: [], 3: []}
+
+
 def test_every_hostile_clause_counts():
     grammar = toxicity.Grammar({"fool"})
     scores = [grammar.score("You fool. " * n) for n in range(1, 7)]

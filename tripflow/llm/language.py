@@ -74,18 +74,25 @@ class LanguageModel:
         result = np.zeros((len(texts), len(self.languages)))
         some = np.flatnonzero(sizes)
         if len(some):
-            likelihood = self.emissions([word for words in texts for word in words])
-            sums = expected_counts(likelihood, sizes[some], np.exp(self.transitions).astype(np.float32))
+            sums = np.add.reduceat(self.marginals(texts), (np.cumsum(sizes) - sizes)[some])
             result[some] = sums / sums.sum(1, keepdims=True)
         return result
 
+    def marginals(self, texts: list[list[str]]) -> np.ndarray:
+        """For each word of ``texts``, one after another, its probability of each language given its whole text."""
+        sizes = np.array([len(words) for words in texts if words], np.int64)
+        if not len(sizes):
+            return np.zeros((0, len(self.languages)))
+        likelihood = self.emissions([word for words in texts for word in words])
+        return word_marginals(likelihood, sizes, np.exp(self.transitions).astype(np.float32))
+
 
 def _scaled(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=tuple(range(1, rows.ndim)), keepdims=True)
 
 
-def expected_counts(likelihood: np.ndarray, sizes: np.ndarray, switch: np.ndarray) -> np.ndarray:
-    """Sum of each text's word marginals, by forward-backward over all texts at once.
+def word_marginals(likelihood: np.ndarray, sizes: np.ndarray, switch: np.ndarray) -> np.ndarray:
+    """Each word's probability of each language, by forward-backward over all texts at once.
 
     Texts are cut into chunks.  Each chunk's effect is first reduced to one small
     matrix; chaining those gives the exact messages at every chunk's ends, and
@@ -123,13 +130,11 @@ def expected_counts(likelihood: np.ndarray, sizes: np.ndarray, switch: np.ndarra
     for t, n in enumerate(active):
         message[:n] = _scaled((message[:n] @ switch) * likelihood[begin[:n] + t])
         forward[t, :n] = message[:n]
-    sums = np.zeros((len(order), k))
+    result = np.zeros((len(likelihood), k))
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
-        sums[:n] += _scaled(forward[t, :n] * after[:n])
+        result[begin[:n] + t] = _scaled(forward[t, :n] * after[:n])
         after[:n] = _scaled((after[:n] * likelihood[begin[:n] + t]) @ switch.T)
-    result = np.zeros((len(sizes), k))
-    np.add.at(result, text[order], sums)
     return result
 
 
@@ -219,8 +224,7 @@ def language(model: LanguageModel | None, text: Column) -> Column:
     everything when there is no model.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
-    learned = model and (model.languages, model.weights, model.transitions)
-    shared = learned and _broadcast(learned)
+    shared = _broadcast(model)
     built: list[LanguageModel] = []
 
     def predict(texts: pa.Array) -> pa.Array:
@@ -247,7 +251,34 @@ def language(model: LanguageModel | None, text: Column) -> Column:
     return F.arrow_udf(predict, "lang string, score double").asNondeterministic()(text)
 
 
-def _broadcast(value):
+def word_languages(model: LanguageModel | None, text: Column) -> Column:
+    """The text's words in order, as structs of ``word`` (lower case), ``lang`` and ``score``, its probability.
+
+    Null texts and texts without a letter have no words; without a model every word is ``und`` with score 0.
+    """
+    kind = pa.list_(pa.struct([("word", pa.string()), ("lang", pa.string()), ("score", pa.float64())]))
+    shared = _broadcast(model)
+    built: list[LanguageModel] = []
+
+    def label(texts: pa.Array) -> pa.Array:
+        if shared and not built:
+            built.append(LanguageModel(*shared.value))
+        result = []
+        for text in texts:
+            words = words_of(text.as_py())
+            if built:
+                shares = built[0].marginals([words])
+                found = [(built[0].languages[i], float(row[i])) for row, i in zip(shares, shares.argmax(1))]
+            else:
+                found = [(UNKNOWN, 0.0)] * len(words)
+            result.append([{"word": word, "lang": lang, "score": score} for word, (lang, score) in zip(words, found)])
+        return pa.array(result, kind)
+
+    return F.arrow_udf(label, "array<struct<word: string, lang: string, score: double>>").asNondeterministic()(text)
+
+
+def _broadcast(model: LanguageModel | None):
+    """What it takes to rebuild the model in a task."""
     from pyspark.sql import SparkSession
 
-    return SparkSession.active().sparkContext.broadcast(value)
+    return model and SparkSession.active().sparkContext.broadcast((model.languages, model.weights, model.transitions))
