@@ -1,9 +1,10 @@
 """Streams over notices that arrive in several files, with stops and restarts."""
 
 import os
-
+import shutil
 
 from helpers import assert_same_rows, duck, rows_of
+from tripflow import jobs
 from tripflow.plans.dimensions import dim_locations
 from tripflow.sources import tables
 from tripflow.streaming import aggregates as SA
@@ -76,3 +77,18 @@ def test_zone_revenue_stream_restarts_without_double_counting(spark, small_dir,
     SA.process_zone_revenue_batch(spark, tables.file_arrivals(spark, small_dir), lines, locations, base, 1)
     got = SA.zone_revenue(spark, base)
     assert_same_rows(rows_of(got), duck(small_dir).sql(R.STREAM_ZONE_REVENUE_SQL).fetchall())
+
+
+def test_notice_table_may_be_a_folder_of_files(spark, small_dir, scratch):
+    shutil.copy(tables.table_path(small_dir, tables.LANDED_LINES), scratch)
+    notices = tables.file_arrivals(spark, small_dir)
+    notices.repartition(3).write.parquet(tables.table_path(scratch, tables.FILE_ARRIVALS))
+    expected = duck(small_dir).sql(R.STREAM_CLEAN_TRIPS_SQL).fetchall()
+    assert expected
+    assert_same_rows(rows_of(jobs.stream_clean_trips(spark, scratch)), expected)
+
+
+def test_no_notices_give_an_empty_cleaned_table(spark, small_dir, scratch):
+    SR.process_notices(spark, tables.file_arrivals(spark, small_dir), tables.landed_lines(spark, small_dir), scratch, 0)
+    empty = SR.loaded_cleaned(spark, os.path.join(scratch, "none"))
+    assert empty.count() == 0 and empty.dtypes == SR.loaded_cleaned(spark, scratch).dtypes

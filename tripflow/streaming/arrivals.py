@@ -153,6 +153,13 @@ RAW_DDL = "arrival_id long, file_key string, etag string, line_no long, " + ", "
     f"`{c}` string" for c in RAW_TRIP_COLUMNS
 )
 QUARANTINE_DDL = "arrival_id long, file_key string, etag string, line_no long, reason string, line string"
+CLEANED_DDL = (
+    "file_key string, etag string, line_no long, vendor_id long, pick_up_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, passenger_count long, trip_distance_miles double, store_and_fwd_flag boolean, "
+    "pu_location_id long, do_location_id long, fare_amount double, extra_surcharges double, mta_tax double, "
+    "tip_amount double, tolls_amount double, improvement_surcharge double, total_amount double, "
+    "congestion_surcharge double, ingestion_time timestamp_ntz"
+)
 REPORT_DDL = ("file_key string, etag string, arrival_id long, loaded_lines long, rejected_lines long, "
               "quarantined_lines long, cleaned_rows long")
 
@@ -168,7 +175,7 @@ def loaded_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def loaded_cleaned(spark: SparkSession, base: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(base, CLEANED)).select(*LINE_KEY, *CLEANED_COLUMNS)
+    return read_batches(spark, os.path.join(base, CLEANED), CLEANED_DDL).select(*LINE_KEY, *CLEANED_COLUMNS)
 
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
