@@ -12,7 +12,7 @@ from tripflow.plans.audits import dedupe_reloaded_batches, exact_duplicate_trips
 from tripflow.sources import tables
 
 
-@pytest.mark.parametrize("query", [exact_duplicate_trips])
+@pytest.mark.parametrize("query", [exact_duplicate_trips, dedupe_reloaded_batches])
 def test_rows_of_one_large_split_are_dealt_out(spark, small_dir, monkeypatch, query):
     raw = tables.trip_records(spark, small_dir).coalesce(1)
     whole = rows_of(query(raw))
