@@ -20,3 +20,13 @@ def test_rows_of_one_large_split_are_dealt_out(spark, small_dir, monkeypatch, qu
     dealt = query(raw)
     assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().toString()
     assert_same_rows(rows_of(dealt), whole)
+
+
+@pytest.mark.parametrize("name", ["fare_amount_model"])
+def test_models_train_on_rows_dealt_evenly(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
+    given = []
+    monkeypatch.setattr(jobs.ML, name, given.append)
+    getattr(jobs, name)(spark, small_dir)
+    sizes = [r["count"] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 3 and max(sizes) <= 1000
