@@ -22,7 +22,7 @@ def test_rows_of_one_large_split_are_dealt_out(spark, small_dir, monkeypatch, qu
     assert_same_rows(rows_of(dealt), whole)
 
 
-@pytest.mark.parametrize("name", ["fare_amount_model"])
+@pytest.mark.parametrize("name", ["fare_amount_model", "trip_duration_model"])
 def test_models_train_on_rows_dealt_evenly(spark, small_dir, monkeypatch, name):
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 1000)
     given = []
