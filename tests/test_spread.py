@@ -30,3 +30,17 @@ def test_models_train_on_rows_dealt_evenly(spark, small_dir, monkeypatch, name):
     getattr(jobs, name)(spark, small_dir)
     sizes = [r["count"] for r in given[0].groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 3 and max(sizes) <= 1000
+
+
+def test_clustering_computes_the_trips_once(spark, small_dir):
+    cleaned = jobs.cleaned_trips(spark, small_dir)
+    expected, computed = cleaned.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    clustered = layout.cluster_by_time_and_place(cleaned.mapInArrow(counted, cleaned.schema), 4)
+    assert_same_rows(rows_of(clustered), rows_of(cleaned))
+    assert computed.value == expected

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.timeparts import epoch_seconds
+from tripflow.session import saved
 
 
 def cluster_by_time_and_place(cleaned: DataFrame, files: int = 64) -> DataFrame:
@@ -17,9 +18,10 @@ def cluster_by_time_and_place(cleaned: DataFrame, files: int = 64) -> DataFrame:
     thus meets its own share of the files and at most the border pieces of a row
     or a column of them.  Trips at equal times or places are told apart by
     chance, so a location with a third of all trips fills a third of the files.
-    The trips themselves are shuffled once; the slabs come from a summary of
-    the times.
+    The trips are computed and stored once, since finding the slabs, finding the
+    borders of the pieces and dealing out the trips each read them.
     """
+    cleaned = saved(cleaned, "trips-to-cluster")
     slabs = max(1, round(math.sqrt(files)))
     seconds = epoch_seconds("pick_up_datetime").cast("double")
     # The same seed gives a row the same fraction whenever its input is read.
