@@ -44,3 +44,10 @@ def test_clustering_computes_the_trips_once(spark, small_dir):
     clustered = layout.cluster_by_time_and_place(cleaned.mapInArrow(counted, cleaned.schema), 4)
     assert_same_rows(rows_of(clustered), rows_of(cleaned))
     assert computed.value == expected
+
+
+def test_sorted_ids_store_only_the_columns_kept(spark):
+    rows = spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "n int, code string")
+    placed = with_sorted_id(rows, "place", ["n"], keep=["code"])
+    assert sorted(rows_of(placed)) == [("a", 1), ("b", 2), ("c", 3)]
+    assert spark.read.parquet(*placed.inputFiles()).columns == ["code"]
