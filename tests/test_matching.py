@@ -161,3 +161,17 @@ def test_codes_are_added_to_the_fact_table(spark, small_dir):
     expected = expected.withColumnsRenamed({"RatecodeID": "rate_code_id", "payment_type": "payment_type_id"})
     got = widened.select(*expected.columns)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("plan", [matching.find_corrected_trips])
+def test_trips_are_read_once(spark, trips, plan):
+    """Reading them again for each part of the plan would clean the raw trips as often."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert plan(trips.mapInArrow(counted, trips.schema)).count() > 0
+    assert read.value == trips.count()

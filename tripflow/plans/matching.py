@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.timeparts import epoch_seconds
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
 from tripflow.plans.operations import MONEY
+from tripflow.session import saved
 
 ROUTE = ["pu_location_id", "do_location_id"]
 TIMES_AND_STAMP = ["pick_up_datetime", "dropoff_datetime", "stamp"]
@@ -101,30 +102,31 @@ def find_corrected_trips(cleaned: DataFrame, max_shift_minutes: int = 2) -> Data
 
     Both have the same two location ids, pickups and dropoffs at most
     ``max_shift_minutes`` apart, different load stamps and some different
-    amount.  Only trips of routes and hours that hold several load stamps are
-    looked at further.  Those are dealt to cells of one shift by one shift, and
-    a trip meets the earlier loaded ones of its own and the surrounding cells.
+    amount.  Trips are dealt to cells of ten shifts by ten shifts, so most of
+    them are close to the trips of one cell only.  A trip meets the earlier
+    loaded ones of each cell that it is close to.
     """
     width = int(max_shift_minutes) * 60
-    shift = F.expr(f"INTERVAL {width} SECONDS")
+    shift, side = F.expr(f"INTERVAL {width} SECONDS"), max(600, 10 * width)
     trips = without_reloads(cleaned).dropna(subset=ROUTE).withColumnRenamed("ingestion_time", "stamp")
-    trips = trips.withColumns({"_p": epoch_seconds("pick_up_datetime"), "_d": epoch_seconds("dropoff_datetime")})
-    # Close trips on both sides of an hour's border share the hour that each also reaches into.
-    span = max(3600, 2 * width)
-    reached = F.array_distinct(F.array(*[F.floor((F.col("_p") + d) / span) for d in (-width - 1, 0, width + 1)]))
-    reach = trips.withColumn("_hour", F.explode(reached))
-    several = reach.groupBy(*ROUTE, "_hour").agg(F.min("stamp").alias("a"), F.max("stamp").alias("b")).where("a < b")
-    home = F.floor(F.col("_p") / span)
-    near = trips.withColumn("_hour", home).join(several.select(*ROUTE, "_hour"), [*ROUTE, "_hour"], "left_semi")
-    near = near.select("*", F.floor(F.col("_p") / width).alias("_pc"), F.floor(F.col("_d") / width).alias("_dc")).drop("_hour")
+    trips = saved(trips.select(*ROUTE, *TIMES_AND_STAMP, *MONEY), "distinct-trips")
+
+    def cell_of(column, seconds=0):
+        return F.floor((epoch_seconds(column) + seconds) / side)
+
+    def cells_near(column):
+        return F.explode(F.sequence(cell_of(column, -width - 1), cell_of(column, width + 1)))
+
+    def named(df, name):
+        return df.withColumnsRenamed({c: f"{name}_{c}" for c in (*TIMES_AND_STAMP, *MONEY)})
 
     cell = [*ROUTE, "_pc", "_dc"]
-    earlier = near.select(*cell, *[F.col(c).alias(f"earlier_{c}") for c in (*TIMES_AND_STAMP, *MONEY)])
-    stamps = earlier.select(*cell, "earlier_stamp").distinct()
-    around = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    later = near.select(*cell, *[F.col(c).alias(f"later_{c}") for c in (*TIMES_AND_STAMP, *MONEY)], F.explode(around).alias("_to"))
-    later = later.withColumns({"_pc": F.col("_pc") + F.col("_to.i"), "_dc": F.col("_dc") + F.col("_to.j")}).drop("_to")
-    candidates = later.join(stamps, cell).where("earlier_stamp < later_stamp").join(earlier, [*cell, "earlier_stamp"])
+    earlier = named(trips.withColumns({"_pc": cell_of("pick_up_datetime"), "_dc": cell_of("dropoff_datetime")}), "earlier")
+    later = named(trips.withColumn("_pc", cells_near("pick_up_datetime")).withColumn("_dc", cells_near("dropoff_datetime")), "later")
+    # Trips of a cell with a single load stamp, however many, are not compared.
+    stamps = later.groupBy(*cell).agg(F.min("later_stamp").alias("_first"), F.max("later_stamp").alias("_last"))
+    earlier = earlier.join(stamps, cell).where("earlier_stamp < _last")
+    candidates = later.join(earlier, cell).where("_first < later_stamp AND earlier_stamp < later_stamp")
 
     def close(column):
         apart = F.col(f"later_{column}") - F.col(f"earlier_{column}")
