@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from helpers import duck
 from test_boundaries import raw_rows
 from tripflow import jobs
-from tripflow.plans import layout, matching
+from tripflow.plans import features, layout, matching
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.facts import with_times
 from tripflow.plans.operations import MONEY
@@ -163,7 +163,7 @@ def test_codes_are_added_to_the_fact_table(spark, small_dir):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
-@pytest.mark.parametrize("plan", [matching.find_corrected_trips])
+@pytest.mark.parametrize("plan", [matching.find_corrected_trips, features.trip_features_at_pickup])
 def test_trips_are_read_once(spark, trips, plan):
     """Reading them again for each part of the plan would clean the raw trips as often."""
     read = spark.sparkContext.accumulator(0)

@@ -5,43 +5,51 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.timeparts import epoch_micros, minute_diff
 from tripflow.plans.cleaning import CLEANED_TRIPS_SQL
+from tripflow.session import saved
 
 ZONE, ROUTE = ["pu_location_id"], ["pu_location_id", "do_location_id"]
-HOUR = 3_600_000_000
+DAY = 86_400_000_000
 
 
-def _zone_history(pickups: DataFrame, ended: DataFrame, window: int) -> DataFrame:
-    """``trips`` and ``minutes`` of the trips that ended in the ``window`` microseconds before each pickup.
+def _with_zone_history(trips: DataFrame, ended: DataFrame, window: int) -> DataFrame:
+    """``trips`` with ``zone_trips`` and ``zone_minutes`` of those that ended in the ``window`` microseconds before.
 
-    Time is cut into cells as long as the window.  What ended in a cell counts
-    there and in the next one, so no pickup has to look beyond its own cell.
+    Time is cut into cells as long as the window.  A trip that ended counts from
+    then on in its own cell, and in the next one until the window has passed.  So
+    no pickup looks beyond its own cell, and running totals answer all of it.
     """
     cell = F.floor(F.col("at") / window)
-    ends = ended.groupBy(*ZONE, "at").agg(F.count(F.lit(1)).alias("n"), F.sum("minutes").alias("minutes"))
-    ends = ends.withColumn("cell", F.explode(F.array(cell, cell + 1))).withColumn("pickup", F.lit(False))
-    asked = pickups.select(*ZONE, "at").distinct().withColumn("cell", cell).withColumn("pickup", F.lit(True))
-    before = Window.partitionBy(*ZONE, "cell").orderBy("at").rangeBetween(-window, -1)
-    both = asked.unionByName(ends, allowMissingColumns=True)
-    return both.select(
-        *ZONE, "at", "pickup", F.sum("n").over(before).alias("trips"), F.sum("minutes").over(before).alias("minutes")
-    ).where("pickup").drop("pickup")
+    ends = ended.select(*ZONE, "at", cell.alias("cell"), F.lit(1).alias("n"), "minutes")
+    passed = ends.select(*ZONE, F.col("at") + window, F.col("cell") + 1, -F.col("n"), -F.col("minutes"))
+    both = trips.select("*", cell.alias("cell"), F.lit(True).alias("pickup")).unionByName(
+        ends.union(passed), allowMissingColumns=True
+    )
+    in_cell = Window.partitionBy(*ZONE, "cell")
+    before = in_cell.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+
+    def within(column):
+        at_start = -F.sum(F.least(column, F.lit(0))).over(in_cell)
+        return at_start + F.coalesce(F.sum(column).over(before), F.lit(0))
+
+    found = both.withColumns({"zone_trips": within("n"), "zone_minutes": within("minutes")})
+    return found.where("pickup").drop("cell", "pickup", "n", "minutes")
 
 
-def _route_history(pickups: DataFrame, ended: DataFrame) -> DataFrame:
-    """``last_minutes`` of the trip that ended last before each pickup, the longest of several.
+def _with_route_history(trips: DataFrame, ended: DataFrame) -> DataFrame:
+    """``trips`` with the ``last`` trip of the route that ended before each pickup, the longest of several.
 
-    Pickups look through their own hour; one row per hour carries on what ended last before it.
+    Pickups look through their own day; one row per day carries on what ended last before it.
     """
-    hour = F.floor(F.col("at") / HOUR)
-    ends = ended.groupBy(*ROUTE, "at").agg(F.max("minutes").alias("minutes")).withColumn("pickup", F.lit(False))
-    asked = pickups.select(*ROUTE, "at").distinct().withColumn("pickup", F.lit(True))
-    both = asked.unionByName(ends, allowMissingColumns=True).withColumn("hour", hour)
-    in_hour = Window.partitionBy(*ROUTE, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    earlier = Window.partitionBy(*ROUTE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = both.groupBy(*ROUTE, "hour").agg(F.max_by("minutes", F.when(~F.col("pickup"), F.col("at"))).alias("minutes"))
-    carried = hours.select(*ROUTE, "hour", F.last("minutes", ignorenulls=True).over(earlier).alias("carried"))
-    found = both.withColumn("own", F.last("minutes", ignorenulls=True).over(in_hour)).where("pickup")
-    return found.join(carried, [*ROUTE, "hour"]).select(*ROUTE, "at", F.coalesce("own", "carried").alias("last_minutes"))
+    day = F.floor(F.col("at") / DAY).alias("day")
+    ends = ended.select(*ROUTE, "at", day, F.struct("at", "minutes").alias("end"))
+    both = trips.select("*", day, F.lit(True).alias("pickup")).unionByName(ends, allowMissingColumns=True)
+    in_day = Window.partitionBy(*ROUTE, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*ROUTE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    # Days without an end get a row too, since their pickups need what was carried on.
+    days = both.groupBy(*ROUTE, "day").agg(F.max("end").alias("end"))
+    carried = days.select(*ROUTE, "day", F.max("end").over(earlier).alias("carried"))
+    found = both.withColumn("own", F.max("end").over(in_day)).where("pickup").drop("end", "pickup")
+    return found.join(carried, [*ROUTE, "day"], "left").withColumn("last", F.coalesce("own", "carried"))
 
 
 def trip_features_at_pickup(cleaned: DataFrame, window_minutes: int = 60) -> DataFrame:
@@ -53,23 +61,23 @@ def trip_features_at_pickup(cleaned: DataFrame, window_minutes: int = 60) -> Dat
     after they begin are no history.  Rows that differ only in their load stamp
     are one trip; a trip without a location id has no history.
 
-    Trips are first counted per instant, so a busy zone costs as many rows as
-    there are instants, and these are dealt out by time as well as by place.
+    Trips are dealt out by time as well as by place, and each adds to running
+    totals once, so a busy zone takes no more work per trip than a quiet one.
     """
     trips = cleaned.drop("ingestion_time").distinct().select(
         "pick_up_datetime", "dropoff_datetime", *ROUTE, "trip_distance_miles", "total_amount",
         minute_diff("pick_up_datetime", "dropoff_datetime").alias("duration_minutes"), epoch_micros("pick_up_datetime").alias("at"),
     )
+    trips = saved(trips, "distinct-trips")  # else each use below would clean the raw trips again
     ended = trips.where("dropoff_datetime > pick_up_datetime").select(
         *ROUTE, F.col("duration_minutes").alias("minutes"), epoch_micros("dropoff_datetime").alias("at")
     )
-    zones = _zone_history(trips.dropna(subset=ZONE), ended.dropna(subset=ZONE), int(window_minutes) * 60_000_000)
-    routes = _route_history(trips.dropna(subset=ROUTE), ended.dropna(subset=ROUTE))
-    return trips.join(zones, [*ZONE, "at"], "left").join(routes, [*ROUTE, "at"], "left").select(
+    known = _with_zone_history(trips, ended.dropna(subset=ZONE), int(window_minutes) * 60_000_000)
+    return _with_route_history(known, ended.dropna(subset=ROUTE)).select(
         "pick_up_datetime", "dropoff_datetime", *ROUTE, "trip_distance_miles", "total_amount", "duration_minutes",
-        F.coalesce("trips", F.lit(0)).cast("long").alias("zone_trips"),
-        (F.col("minutes") / F.col("trips")).alias("zone_avg_minutes"),
-        F.col("last_minutes").alias("route_last_minutes"),
+        "zone_trips",
+        F.when(F.col("zone_trips") > 0, F.col("zone_minutes") / F.col("zone_trips")).alias("zone_avg_minutes"),
+        F.col("last.minutes").alias("route_last_minutes"),
     )
 
 
