@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
 from test_boundaries import raw_rows
-from tripflow.plans import publishing, warehouse
+from tripflow.plans import marts, publishing, warehouse
 from tripflow.plans.elt import PUBLISHED_TABLES, build_tables
 from tripflow.schemas import LOOKUP_COLUMNS, RAW_TRIP_COLUMNS
 from tripflow.session import saved
@@ -134,3 +134,15 @@ def test_checked_tables_switch_together(spark, scratch, monkeypatch):
             publish({}, {}, {})
     assert sizes() == before
     assert publish({}, {}, {})[1] == {True} and sizes()["taxi_trips_cleaned"] == 3
+
+
+@pytest.mark.parametrize("grain, suffix", [("trip", ""), ("pair", "_pairs")])
+def test_one_pass_over_the_trips_serves_all_marts(spark, small_dir, monkeypatch, grain, suffix):
+    raw, lookup = tables.trip_records(spark, small_dir), load_lookup_lines(tables.zone_lookup(spark, small_dir))
+    matched, passes = marts.pickup_matches, []
+    monkeypatch.setattr(marts, "pickup_matches", lambda *args: passes.append(1) or matched(*args))
+    built = build_tables(raw, lookup, grain, saved, require_vendor=False)
+    assert len(passes) == 1
+    for name in PUBLISHED_TABLES[-3:]:
+        alone = getattr(marts, name + suffix)(built["taxi_trips_cleaned"], built["dim_locations"])
+        assert_same_rows(rows_of(built[name]), rows_of(alone))

@@ -17,6 +17,7 @@ from tripflow.plans import facts as FT
 from tripflow.plans import marts as M
 from tripflow.plans.cleaning import clean_trips
 from tripflow.schemas import RAW_TRIP_COLUMNS
+from tripflow.session import saved
 from tripflow.sources.csv_files import scan_lookup_csv, scan_trip_csv
 from tripflow.sources.tablestore import ensure_database, qualified, replace_table
 
@@ -84,15 +85,18 @@ def build_tables(raw_trips: DataFrame, raw_lookup: DataFrame, grain: str, publis
         with_id = with_file_row_id(cleaned, "trip_time_id")
         add("dim_trip_time", D.dim_trip_time(with_id))
         fact = FT.fct_taxi_trips(with_id)
+        zone_totals = M.zone_totals
         marts = [M.most_profitable_zones, M.passenger_counts_per_zone, M.most_profitable_hour_per_zone]
     else:
         times = add("dim_trip_time", D.dim_trip_time_pairs(cleaned))
         fact = FT.fct_taxi_trips_pairs(cleaned, times)
+        zone_totals = M.zone_totals_pairs
         marts = [M.most_profitable_zones_pairs, M.passenger_counts_per_zone_pairs, M.most_profitable_hour_per_zone_pairs]
     locations = add("dim_locations", D.dim_locations_from_raw(raw_lookup))
     add("fct_taxi_trips_final", with_file_row_id(add("fct_taxi_trips", fact), "trip_id"))
+    totals = saved(zone_totals(cleaned, locations), "zone-totals")
     for table, mart in zip(PUBLISHED_TABLES[-len(marts):], marts):
-        add(table, mart(cleaned, locations))
+        add(table, mart(cleaned, locations, totals))
     return built
 
 

@@ -7,13 +7,14 @@ group by zone *name*, so ids sharing a name merge.
 Trip grain reproduces the star schema's fan-out: each match is weighted by k,
 the number of trips sharing the trip's pickup and dropoff times.  The weights
 come from ``pair_weighted_cells`` rather than from the k*k fact rows, so the
-marts cost one aggregation of the trips whatever the fan-out.
+marts cost one aggregation of the trips whatever the fan-out, and all three
+together no more than one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.parsing import money_sum
+from tripflow.functions.parsing import money_parts, money_sum
 from tripflow.functions.timeparts import hour_of_day
 from tripflow.operators.fanout import pair_weighted_cells
 from tripflow.operators.joins import bounded_broadcast
@@ -70,68 +71,86 @@ def by_hour_and_profit(mart: DataFrame) -> DataFrame:
 
 # ---- trip grain (weighted by the time-pair fan-out) -------------------------
 
-def weighted_cells(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    """Fan-out cells matched to pickup zones, with weighted trips and amount."""
-    cells = pair_weighted_cells(cleaned)
-    matched = pickup_matches(cells, locations)
-    return matched.select(
+def _zone_totals(trips: DataFrame) -> DataFrame:
+    """``w_trips`` and ``w_amount`` added up per pickup hour, party size and zone.
+
+    All three marts follow from these few rows.  The two parts of an amount are
+    summed apart, so adding them up further gives what one sum would.
+    """
+    exact, rest = money_parts("w_amount")
+    return trips.groupBy(
+        hour_of_day("pick_up_datetime").alias("pick_up_hour"), "passenger_count", "pick_up_zone"
+    ).agg(F.sum("w_trips").alias("trips"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
+
+
+def _profit(totals: DataFrame, *by: str) -> DataFrame:
+    profit = F.coalesce(F.sum("exact").cast("double"), F.lit(0.0)) + F.sum("rest")
+    return totals.groupBy(*by).agg(profit.alias("total_profit"))
+
+
+def _most_profitable_zones(totals: DataFrame) -> DataFrame:
+    return by_profit(_profit(totals, "pick_up_zone").select("total_profit", "pick_up_zone"))
+
+
+def _passenger_counts(totals: DataFrame) -> DataFrame:
+    counts = totals.groupBy("passenger_count", "pick_up_zone")
+    return by_count(counts.agg(F.sum("trips").cast("long").alias("count_passengers")))
+
+
+def _most_profitable_hour(totals: DataFrame) -> DataFrame:
+    return by_hour_and_profit(_profit(totals, "pick_up_hour", "pick_up_zone"))
+
+
+def zone_totals(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
+    """What the marts add up: fan-out cells matched to pickup zones, weighted by k.
+
+    A caller that builds several marts stores this once and passes it to each.
+    """
+    matched = pickup_matches(pair_weighted_cells(cleaned), locations)
+    return _zone_totals(matched.select(
         "pick_up_datetime",
         "passenger_count",
         F.col("zone").alias("pick_up_zone"),
         (F.col("trips") * F.col("k")).alias("w_trips"),
         (F.col("amount") * F.col("k")).alias("w_amount"),
-    )
+    ))
 
 
-def most_profitable_zones(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    cells = weighted_cells(cleaned, locations)
-    out = cells.groupBy("pick_up_zone").agg(
-        money_sum("w_amount").alias("total_profit")
-    )
-    return by_profit(out.select("total_profit", "pick_up_zone"))
+def most_profitable_zones(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _most_profitable_zones(totals or zone_totals(cleaned, locations))
 
 
-def passenger_counts_per_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    cells = weighted_cells(cleaned, locations)
-    out = cells.groupBy("passenger_count", "pick_up_zone").agg(
-        F.sum("w_trips").cast("long").alias("count_passengers")
-    )
-    return by_count(out)
+def passenger_counts_per_zone(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _passenger_counts(totals or zone_totals(cleaned, locations))
 
 
-def most_profitable_hour_per_zone(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    cells = weighted_cells(cleaned, locations)
-    out = cells.groupBy(
-        hour_of_day("pick_up_datetime").alias("pick_up_hour"), "pick_up_zone"
-    ).agg(money_sum("w_amount").alias("total_profit"))
-    return by_hour_and_profit(out)
+def most_profitable_hour_per_zone(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _most_profitable_hour(totals or zone_totals(cleaned, locations))
 
 
 # ---- pair grain (each trip once per matching lookup row) --------------------
 
-def most_profitable_zones_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    m = pickup_matches(cleaned, locations)
-    out = m.groupBy(F.col("zone").alias("pick_up_zone")).agg(
-        money_sum("total_amount").alias("total_profit")
-    )
-    return by_profit(out.select("total_profit", "pick_up_zone"))
+def zone_totals_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
+    """Like ``zone_totals``, with each trip counted once per matching lookup row."""
+    return _zone_totals(pickup_matches(cleaned, locations).select(
+        "pick_up_datetime",
+        "passenger_count",
+        F.col("zone").alias("pick_up_zone"),
+        F.lit(1).alias("w_trips"),
+        F.col("total_amount").alias("w_amount"),
+    ))
 
 
-def passenger_counts_per_zone_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    m = pickup_matches(cleaned, locations)
-    out = m.groupBy("passenger_count", F.col("zone").alias("pick_up_zone")).agg(
-        F.count(F.lit(1)).cast("long").alias("count_passengers")
-    )
-    return by_count(out)
+def most_profitable_zones_pairs(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _most_profitable_zones(totals or zone_totals_pairs(cleaned, locations))
 
 
-def most_profitable_hour_per_zone_pairs(cleaned: DataFrame, locations: DataFrame) -> DataFrame:
-    m = pickup_matches(cleaned, locations)
-    out = m.groupBy(
-        hour_of_day("pick_up_datetime").alias("pick_up_hour"),
-        F.col("zone").alias("pick_up_zone"),
-    ).agg(money_sum("total_amount").alias("total_profit"))
-    return by_hour_and_profit(out)
+def passenger_counts_per_zone_pairs(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _passenger_counts(totals or zone_totals_pairs(cleaned, locations))
+
+
+def most_profitable_hour_per_zone_pairs(cleaned: DataFrame, locations: DataFrame, totals: DataFrame = None) -> DataFrame:
+    return _most_profitable_hour(totals or zone_totals_pairs(cleaned, locations))
 
 
 # Reference SQL (DuckDB dialect).  The trip-grain statements build the fan-out
