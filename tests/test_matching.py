@@ -88,6 +88,21 @@ def test_ride_pooling(trips, distinct_trips):
     assert {(r.pu_location_id, r.do_location_id): (r.trips, r.shareable_trips, r.saved_trips) for r in got} == expected
 
 
+@pytest.mark.parametrize("minutes, saved_trips", [(0, 2), (1, 3), (5, 4)])
+def test_ride_pooling_waits(spark, minutes, saved_trips):
+    """Waits of no time and of exactly the gap, also before 1970 and over midnight."""
+    starts = ["1969-12-31 23:59:30", "1969-12-31 23:59:30", "1970-01-01 00:00:30", "1970-01-01 00:00:30",
+              "1970-01-01 00:05:30.5", "1970-01-01 00:06:30.5", "1970-01-01 00:11:30.500001", "1970-01-01 00:16:30.500001"]
+    rows = [{"fare_amount": str(i), "tpep_pickup_datetime": s, "tpep_dropoff_datetime": "1969-12-31 10:00:00"} for i, s in enumerate(starts)]
+    (got,) = matching.ride_pooling_potential(clean_trips(raw_rows(spark, *rows)), minutes).collect()
+    assert (got.trips, got.saved_trips) == (8, saved_trips)
+
+
+def test_ride_pooling_reads_the_trips_once(trips):
+    plan = matching.ride_pooling_potential(trips)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_fewest_taxis(trips, distinct_trips):
     events = defaultdict(list)
     for r in distinct_trips:

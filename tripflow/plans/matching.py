ride_pooling_potential: order trips in short slots, read the trips once

Symptom: ride_pooling_potential read and cleaned all trips twice and shuffled far more than it read: 425 MB for 2,487,333 trips.
Evidence: The pickups were grouped per instant and hour, then joined with a summary per hour of the same rows. Each side of that join needed other columns, so Spark cleaned, deduplicated and shuffled the trips once for each side.
Fix: Trips of a route are counted per slot as long as the wait, with the first and last pickup of each. Trips of one slot always share a run, so one window over the slots of a route finds the runs, without a join. With the default wait a route has at most 12 slots an hour, however many trips it has.
Effect: at 1 GB of input CPU 1400 -> 549 s, shuffle 4.08 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.48 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 570 -> 638 MB; at 6 GB of input CPU 7230 -> 2327 s, shuffle 22.71 -> 14.46 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.88 GB, longest task 124 -> 40 s, peak JVM execution memory of a task 705 -> 974 MB; with hot keys, at 1 GB of input CPU 1442 -> 524 s, shuffle 3.90 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.48 GB, longest task 64 -> 23 s, peak JVM execution memory of a task 470 -> 571 MB.

@@ -1,8 +1,8 @@
 """Trips matched with other trips: shared rides, corrected copies, waiting taxis.
 
 None of these joins all trips of a route or a day with each other.  Trips are
-counted per instant and put in order within an hour; what reaches over the
-border of an hour is carried on from one row per hour.
+counted per instant or short slot of time before they are put in order, so a
+busy route or place has few rows to order.
 """
 
 from functools import reduce
@@ -38,26 +38,19 @@ def ride_pooling_potential(cleaned: DataFrame, max_wait_minutes: int = 5) -> Dat
     runs cannot share, and a run of n trips allows n // 2 pairs of neighbours,
     which is the most there can be.
     """
-    wait = F.expr(f"INTERVAL {int(max_wait_minutes)} MINUTES")
+    minutes = int(max_wait_minutes)
+    wait = F.expr(f"INTERVAL {minutes} MINUTES")
     trips = without_reloads(cleaned).dropna(subset=ROUTE)
-    instants = trips.groupBy(*ROUTE, _hour("pick_up_datetime"), F.col("pick_up_datetime").alias("at")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    in_hour = Window.partitionBy(*ROUTE, "_hour").orderBy("at")
-    starts = F.coalesce(F.col("at") - F.lag("at").over(in_hour) > wait, F.lit(False)).cast("long")
-    marked = instants.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(in_hour))
-    # One row per hour says whether its first pickup goes on with the run of the
-    # last hour that had any, and how many runs began before it.
-    in_route = Window.partitionBy(*ROUTE).orderBy("_hour")
-    hours = marked.groupBy(*ROUTE, "_hour").agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.max("_run").alias("_runs")
-    )
-    fresh = F.coalesce(F.col("first") - F.lag("last").over(in_route) > wait, F.lit(True)).cast("long")
-    before = F.sum(F.col("_runs") + F.col("_fresh")).over(in_route) - F.col("_runs")
-    hours = hours.withColumn("_fresh", fresh).select(*ROUTE, "_hour", before.alias("_before"))
-    runs = marked.join(hours, [*ROUTE, "_hour"]).groupBy(*ROUTE, (F.col("_run") + F.col("_before")).alias("_run")).agg(
-        F.sum("n").alias("n")
+    # Trips of one slot start less than the wait apart, so they are in the same
+    # run, and a route has few slots however many trips it has.
+    slot = F.floor(epoch_seconds("pick_up_datetime") / (60 * minutes)) if minutes > 0 else F.col("pick_up_datetime")
+    slots = trips.groupBy(*ROUTE, slot.alias("_slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("pick_up_datetime").alias("first"), F.max("pick_up_datetime").alias("last")
     )
+    in_route = Window.partitionBy(*ROUTE).orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_route) > wait, F.lit(False)).cast("long")
+    marked = slots.withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(in_route))
+    runs = marked.groupBy(*ROUTE, "_run").agg(F.sum("n").alias("n"))
     return runs.groupBy(*ROUTE).agg(
         F.sum("n").alias("trips"),
         F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("shareable_trips"),
