@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from helpers import ts
 from tripflow.functions.timeparts import minute_diff
+from tripflow.plans.audits import speed_outliers
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.dimensions import dim_locations, dim_vendor
 from tripflow.plans.marts import most_profitable_zones_pairs
@@ -188,3 +189,17 @@ def test_copies_of_one_trip_are_written_out_by_many_tasks(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(r["count"] for r in got) == 4050 and max(r["count"] for r in got) < 2025
+
+
+@pytest.mark.parametrize("limit, fast", [(100.0, ["3", "4"]), (float("inf"), []), (-1.0, ["0", "1", "3", "4"])])
+def test_speed_outliers_at_their_limits(spark, limit, fast):
+    """Distances and seconds of made-up trips: at 100 mph, above it, without time, without distance."""
+    trips = [("0", "36"), ("1", "36"), ("0", "0"), ("3", "36"), ("4", "0.5"), ("5", "0"), (None, "36"), (None, "0")]
+    rows = [{"trip_distance": miles, "tpep_pickup_datetime": "2019-01-07 10:00:00",
+             "tpep_dropoff_datetime": f"2019-01-07 10:00:{float(seconds):04.1f}"} for miles, seconds in trips]
+    rows.append({"trip_distance": "6", "tpep_pickup_datetime": "2019-01-07 10:00:00.5", "tpep_dropoff_datetime": "2019-01-07 10:00:00.4"})
+    got = speed_outliers(clean_trips(raw_rows(spark, *rows)), limit).collect()
+    assert sorted(f"{r.trip_distance_miles:.0f}" for r in got if r.reason == "too_fast") == fast
+    assert sorted(r.trip_distance_miles for r in got if r.reason == "non_positive_duration") == [5, 6]
+    assert all((r.mph is None) == (r.reason == "non_positive_duration") for r in got)
+    assert {r.mph for r in got if r.trip_distance_miles == 3} <= {300.0}

@@ -47,3 +47,9 @@ def test_mart_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<tpep_pickup_datetime:string,tpep_dropoff_datetime:string," \
            "passenger_count:string,PULocationID:string,total_amount:string>" in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_search_for_fast_trips_is_compiled(spark, small_dir):
+    """The JVM interprets methods of more than 8,000 bytes, which is many times slower."""
+    stages = jobs.speed_outliers(spark, small_dir)._jdf.queryExecution().debug().codegenToSeq()
+    assert stages.size() == 1 and stages.head()._3().maxMethodCodeSize() < 8000
