@@ -65,6 +65,22 @@ def test_hourly_windows_step_by_step(spark, small_dir, scratch):
     assert_same_rows(rows_of(SA.hourly_windows(spark, base)), expected)
 
 
+def test_hourly_windows_read_each_line_once(spark, small_dir, scratch):
+    lines, read = tables.landed_lines(spark, small_dir), spark.sparkContext.accumulator(0)
+    stored = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    seen = spark.createDataFrame(lines.rdd.map(counted), lines.schema)
+    SA.process_window_batch(spark, tables.file_arrivals(spark, small_dir), seen, scratch, 0)
+    assert read.value == lines.count()
+    expected = duck(small_dir).sql(R.STREAM_HOURLY_ZONE_WINDOWS_SQL).fetchall()
+    assert_same_rows(rows_of(SA.hourly_windows(spark, scratch)), expected)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= stored
+
+
 def test_zone_revenue_stream_restarts_without_double_counting(spark, small_dir, scratch):
     notices_dir, base = os.path.join(scratch, "notices"), os.path.join(scratch, "out")
     lines = tables.landed_lines(spark, small_dir)

stream_hourly_zone_windows: read and check the landed lines once

Symptom: stream_hourly_zone_windows used 10,676 CPU seconds per GB of landed lines.
Evidence: Each micro-batch read and checked its lines seven times: for the latest pickup of each step and for the windows, again for every table it writes. Over 560,472 lines it scanned 3,943,234 rows. Filters on cleaned trips also split the line again wherever they name a field, 47 times.
Fix: The fields of good lines are stored on the executors' disks while the micro-batch runs, and so are the merged windows. The latest pickup of each step is checkpointed first, so one job fills the stored rows. The step number is carried along with the lines, which saves a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 444 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.57 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 9355 -> 1433 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 3.40 GB, longest task 75 -> 55 s, peak JVM execution memory of a task 103 -> 101 MB; with hot keys, at 1 GB of input CPU 1865 -> 492 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.57 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -17,6 +17,7 @@ replaces its own state; window state is bounded because closed windows leave it.
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from tripflow.functions.timeparts import hour_start
 from tripflow.operators.joins import bounded_broadcast
 from tripflow.plans.cleaning import clean_trips
 from tripflow.plans.marts import pickup_matches
+from tripflow.schemas import RAW_TRIP_COLUMNS
 from tripflow.session import materialize
 from tripflow.sources.landed import VERSION, classify_lines, lines_of_versions
 from tripflow.sources.batches import BATCH, latest_batch, read_batches, write_batch_partition
@@ -95,17 +97,19 @@ def process_window_batch(spark: SparkSession, notices: DataFrame, lines: DataFra
         "step", F.row_number().over(Window.orderBy("first_arrived_at", "arrival_id"))
     )
     steps = bounded_broadcast(steps.select(*VERSION, "step")).persist()
-    vlines = lines_of_versions(lines, steps)
-    good = classify_lines(vlines.drop("step")).filter(F.col("reason").isNull())
-    cleaned = clean_trips(good, keep_columns=VERSION).join(steps, on=VERSION)
-    timely = cleaned.filter(F.col("pick_up_datetime") <= F.col("ingestion_time"))
+    good = classify_lines(lines_of_versions(lines, steps), keep=["step"]).filter(F.col("reason").isNull())
+    # Cleaning splits and checks the whole line again wherever it names a field,
+    # so the fields are stored, on disk as they grow with the micro-batch.
+    rows = good.select("step", *RAW_TRIP_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    timely = clean_trips(rows, keep_columns=["step"]).filter(F.col("pick_up_datetime") <= F.col("ingestion_time"))
 
     # The watermark of step s is the latest pickup of every earlier step,
     # micro-batches before this one included (as step 0), minus the lateness.
     before = read_batches(spark, os.path.join(base, PROGRESS), PROGRESS_DDL, before=batch_id)
     carried = latest_batch(before).select(F.lit(0).alias("step"), F.col("max_pickup").alias("step_max"))
     step_max = timely.groupBy("step").agg(F.max("pick_up_datetime").alias("step_max"))
-    all_steps = carried.unionByName(step_max.select(F.col("step").cast("int"), "step_max"))
+    # Checkpointed, so that one job fills the stored rows before others need them.
+    all_steps = materialize(carried.unionByName(step_max.select(F.col("step").cast("int"), "step_max")))
     earlier = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
     marks = all_steps.select("step", (F.max("step_max").over(earlier) - lateness).alias("watermark"))
@@ -127,12 +131,15 @@ def process_window_batch(spark: SparkSession, notices: DataFrame, lines: DataFra
     mark = F.broadcast(new_max.select(F.lit(1).alias("_k"), (F.col("max_pickup") - lateness).alias("_wm")))
     flagged = merged.withColumn("_k", F.lit(1)).join(mark, on="_k", how="left").withColumn(
         "_closed", F.coalesce(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.col("_wm"), F.lit(False))
-    ).drop("_k")
-    write_batch_partition(flagged.filter("_closed").drop("_closed", "_wm"), os.path.join(base, CLOSED), batch_id)
-    write_batch_partition(flagged.filter("NOT _closed").drop("_closed", "_wm"), os.path.join(base, OPEN), batch_id)
-    write_batch_partition(new_max, os.path.join(base, PROGRESS), batch_id)
-    write_batch_partition(versions, os.path.join(base, LEDGER), batch_id)
-    steps.unpersist()
+    ).drop("_k", "_wm").persist(StorageLevel.DISK_ONLY)
+    try:
+        write_batch_partition(flagged.filter("_closed").drop("_closed"), os.path.join(base, CLOSED), batch_id)
+        write_batch_partition(flagged.filter("NOT _closed").drop("_closed"), os.path.join(base, OPEN), batch_id)
+        write_batch_partition(new_max, os.path.join(base, PROGRESS), batch_id)
+        write_batch_partition(versions, os.path.join(base, LEDGER), batch_id)
+    finally:
+        for stored in (flagged, rows, steps):
+            stored.unpersist()
 
 
 def start_hourly_windows(spark: SparkSession, notices: DataFrame, lines: DataFrame, base: str,
