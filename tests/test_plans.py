@@ -3,6 +3,7 @@
 import pytest
 
 from tripflow import jobs
+from tripflow.schemas import RAW_TRIP_COLUMNS
 from tripflow.sources import landed, tables
 
 TRIP_JOBS = [
@@ -53,3 +54,10 @@ def test_search_for_fast_trips_is_compiled(spark, small_dir):
     """The JVM interprets methods of more than 8,000 bytes, which is many times slower."""
     stages = jobs.speed_outliers(spark, small_dir)._jdf.queryExecution().debug().codegenToSeq()
     assert stages.size() == 1 and stages.head()._3().maxMethodCodeSize() < 8000
+
+
+def test_a_line_is_split_once_for_all_its_fields(spark, small_dir):
+    spark.conf.set("spark.sql.maxPlanStringLength", "1000000")
+    plan = _plan(landed.classify_lines(tables.landed_lines(spark, small_dir)).select(*RAW_TRIP_COLUMNS))
+    spark.conf.unset("spark.sql.maxPlanStringLength")
+    assert plan.count("split(") == 1

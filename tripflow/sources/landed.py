stream_hourly_zone_windows: split each landed line once for its fields

Symptom: After the lines are read only once, checking them and taking out their fields still was most of the 2,354 CPU seconds per GB.
Evidence: Each of the 19 fields split the line three times in the plan, 57 times in all. On one core that took 84 microseconds a line, against 19 for the check alone.
Fix: classify_lines splits the line in a step of its own, which Spark keeps because many columns use its result. All loaders that set bad lines aside use this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 444 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.57 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB; at 6 GB of input CPU 9355 -> 1433 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 3.40 GB, longest task 75 -> 55 s, peak JVM execution memory of a task 103 -> 101 MB; with hot keys, at 1 GB of input CPU 1865 -> 492 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.57 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -31,12 +31,16 @@ def is_data_line(line_no: Column) -> Column:
     return line_no != F.lit(1)
 
 
-def fields_as_columns(line: Column, names) -> list:
-    """The fields of a split line as named columns; an empty field is NULL."""
-    parts = split_fields(line)
+def named_fields(parts: Column, names) -> list:
+    """The fields of a line already split, as named columns; an empty field is NULL."""
     return [P.empty_to_null(F.get(parts, i)).alias(name) for i, name in enumerate(names)]
 
 
+def fields_as_columns(line: Column, names) -> list:
+    """The fields of a line as named columns; an empty field is NULL."""
+    return named_fields(split_fields(line), names)
+
+
 def lines_of_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
     """The landed lines of the given ``(file_key, etag)`` versions.
 
@@ -115,9 +119,10 @@ def classify_lines(lines: DataFrame, keep=()) -> DataFrame:
     ``keep`` names extra columns of ``lines`` to carry through.  Fields of
     lines with the wrong field count are NULL.
     """
-    data = lines.filter(is_data_line(F.col("line_no")))
-    ok = field_count(F.col("line")) == F.lit(len(RAW_TRIP_COLUMNS))
-    fields = fields_as_columns(F.col("line"), RAW_TRIP_COLUMNS)
+    # Split in a step of its own, or each field would split the line for itself.
+    data = lines.filter(is_data_line(F.col("line_no"))).withColumn("_parts", split_fields(F.col("line")))
+    ok = F.size("_parts") == F.lit(len(RAW_TRIP_COLUMNS))
+    fields = named_fields(F.col("_parts"), RAW_TRIP_COLUMNS)
     return data.select(
         *keep,
         *LINE_KEY,
